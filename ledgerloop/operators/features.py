@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloop.functions.parsing import nan_to_null
@@ -61,3 +61,121 @@ def long_features(features: DataFrame, keys: list[str], extra: list[str] | None
 
 
 FEATURE_INDEX = {c: i for i, c in enumerate(NUMERIC_FEATURES)}
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def exact_medians(features: DataFrame, keys: list[str], columns: list[str] | None = None,
+                  bracket: float = 3e-4) -> DataFrame:
+    """Exact median per (keys, feature) of non-null values; the mean of the two middle values
+    when their count is even.
+
+    No group is gathered whole: an approximate-percentile pass brackets the two middle ranks, a
+    second pass counts values below the bracket and collects only the values inside it, and the
+    middle values are picked from that sorted slice. A group whose bracket misses (the sketch's
+    error bound makes this rare) falls back to Spark's exact percentile for that group only.
+    """
+    columns = columns or NUMERIC_FEATURES
+    long = long_features(features, keys).where("value IS NOT NULL")
+    lo_p, hi_p = max(0.0, 0.5 - bracket), min(1.0, 0.5 + bracket)
+    brackets = long.groupBy(*keys, "feature_index", "feature").agg(
+        F.expr("count(1) AS m"),
+        F.expr(f"percentile_approx(value, array({lo_p!r}D, {hi_p!r}D), 100000) AS _br"),
+    )
+    joined = long.join(brackets, [*keys, "feature_index", "feature"])
+    sliced = joined.groupBy(*keys, "feature_index", "feature", "m").agg(
+        F.expr("count_if(value < _br[0]) AS below"),
+        F.expr("array_sort(collect_list(IF(value >= _br[0] AND value <= _br[1], value, NULL))) AS inside"),
+    )
+    k1, k2 = "CAST(floor((m - 1) / 2) AS BIGINT)", "CAST(floor(m / 2) AS BIGINT)"
+    picked = sliced.selectExpr(
+        *keys, "feature_index", "feature", "m",
+        f"below <= {k1} AND below + size(inside) > {k2} AS _ok",
+        f"get(inside, CAST({k1} - below AS INT)) AS _a",
+        f"get(inside, CAST({k2} - below AS INT)) AS _b",
+    ).withColumn("median", F.expr("IF(_ok, (_a + _b) / 2.0D, NULL)"))
+    misses = picked.where("NOT _ok").select(*keys, "feature_index")
+    fallback = long.join(misses, [*keys, "feature_index"], "left_semi").groupBy(*keys, "feature_index").agg(
+        F.expr("percentile(value, 0.5D) AS _fb")
+    )
+    return picked.join(fallback, [*keys, "feature_index"], "left").selectExpr(
+        *keys, "feature_index", "feature", "m", "coalesce(median, _fb) AS median"
+    )
+
+
+def type_modes(txns: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group: the most frequent non-null type (ties to the smallest) and its count."""
+    counts = txns.where("type IS NOT NULL").groupBy(*keys, "type").agg(F.count(F.lit(1)).alias("mode_count"))
+    w = Window.partitionBy(*keys).orderBy(F.col("mode_count").desc(), F.col("type").asc())
+    return counts.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
+        *keys, F.col("type").alias("type_mode"), "mode_count"
+    )
+
+
+class FittedPreprocessor:
+    """Fitted imputation and encoding: per-feature fill values, the type mode and categories.
+
+    The fitted values are small (11 doubles, one string, the distinct types of the fitting rows),
+    so they are held as literals and applied as one projection, which also saves with a pipeline.
+    """
+
+    def __init__(self, fill_values: list[float], type_mode: str | None, categories: list[str]):
+        self.fill_values = [float(v) for v in fill_values]
+        self.type_mode = type_mode
+        self.categories = list(categories)
+
+    @staticmethod
+    def fit(features: DataFrame) -> "FittedPreprocessor":
+        """Fit on feature-frame rows (one group): exact medians, type mode, sorted categories."""
+        f = features.withColumn("_g", F.lit(1))
+        med = {r["feature"]: r["median"] for r in exact_medians(f, ["_g"]).collect()}
+        fills = [med.get(c) if med.get(c) is not None else 0.0 for c in NUMERIC_FEATURES]
+        mode_rows = type_modes(f, ["_g"]).collect()
+        mode = mode_rows[0]["type_mode"] if mode_rows else None
+        cats = sorted(r["type"] for r in f.where("type IS NOT NULL").select("type").distinct().collect())
+        return FittedPreprocessor(fills, mode, cats)
+
+    @staticmethod
+    def literal(v: str | None) -> str:
+        if v is None:
+            return "CAST(NULL AS STRING)"
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    def categories_sql(self) -> str:
+        return "array(" + ", ".join(self.literal(c) for c in self.categories) + ")" if self.categories \
+            else "CAST(array() AS ARRAY<STRING>)"
+
+    def imputed_sql(self) -> list[str]:
+        """Expressions for the imputed numeric features and the imputed type."""
+        cols = [f"coalesce({_q(c)}, {v!r}D) AS {_q(c)}" for c, v in zip(NUMERIC_FEATURES, self.fill_values)]
+        cols.append(f"coalesce(type, {self.literal(self.type_mode)}) AS type")
+        return cols
+
+    def one_hot_sql(self, type_col: str = "type") -> list[str]:
+        return [f"IF(coalesce({type_col} = {self.literal(c)}, false), 1.0D, 0.0D) AS `type_is_{i}`"
+                for i, c in enumerate(self.categories)]
+
+    def output_columns(self) -> list[str]:
+        return list(NUMERIC_FEATURES) + [f"type_is_{i}" for i in range(len(self.categories))]
+
+    def transform_sql(self) -> str:
+        """A SQL statement over __THIS__ adding the imputed, encoded feature columns."""
+        imputed = ", ".join(
+            [f"coalesce({_q(c)}, {v!r}D) AS {_q('f_' + c)}" for c, v in zip(NUMERIC_FEATURES, self.fill_values)]
+        )
+        t = f"coalesce(type, {self.literal(self.type_mode)})"
+        hot = ", ".join(f"IF(coalesce({t} = {self.literal(c)}, false), 1.0D, 0.0D) AS `f_type_is_{i}`"
+                        for i, c in enumerate(self.categories))
+        return f"SELECT *, {imputed}{', ' + hot if hot else ''} FROM __THIS__"
+
+    def vector_input_columns(self) -> list[str]:
+        return [f"f_{c}" for c in NUMERIC_FEATURES] + [f"f_type_is_{i}" for i in range(len(self.categories))]
+
+    def features_array_sql(self) -> str:
+        """One array<double>: imputed numeric features in order, then the one-hot type."""
+        nums = [f"coalesce({_q(c)}, {v!r}D)" for c, v in zip(NUMERIC_FEATURES, self.fill_values)]
+        t = f"coalesce(type, {self.literal(self.type_mode)})"
+        hot = [f"IF(coalesce({t} = {self.literal(c)}, false), 1.0D, 0.0D)" for c in self.categories]
+        return "array(" + ", ".join(nums + hot) + ")"

@@ -33,14 +33,19 @@ def local_session(app_name: str = "ledgerloop", cores: int = 8, shuffle_partitio
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; jobs that write need it set."""
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """The cluster's shared checkpoint folder; jobs that write need it set.
+
+    Only a local-mode session without the setting gets a fresh folder of its own, so single-machine
+    runs work out of the box; on a cluster the setting is required.
+    """
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; set it to a folder every executor can reach")
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloop-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; set it to a folder every executor can reach"
-        )
     return path.rstrip("/")
 
 
