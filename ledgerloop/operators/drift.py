@@ -167,7 +167,8 @@ class DriftRun:
 
     ``features`` holds the rows of every batch involved. Either ``reference`` names one batch that
     every batch in ``features`` is compared with, or ``pairs`` maps ``batch_id`` (current) to
-    ``reference_batch_id``, with ``n_pairs`` its checked size.
+    ``reference_batch_id``, with ``n_pairs`` its checked size. A current batch without rows is
+    compared as zero rows: null rates and uniform shares.
 
     One reference: its edges (11 features x at most ``bins + 1`` doubles) are computed from the
     reference rows alone and inlined as literals, so the main pass is a scan, a projection and
@@ -178,7 +179,7 @@ class DriftRun:
     KEYS = ["batch_id", "reference_batch_id"]
 
     def __init__(self, features: DataFrame, reference: int | None = None, pairs: DataFrame | None = None,
-                 bins: int = DEFAULT_BINS, n_pairs: int | None = None):
+                 bins: int = DEFAULT_BINS, n_pairs: int | None = None, current_ids: DataFrame | None = None):
         if (reference is None) == (pairs is None):
             raise ValueError("give either one reference batch or a pairs table")
         self.bins = bins
@@ -189,7 +190,9 @@ class DriftRun:
             edges_row = wide_edges(features.where(F.col("batch_id") == ref), bins).first()
             literals = edges_literals(edges_row)
             summary = summarize(features.withColumns({"reference_batch_id": ref, **literals}), self.KEYS, bins)
-            self.pairs = summary.select(*self.KEYS)
+            # Current batches default to those with rows; a given id list may include empty ones.
+            self.pairs = summary.select(*self.KEYS) if current_ids is None else current_ids.select(
+                "batch_id", ref.alias("reference_batch_id"))
             ref_summary = summary.where(F.col("batch_id") == ref)
             refcols = _ref_columns(ref_summary).withColumns(
                 {f"ref_{k}": v for k, v in literals.items()}
