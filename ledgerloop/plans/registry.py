@@ -92,20 +92,18 @@ def lineage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     unlanded = joined.where("rows_count IS NOT NULL AND landed IS NULL").selectExpr(
         "'unlanded_batch' AS check", "CAST(batch_id AS STRING) AS entity", "CAST(NULL AS STRING) AS detail")
     orphan = joined.where("rows_count IS NULL").selectExpr(
-        "'orphan_rows' AS check", "CAST(batch_id AS STRING) AS entity", "concat('landed=', landed) AS detail")
+        "'orphan_rows' AS check", "CAST(batch_id AS STRING) AS entity", "CAST(NULL AS STRING) AS detail")
     ids = cat.select("batch_id")
     model_unknown = reg.join(ids.withColumnRenamed("batch_id", "training_batch_id"), "training_batch_id", "left_anti").selectExpr(
-        "'model_unknown_batch' AS check", "CAST(reg_id AS STRING) AS entity",
-        "concat('training_batch_id=', training_batch_id) AS detail")
+        "'model_unknown_batch' AS check", "CAST(reg_id AS STRING) AS entity", "CAST(NULL AS STRING) AS detail")
     job_unknown = ev.where("batch_id IS NOT NULL").select("job_id", "batch_id").distinct().join(
-        ids, "batch_id", "left_anti").groupBy("job_id").agg(F.expr("array_join(array_sort(collect_set(CAST(batch_id AS STRING))), ',') AS b")).selectExpr(
-        "'job_unknown_batch' AS check", "job_id AS entity", "concat('batch_id=', b) AS detail")
+        ids, "batch_id", "left_anti").select("job_id").distinct().selectExpr(
+        "'job_unknown_batch' AS check", "job_id AS entity", "CAST(NULL AS STRING) AS detail")
     run_without = ev.where("run_id IS NOT NULL").select("run_id").distinct().join(
         reg.where("run_id IS NOT NULL").select("run_id"), "run_id", "left_anti").selectExpr(
         "'run_without_model' AS check", "run_id AS entity", "CAST(NULL AS STRING) AS detail")
     model_without = reg.join(ev.where("run_id IS NOT NULL").select("run_id").distinct(), "run_id", "left_anti").selectExpr(
-        "'model_without_job' AS check", "CAST(reg_id AS STRING) AS entity",
-        "concat('run_id=', coalesce(run_id, 'null')) AS detail")
+        "'model_without_job' AS check", "CAST(reg_id AS STRING) AS entity", "CAST(NULL AS STRING) AS detail")
     out = mismatch
     for part in (unlanded, orphan, model_unknown, job_unknown, run_without, model_without):
         out = out.unionByName(part)
