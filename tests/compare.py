@@ -24,8 +24,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v):
-    """A hashable, tolerance-free form: floats to 9 significant digits, nested values as tuples."""
+def norm(v, digits: int | None = None):
+    """A hashable form: nested values as tuples, floats kept (or rounded to ``digits`` significant digits)."""
     if v is None:
         return None
     if isinstance(v, bool):
@@ -36,41 +36,54 @@ def norm(v):
             return "nan"
         if math.isinf(x):
             return "inf" if x > 0 else "-inf"
+        if digits is None:
+            return x
         if abs(x) < 1e-9:
             return 0.0
-        return float(f"{x:.9g}")
+        return float(f"{x:.{digits}g}")
     if isinstance(v, Row):
-        return tuple(sorted((str(k), norm(x)) for k, x in v.asDict().items()))
+        return tuple(sorted((str(k), norm(x, digits)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
-        return tuple(sorted((str(k), norm(x)) for k, x in v.items()))
+        return tuple(sorted((str(k), norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
+        return tuple(norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
+def close(a, b) -> bool:
+    """Equal, with floats compared to a relative and absolute tolerance of 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sorted(rows: list[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda r: repr(norm(r, 6)))
+
+
 def rows_of_spark(df: DataFrame) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
+    return _sorted([tuple(norm(x) for x in r) for r in df.collect()])
 
 
 def rows_of_sql(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
-    rows = sorted((tuple(norm(x) for x in r) for r in res.fetchall()), key=repr)
-    return cols, rows
+    return cols, _sorted([tuple(norm(x) for x in r) for r in res.fetchall()])
 
 
-def diff(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, show: int = 5) -> str | None:
+def diff(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, show: int = 3) -> str | None:
     """None when equal, else a short description of the first differences."""
     cols, want = rows_of_sql(con, sql)
     if cols != df.columns:
         return f"columns differ: spark {df.columns} sql {cols}"
     got = rows_of_spark(df)
-    if got == want:
+    if len(got) != len(want):
+        return f"row counts differ: spark={len(got)} sql={len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if not close(g, w)]
+    if not bad:
         return None
-    from collections import Counter
-    g, w = Counter(got), Counter(want)
-    extra = list((g - w).elements())[:show]
-    missing = list((w - g).elements())[:show]
-    return f"rows spark={len(got)} sql={len(want)}\n only spark: {extra}\n only sql: {missing}"
+    return f"{len(bad)} rows differ, e.g.\n" + "\n".join(f" spark {g}\n sql   {w}" for g, w in bad[:show])
