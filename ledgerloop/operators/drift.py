@@ -56,7 +56,8 @@ def edges_sql(mn: str, mx: str, bins: int) -> str:
 
 def bin_index_sql(v: str, e: str, bins: int) -> str:
     """0-based bin of v on edges e: bins are [lo, hi) except the last, [lo, hi]; -1 out of range."""
-    idx = " + ".join(["0"] + [f"IF({v} >= get({e}, {i}), 1, 0)" for i in range(1, bins)])
+    # Interior edges only: the last edge closes the last bin, whatever the number of bins.
+    idx = " + ".join(["0"] + [f"IF({i} < size({e}) - 1 AND {v} >= get({e}, {i}), 1, 0)" for i in range(1, bins)])
     return (
         f"CASE WHEN {v} IS NULL OR {e} IS NULL THEN CAST(NULL AS INT) "
         f"WHEN {v} >= get({e}, 0) AND {v} <= element_at({e}, -1) THEN {idx} ELSE -1 END"

@@ -68,20 +68,6 @@ def parse_trees(debug_string: str) -> tuple[list[dict[str, np.ndarray]], list[fl
     return trees, weights
 
 
-def _eval_tree(tree: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
-    node = np.zeros(x.shape[0], dtype=np.int64)
-    while True:
-        f = tree["feature"][node]
-        inner = f >= 0
-        if not inner.any():
-            return tree["value"][node]
-        go_left = np.zeros(x.shape[0], dtype=bool)
-        rows = np.nonzero(inner)[0]
-        go_left[rows] = x[rows, f[rows]] <= tree["threshold"][node[rows]]
-        nxt = np.where(go_left, tree["left"][node], tree["right"][node])
-        node = np.where(inner, nxt, node)
-
-
 def staged_margins(rows: DataFrame, trees: list[dict[str, np.ndarray]], weights: list[float],
                    features: str = "features", label: str = "label", keys: list[str] | None = None) -> DataFrame:
     """One row per input row and k = 1..len(trees): the margin of the first k trees, and the label.
@@ -95,12 +81,26 @@ def staged_margins(rows: DataFrame, trees: list[dict[str, np.ndarray]], weights:
     schema = ", ".join([f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys] +
                        ["iteration INT", "margin DOUBLE", f"`{label}` INT"])
 
+    # Nested, so the function travels to the Python workers by value and needs no package import there.
+    def eval_tree(tree: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+        node = np.zeros(x.shape[0], dtype=np.int64)
+        while True:
+            f = tree["feature"][node]
+            inner = f >= 0
+            if not inner.any():
+                return tree["value"][node]
+            go_left = np.zeros(x.shape[0], dtype=bool)
+            rows_in = np.nonzero(inner)[0]
+            go_left[rows_in] = x[rows_in, f[rows_in]] <= tree["threshold"][node[rows_in]]
+            nxt = np.where(go_left, tree["left"][node], tree["right"][node])
+            node = np.where(inner, nxt, node)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.vstack(pdf[features].to_numpy())
-            contrib = np.column_stack([_eval_tree(t, x) for t in trees]) * w
+            contrib = np.column_stack([eval_tree(t, x) for t in trees]) * w
             margins = np.cumsum(contrib, axis=1)
             n = x.shape[0]
             out = {k: np.repeat(pdf[k].to_numpy(), n_trees) for k in keys}
