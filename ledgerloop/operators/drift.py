@@ -55,12 +55,20 @@ def edges_sql(mn: str, mx: str, bins: int) -> str:
 
 
 def bin_index_sql(v: str, e: str, bins: int) -> str:
-    """0-based bin of v on edges e: bins are [lo, hi) except the last, [lo, hi]; -1 out of range."""
-    # Interior edges only: the last edge closes the last bin, whatever the number of bins.
-    idx = " + ".join(["0"] + [f"IF({i} < size({e}) - 1 AND {v} >= get({e}, {i}), 1, 0)" for i in range(1, bins)])
+    """0-based bin of v on edges e: bins are [lo, hi) except the last, [lo, hi]; -1 out of range.
+
+    The equal-width guess floor((v - lo) / width) is off by at most one near an edge, so it is
+    corrected against the stored edges themselves: the result equals comparing v with every edge,
+    in a small expression that stays compiled with the rest of the stage.
+    """
+    nb = f"(size({e}) - 1)"
+    guess = (f"CAST(least(greatest(({v} - get({e}, 0)) / ((element_at({e}, -1) - get({e}, 0)) / {nb}), 0.0D), "
+             f"{nb} - 1.0D) AS INT)")
     return (
         f"CASE WHEN {v} IS NULL OR {e} IS NULL THEN CAST(NULL AS INT) "
-        f"WHEN {v} >= get({e}, 0) AND {v} <= element_at({e}, -1) THEN {idx} ELSE -1 END"
+        f"WHEN {v} < get({e}, 0) OR {v} > element_at({e}, -1) THEN -1 "
+        f"ELSE {guess} - IF({v} < get({e}, {guess}), 1, 0) "
+        f"+ IF({guess} < {nb} - 1 AND {v} >= get({e}, {guess} + 1), 1, 0) END"
     )
 
 
@@ -104,21 +112,38 @@ def summarize(rows: DataFrame, keys: list[str], bins: int) -> DataFrame:
     """One row per ``keys`` group of rows carrying ``edges__<feature>``.
 
     rows_count, positive_rate, and per feature the mean, the count in each of ``bins`` bins and
-    the out-of-range count. A single aggregation with map-side partial aggregation.
+    the out-of-range count. Rows are unpivoted to (keys, feature, bin) and counted with map-side
+    partial aggregation, so the shuffle carries at most one row per group, feature and bin from
+    each task; a second, tiny aggregation folds the bins of each feature into arrays.
     """
+    k = [_q(c) for c in keys]
+    # Bin indexes are computed in a projection (compiled with the scan) before the unpivot, whose
+    # generator would otherwise evaluate them row by row.
     binned = rows.selectExpr(
-        *[_q(k) for k in keys], "label", *[_q(c) for c in FEATURES],
+        *k, "label", *[_q(c) for c in FEATURES],
         *[f"{bin_index_sql(_q(c), _q('edges__' + c), bins)} AS {_q('bin__' + c)}" for c in FEATURES],
     )
-    aggs = ["count(1) AS rows_count", "avg(label) AS positive_rate"]
-    for c in FEATURES:
-        b = _q("bin__" + c)
-        aggs += [
-            f"avg({_q(c)}) AS {_q('mean__' + c)}",
-            "array(" + ", ".join(f"count_if({b} = {i})" for i in range(bins)) + f") AS {_q('counts__' + c)}",
-            f"count_if({b} = -1) AS {_q('oor__' + c)}",
-        ]
-    return binned.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
+    stack = ", ".join(f"{i}, {_q(c)}, {_q('bin__' + c)}" for i, c in enumerate(FEATURES))
+    long = binned.selectExpr(*k, "label", f"stack({len(FEATURES)}, {stack}) AS (feature_index, value, bin)")
+    cells = long.groupBy(*keys, "feature_index", "bin").agg(
+        F.expr("count(1) AS n"), F.expr("count(value) AS n_values"), F.expr("sum(value) AS value_sum"),
+        F.expr("sum(IF(feature_index = 0, label, NULL)) AS label_sum"),
+        F.expr("count(IF(feature_index = 0, label, NULL)) AS label_n"),
+    )
+    per_feature = cells.groupBy(*keys, "feature_index").agg(
+        F.expr("sum(n) AS rows_count"), F.expr("sum(value_sum) / sum(n_values) AS mean"),
+        F.expr("coalesce(sum(IF(bin = -1, n, 0)), 0) AS oor"),
+        F.expr(f"transform(sequence(0, {bins - 1}), i -> coalesce(aggregate(filter(collect_list(named_struct('b', bin, 'n', n)), "
+               "x -> x.b = i), CAST(0 AS BIGINT), (a, x) -> a + x.n), CAST(0 AS BIGINT))) AS counts"),
+        F.expr("sum(label_sum) AS label_sum"), F.expr("sum(label_n) AS label_n"),
+    )
+    aggs = ["max(IF(feature_index = 0, rows_count, NULL)) AS rows_count",
+            "max(IF(feature_index = 0, label_sum / label_n, NULL)) AS positive_rate"]
+    for i, c in enumerate(FEATURES):
+        aggs += [f"max(IF(feature_index = {i}, mean, NULL)) AS {_q('mean__' + c)}",
+                 f"max(IF(feature_index = {i}, counts, NULL)) AS {_q('counts__' + c)}",
+                 f"max(IF(feature_index = {i}, oor, NULL)) AS {_q('oor__' + c)}"]
+    return per_feature.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
 
 
 def _trim_counts_sql(counts: str, edges: str) -> str:

@@ -14,17 +14,33 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+# Settings every job here assumes. The method limit matches HotSpot's: a stage whose generated
+# method is larger than 8000 bytes is never JIT-compiled, and the wide per-feature projections of
+# the drift and validation jobs run many times slower as interpreted bytecode than split up.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+
+def apply_recommended_conf(spark: SparkSession) -> SparkSession:
+    """Set the runtime SQL settings above on an existing session (for example on a cluster)."""
+    for k, v in RECOMMENDED_CONF.items():
+        spark.conf.set(k, v)
+    return spark
+
+
 def local_session(app_name: str = "ledgerloop", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings every job here assumes: UTC, AQE and Arrow on, no UI."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(map=RECOMMENDED_CONF)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
