@@ -29,8 +29,9 @@ DEFAULT_BINS = 10
 SHARE_FLOOR = 1e-6
 PSI_THRESHOLD = 0.2
 POSITIVE_RATE_THRESHOLD = 0.05
-# Largest pairs table (one row per current batch) joined to the rows by broadcast.
-BROADCAST_PAIRS_LIMIT = 100_000
+# Largest pairs table joined to the rows by broadcast: each pair carries 11 edge arrays of at most
+# 11 doubles (about 1 KB), so this bounds the broadcast near 20 MB; larger tables shuffle-join.
+BROADCAST_PAIRS_LIMIT = 20_000
 
 FEATURES = NUMERIC_FEATURES
 

@@ -26,8 +26,9 @@ THRESHOLD_GRID = [i * ((0.99 - 0.01) / 98) + 0.01 for i in range(98)] + [0.99]
 
 METRICS = ["precision", "recall", "f1_score", "accuracy"]
 
-# Score ranges per group for the running sums.
-DEFAULT_RANGES = 32
+# Score ranges per group for the running sums: each window sees about 1/64 of a group's distinct
+# scores, and the range offsets table holds 64 rows per group.
+DEFAULT_RANGES = 64
 
 
 def grid_sql(grid: list[float] | None = None) -> str:

@@ -67,8 +67,13 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
+# Sketch accuracy of the bracketing pass: rank error about m / MEDIAN_SKETCH_ACCURACY, so the slice
+# collected per group holds about 6e-6 of its values (a few hundred thousand for 1e11 values).
+MEDIAN_SKETCH_ACCURACY = 1_000_000
+
+
 def exact_medians(features: DataFrame, keys: list[str], columns: list[str] | None = None,
-                  bracket: float = 3e-4) -> DataFrame:
+                  bracket: float = 3.0 / MEDIAN_SKETCH_ACCURACY) -> DataFrame:
     """Exact median per (keys, feature) of non-null values; the mean of the two middle values
     when their count is even.
 
@@ -82,7 +87,7 @@ def exact_medians(features: DataFrame, keys: list[str], columns: list[str] | Non
     lo_p, hi_p = max(0.0, 0.5 - bracket), min(1.0, 0.5 + bracket)
     brackets = long.groupBy(*keys, "feature_index", "feature").agg(
         F.expr("count(1) AS m"),
-        F.expr(f"percentile_approx(value, array({lo_p!r}D, {hi_p!r}D), 100000) AS _br"),
+        F.expr(f"percentile_approx(value, array({lo_p!r}D, {hi_p!r}D), {MEDIAN_SKETCH_ACCURACY}) AS _br"),
     )
     joined = long.join(brackets, [*keys, "feature_index", "feature"])
     sliced = joined.groupBy(*keys, "feature_index", "feature", "m").agg(
