@@ -88,25 +88,46 @@ def batch_id_base(batches: DataFrame, uploads: DataFrame) -> int:
     return int(b) + max(0, 1 - low)
 
 
-def ingest(spark: SparkSession, root: str, uploads: DataFrame, upload_lines: DataFrame,
-           id_base: int) -> DataFrame:
-    """Decide, then land rows, append catalog rows and announce; returns the decisions as written."""
-    decisions = decide(uploads, upload_lines, id_base)
-    done = landing.read_or_none(spark, f"{root}/ingest_log")
-    if done is not None:
-        decisions = decisions.join(done.select("upload_id"), "upload_id", "left_anti")
-    decisions.write.mode("append").parquet(f"{root}/ingest_log")
-    log = spark.read.parquet(f"{root}/ingest_log")
-    accepted = log.where("accepted")
-    landing.land(spark, root, accepted, upload_lines)
+def apply_decisions(spark: SparkSession, root: str, decisions: DataFrame, upload_lines: DataFrame) -> None:
+    """Land, catalogue and announce the accepted uploads of ``decisions``, then log every decision.
+
+    The log is written last: an upload whose decision is logged has been fully handled, and one
+    interrupted earlier is handled again. Uploads already catalogued keep their batch id and lines.
+    """
+    import uuid
+
+    attempt = uuid.uuid4().hex[:12]
+    decisions = decisions.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else decisions.cache()
+    catalog = landing.read_or_none(spark, f"{root}/catalog")
+    accepted = decisions.where("accepted")
+    if catalog is not None:
+        done = catalog.select("upload_id", F.col("batch_id").alias("_catalogued"))
+        decisions = decisions.join(done, "upload_id", "left").withColumn(
+            "batch_id", F.coalesce("_catalogued", "batch_id")).drop("_catalogued")
+        accepted = accepted.join(done, "upload_id", "left_anti")
+    landing.land(spark, root, accepted, upload_lines, attempt)
     catalog_rows = accepted.selectExpr(
         "upload_id", "batch_id", "client_id", "dataset_version", "file_name",
-        f"{landing.storage_path_sql(root)} AS storage_path",
+        f"{landing.storage_path_sql(root, attempt)} AS storage_path",
         "rows_count", "'uploaded' AS status", "received_at AS created_at",
     )
     landing.append_catalog(spark, root, catalog_rows)
-    landing.announce(spark, root, catalog_rows)
-    return log
+    landing.announce(spark, root, spark.read.parquet(f"{root}/catalog"))
+    decisions.select(*LOG_COLUMNS).write.mode("append").parquet(f"{root}/ingest_log")
+
+
+LOG_COLUMNS = ["upload_id", "client_id", "dataset_version", "file_name", "received_at", "accepted", "reason",
+               "rows_count", "batch_id"]
+
+
+def ingest(spark: SparkSession, root: str, uploads: DataFrame, upload_lines: DataFrame,
+           id_base: int) -> DataFrame:
+    """Decide uploads not decided before, then land, catalogue and announce; returns the log."""
+    done = landing.read_or_none(spark, f"{root}/ingest_log")
+    if done is not None:
+        uploads = uploads.join(done.select("upload_id"), "upload_id", "left_anti")
+    apply_decisions(spark, root, decide(uploads, upload_lines, id_base), upload_lines)
+    return spark.read.parquet(f"{root}/ingest_log")
 
 
 def ingest_uploads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

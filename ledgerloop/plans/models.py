@@ -153,19 +153,26 @@ def champion_batch_performance(spark: SparkSession, tables_dir: str) -> DataFram
         f"batch_id = {int(reg['training_batch_id'])} AS is_training_batch")
 
 
-def save_model(spark: SparkSession, m: tr.TrainedModel, path: str, metrics: dict) -> None:
-    """Write the fitted pipeline and its metrics under the version's own folder."""
-    m.pipeline.write().overwrite().save(f"{path}/pipeline")
-    spark.createDataFrame([(json.dumps(metrics, sort_keys=True),)], "metrics string").coalesce(1).write.mode(
-        "overwrite").text(f"{path}/metrics")
+def save_model(spark: SparkSession, m: tr.TrainedModel, path: str, metrics: dict) -> str:
+    """Write the fitted pipeline and its metrics under a new folder inside the version's folder.
+
+    Every save gets its own attempt folder, so nothing saved before is replaced; returns it.
+    """
+    import uuid
+
+    target = f"{path}/{uuid.uuid4().hex[:12]}"
+    m.pipeline.write().save(f"{target}/pipeline")
+    spark.createDataFrame([(json.dumps(metrics, sort_keys=True),)], "metrics string").coalesce(1).write.text(
+        f"{target}/metrics")
+    return target
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Save the champion's pipeline by version, reload it, and compare scores on every row."""
     root = root or new_run_dir(spark, "models")
     reg, m = champion_model(spark, tables_dir)
-    path = f"{root}/models/{reg['model_version']}"
-    save_model(spark, m, path, {"validation_auc": m.validation_auc, "n_trees": m.n_trees})
+    path = save_model(spark, m, f"{root}/models/{reg['model_version']}",
+                      {"validation_auc": m.validation_auc, "n_trees": m.n_trees})
     loaded = PipelineModel.load(f"{path}/pipeline")
     rows = feature_frame(read_txns(spark, tables_dir))
     # One pass: the saved pipeline's score is kept, then the reloaded pipeline scores the same row.
@@ -249,17 +256,16 @@ def train_and_register(spark: SparkSession, tables_dir: str, batch_id: int | Non
     rep = report(valid.select(F.lit(b).alias("batch_id"), F.col("fraud_score").alias("score"), "label"),
                  ["batch_id"]).first().asDict()
     regs = read_table(spark, tables_dir, "registrations")
-    registry = _read(spark, f"{root}/registrations")
-    registry = regs if registry is None else registry
+    appended = _read(spark, f"{root}/registrations")
+    registry = regs if appended is None else regs.unionByName(appended, allowMissingColumns=True)
     stats = registry.agg(F.count(F.lit(1)).alias("n"), F.max("primary_metric").alias("best")).first()
     version = f"v{int(stats['n']) + 1:03d}"
     metric = rep["roc_auc"]
     promoted = stats["best"] is None or (metric is not None and metric > stats["best"])
     run_id = hashlib.md5(job_id.encode()).hexdigest()
-    path = f"{root}/models/{version}"
     metrics = {k: rep[k] for k in ["roc_auc", "pr_auc", "precision", "recall", "f1_score", "accuracy",
                                    "precision_threshold", "recall_threshold", "f1_threshold", "accuracy_threshold"]}
-    save_model(spark, m, path, metrics)
+    path = save_model(spark, m, f"{root}/models/{version}", metrics)
     duration = time.time() - started
     ds_version = read_batches(spark, tables_dir).where(F.col("id") == b).first()["dataset_version"]
     summary = _summary(spark, rows, b, ds_version)
@@ -272,10 +278,13 @@ def train_and_register(spark: SparkSession, tables_dir: str, batch_id: int | Non
         "reg_id long, dataset_version string, training_batch_id long, primary_metric double, algorithm string, "
         "hyperparameters string, run_id string, model_path string, metrics_path string, notes string",
     ).withColumn("registered_at", F.current_timestamp())
-    registry.unionByName(new_reg, allowMissingColumns=True).write.mode("overwrite").parquet(f"{root}/registrations_next")
-    spark.read.parquet(f"{root}/registrations_next").write.mode("overwrite").parquet(f"{root}/registrations")
-    statuses = with_promotions(spark.read.parquet(f"{root}/registrations"))
-    statuses.select("reg_id", "model_version", "status").write.mode("overwrite").parquet(f"{root}/registry_status")
+    new_reg.write.mode("append").parquet(f"{root}/registrations")
+    # Statuses are derived from the append-only log; each registration appends a full snapshot,
+    # and the newest snapshot (exactly one 'best') is the registry's current state.
+    statuses = with_promotions(regs.unionByName(spark.read.parquet(f"{root}/registrations"), allowMissingColumns=True))
+    snapshot = int(stats["n"]) + 1
+    (statuses.select("reg_id", "model_version", "status").withColumn("snapshot", F.lit(snapshot))
+     .write.mode("append").partitionBy("snapshot").parquet(f"{root}/registry_status"))
     _append_job_event(spark, root, job_id, job_type, "completed", b, dataset_version, run_id=run_id)
     _publish(spark, root, "training_completed", {"event_type": "training_completed", "model_version": version,
                                                  "mlflow_run_id": run_id, "primary_metric": metric, "job_id": job_id})

@@ -15,12 +15,13 @@ from ledgerloop.operators.registry import with_promotions
 from ledgerloop.plans.operations import PREDICT_PATH
 from ledgerloop.session import new_run_dir
 from ledgerloop.sources.tables import table_path
-from ledgerloop.streaming.runner import read_stream, read_written, run, write_micro_batch
+from ledgerloop.streaming.runner import read_latest, read_stream, read_written, run, write_micro_batch
 
 
 def _complete_sink(path: str):
+    """Each micro-batch restates the whole aggregate; it is appended under the micro-batch id."""
     def handle(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
+        write_micro_batch(df, path, batch_id)
     return handle
 
 
@@ -47,7 +48,7 @@ def stream_lifecycle_counts(spark: SparkSession, tables_dir: str, root: str | No
 
     parts = []
     for path in (f"{root}/job_counts", f"{root}/prediction_counts"):
-        df = read_written(spark, path)
+        df = read_latest(spark, path)
         if df is not None:
             parts.append(df.select("kind", "status", "n"))
     regs = read_written(spark, regs_path)

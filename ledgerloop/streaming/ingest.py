@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloop.plans.ingest import decide
+from ledgerloop.plans.ingest import apply_decisions, decide
 from ledgerloop.session import new_run_dir
 from ledgerloop.sources import landing
 from ledgerloop.sources.tables import read_table, table_path
@@ -23,12 +23,14 @@ RESULT_COLUMNS = ["upload_id", "accepted", "reason", "rows_count", "batch_id"]
 def ingest_micro_batch(spark: SparkSession, root: str, uploads: DataFrame, upload_lines: DataFrame,
                        catalog_max_id: int) -> None:
     done = landing.read_or_none(spark, f"{root}/ingest_log")
+    catalog = landing.read_or_none(spark, f"{root}/catalog")
     new = uploads
     next_id = catalog_max_id
     if done is not None:
         new = new.join(done.select("upload_id"), "upload_id", "left_anti")
-        logged = done.agg(F.max("batch_id")).first()[0]
-        next_id = max(next_id, int(logged or 0))
+        next_id = max(next_id, int(done.agg(F.max("batch_id")).first()[0] or 0))
+    if catalog is not None:
+        next_id = max(next_id, int(catalog.agg(F.max("batch_id")).first()[0] or 0))
     decided = decide(new, upload_lines, 0)
     # The uploads of one micro-batch are few (one row per file), so numbering them is cheap.
     order = Window.orderBy("upload_id")
@@ -36,17 +38,7 @@ def ingest_micro_batch(spark: SparkSession, root: str, uploads: DataFrame, uploa
         "batch_id",
         F.when(F.col("accepted"), F.lit(next_id) + F.sum(F.col("accepted").cast("long")).over(order)).cast("long"),
     )
-    numbered.write.mode("append").parquet(f"{root}/ingest_log")
-    log = spark.read.parquet(f"{root}/ingest_log")
-    accepted = log.where("accepted").join(new.select("upload_id"), "upload_id", "left_semi")
-    landing.land(spark, root, accepted, upload_lines)
-    catalog_rows = accepted.selectExpr(
-        "upload_id", "batch_id", "client_id", "dataset_version", "file_name",
-        f"{landing.storage_path_sql(root)} AS storage_path",
-        "rows_count", "'uploaded' AS status", "received_at AS created_at",
-    )
-    landing.append_catalog(spark, root, catalog_rows)
-    landing.announce(spark, root, catalog_rows)
+    apply_decisions(spark, root, numbered, upload_lines)
 
 
 def stream_ingest_uploads(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

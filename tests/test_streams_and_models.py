@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerloop.plans import ingest, models, operations, registry
+from ledgerloop.sources import landing
 from ledgerloop.streaming import counts, scoring
 from ledgerloop.streaming import ingest as stream_ingest
 
@@ -31,7 +32,7 @@ def test_stream_ingest_matches_batch_verdicts_once(spark, odd_dir, scratch):
     assert len(ids) == len(set(ids)) and not set(ids) & known
     catalog = spark.read.parquet(f"{scratch}/catalog")
     assert catalog.count() == len(ids)
-    landed = spark.read.parquet(f"{scratch}/landed").groupBy("batch_id").count()
+    landed = landing.landed_rows(spark, scratch).groupBy("batch_id").count()
     assert rows(landed.select("batch_id", "count")) == rows(out.where("accepted").select("batch_id", "rows_count"))
 
 
