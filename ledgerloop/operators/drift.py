@@ -55,21 +55,56 @@ def edges_sql(mn: str, mx: str, bins: int) -> str:
     )
 
 
-def bin_index_sql(v: str, e: str, bins: int) -> str:
-    """0-based bin of v on edges e: bins are [lo, hi) except the last, [lo, hi]; -1 out of range.
+PARAMS = ["lo", "hi", "w", "mn", "nb"]
 
-    The equal-width guess floor((v - lo) / width) is off by at most one near an edge, so it is
-    corrected against the stored edges themselves: the result equals comparing v with every edge,
-    in a small expression that stays compiled with the rest of the stage.
+
+def edge_params_sql(mn: str, mx: str, bins: int) -> dict[str, str]:
+    """Scalars that define the edges of ``edges_sql``: first and last edge, width, min, bin count.
+
+    Every edge can be recomputed from them with the same double operations, so rows carry five
+    scalars per feature instead of an array.
+    """
+    const = f"abs({mn} - {mx}) <= 1e-8 + 1e-5 * abs({mx})"
+    pad = f"CASE WHEN abs({mn}) <= 1e-8 THEN 1.0D ELSE 0.1D * abs({mn}) END"
+    missing = f"{mn} IS NULL OR {mx} IS NULL"
+    return {
+        "lo": f"CASE WHEN {missing} THEN NULL WHEN {const} THEN {mn} - {pad} "
+              f"ELSE CAST(0 AS DOUBLE) * (({mx} - {mn}) / {float(bins)}D) + {mn} END",
+        "hi": f"CASE WHEN {missing} THEN NULL WHEN {const} THEN {mx} + {pad} ELSE {mx} END",
+        "w": f"CASE WHEN {missing} OR {const} THEN NULL ELSE ({mx} - {mn}) / {float(bins)}D END",
+        "mn": f"CASE WHEN {missing} THEN NULL ELSE {mn} END",
+        "nb": f"CASE WHEN {missing} THEN CAST(NULL AS INT) WHEN {const} THEN 1 ELSE {int(bins)} END",
+    }
+
+
+def _p(kind: str, feature: str) -> str:
+    return _q(f"{kind}__{feature}")
+
+
+def edge_at_sql(i: str, c: str) -> str:
+    """Edge ``i`` of feature ``c`` from its parameters: the first, the last, or i * width + min."""
+    return (f"CASE WHEN {i} = 0 THEN {_p('lo', c)} WHEN {i} = {_p('nb', c)} THEN {_p('hi', c)} "
+            f"ELSE CAST({i} AS DOUBLE) * {_p('w', c)} + {_p('mn', c)} END")
+
+
+def bin_guess_sql(v: str, c: str) -> str:
+    """The equal-width guess of v's bin, clamped to the bins; off by at most one near an edge."""
+    lo, hi, nb = _p("lo", c), _p("hi", c), _p("nb", c)
+    return f"CAST(least(greatest(({v} - {lo}) / (({hi} - {lo}) / {nb}), 0.0D), {nb} - 1.0D) AS INT)"
+
+
+def bin_index_sql(v: str, c: str, guess: str) -> str:
+    """0-based bin of v for feature ``c``: bins are [lo, hi) except the last, [lo, hi]; -1 out of range.
+
+    ``guess`` (a column holding ``bin_guess_sql``) is corrected against the edges themselves, so the
+    result equals comparing v with every edge, in a small expression that compiles with the stage.
     """
-    nb = f"(size({e}) - 1)"
-    guess = (f"CAST(least(greatest(({v} - get({e}, 0)) / ((element_at({e}, -1) - get({e}, 0)) / {nb}), 0.0D), "
-             f"{nb} - 1.0D) AS INT)")
+    lo, hi, nb = _p("lo", c), _p("hi", c), _p("nb", c)
     return (
-        f"CASE WHEN {v} IS NULL OR {e} IS NULL THEN CAST(NULL AS INT) "
-        f"WHEN {v} < get({e}, 0) OR {v} > element_at({e}, -1) THEN -1 "
-        f"ELSE {guess} - IF({v} < get({e}, {guess}), 1, 0) "
-        f"+ IF({guess} < {nb} - 1 AND {v} >= get({e}, {guess} + 1), 1, 0) END"
+        f"CASE WHEN {v} IS NULL OR {nb} IS NULL THEN CAST(NULL AS INT) "
+        f"WHEN {v} < {lo} OR {v} > {hi} THEN -1 "
+        f"ELSE {guess} - IF({v} < {edge_at_sql(guess, c)}, 1, 0) "
+        f"+ IF({guess} < {nb} - 1 AND {v} >= {edge_at_sql(guess + ' + 1', c)}, 1, 0) END"
     )
 
 
@@ -81,10 +116,17 @@ def batch_minmax(features: DataFrame, key: str = "batch_id") -> DataFrame:
 
 
 def wide_edges(features: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
-    """One row per batch with ``edges__<feature>`` from the batch's own min and max."""
-    return batch_minmax(features).selectExpr(
-        "batch_id", *[f"{edges_sql(_q('min__' + c), _q('max__' + c), bins)} AS {_q('edges__' + c)}" for c in FEATURES]
-    )
+    """One row per batch with ``edges__<feature>`` and the edge parameters from its own min and max."""
+    cols = []
+    for c in FEATURES:
+        mn, mx = _q("min__" + c), _q("max__" + c)
+        cols.append(f"{edges_sql(mn, mx, bins)} AS {_q('edges__' + c)}")
+        cols += [f"{e} AS {_p(k, c)}" for k, e in edge_params_sql(mn, mx, bins).items()]
+    return batch_minmax(features).selectExpr("batch_id", *cols)
+
+
+def param_columns() -> list[str]:
+    return [f"{k}__{c}" for c in FEATURES for k in PARAMS]
 
 
 def bin_edges(features: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
@@ -98,7 +140,7 @@ def bin_edges(features: DataFrame, bins: int = DEFAULT_BINS) -> DataFrame:
 
 
 def edges_literals(row) -> dict[str, Column]:
-    """Literal edge arrays from one collected wide-edges row (a fixed, small size)."""
+    """Literal edge arrays and edge parameters from one collected wide-edges row (a fixed, small size)."""
     out = {}
     for c in FEATURES:
         e = row[f"edges__{c}"] if row is not None else None
@@ -106,11 +148,15 @@ def edges_literals(row) -> dict[str, Column]:
             "array(" + ", ".join(f"{float(x)!r}D" for x in e) + ")" if e is not None
             else "CAST(NULL AS ARRAY<DOUBLE>)"
         )
+        for k in PARAMS:
+            v = row[f"{k}__{c}"] if row is not None else None
+            typ = "int" if k == "nb" else "double"
+            out[f"{k}__{c}"] = F.lit(None if v is None else (int(v) if k == "nb" else float(v))).cast(typ)
     return out
 
 
 def summarize(rows: DataFrame, keys: list[str], bins: int) -> DataFrame:
-    """One row per ``keys`` group of rows carrying ``edges__<feature>``.
+    """One row per ``keys`` group of rows carrying the edge parameters of every feature.
 
     rows_count, positive_rate, and per feature the mean, the count in each of ``bins`` bins and
     the out-of-range count. Rows are unpivoted to (keys, feature, bin) and counted with map-side
@@ -120,9 +166,14 @@ def summarize(rows: DataFrame, keys: list[str], bins: int) -> DataFrame:
     k = [_q(c) for c in keys]
     # Bin indexes are computed in a projection (compiled with the scan) before the unpivot, whose
     # generator would otherwise evaluate them row by row.
-    binned = rows.selectExpr(
+    guessed = rows.selectExpr(
+        *k, "label", *[_q(c) for c in FEATURES], *[_q(p) for p in param_columns()],
+        *[f"CASE WHEN {_q(c)} >= {_p('lo', c)} AND {_q(c)} <= {_p('hi', c)} THEN {bin_guess_sql(_q(c), c)} END "
+          f"AS {_q('g__' + c)}" for c in FEATURES],
+    )
+    binned = guessed.selectExpr(
         *k, "label", *[_q(c) for c in FEATURES],
-        *[f"{bin_index_sql(_q(c), _q('edges__' + c), bins)} AS {_q('bin__' + c)}" for c in FEATURES],
+        *[f"{bin_index_sql(_q(c), c, _q('g__' + c))} AS {_q('bin__' + c)}" for c in FEATURES],
     )
     stack = ", ".join(f"{i}, {_q(c)}, {_q('bin__' + c)}" for i, c in enumerate(FEATURES))
     long = binned.selectExpr(*k, "label", f"stack({len(FEATURES)}, {stack}) AS (feature_index, value, bin)")
@@ -216,7 +267,8 @@ class DriftRun:
             ref = F.lit(reference).cast("long")
             edges_row = wide_edges(features.where(F.col("batch_id") == ref), bins).first()
             literals = edges_literals(edges_row)
-            summary = summarize(features.withColumns({"reference_batch_id": ref, **literals}), self.KEYS, bins)
+            summary = materialize(summarize(features.withColumns({"reference_batch_id": ref, **literals}),
+                                            self.KEYS, bins))
             # Current batches default to those with rows; a given id list may include empty ones.
             self.pairs = summary.select(*self.KEYS) if current_ids is None else current_ids.select(
                 "batch_id", ref.alias("reference_batch_id"))
@@ -231,8 +283,10 @@ class DriftRun:
             all_pairs = self.pairs.unionByName(
                 refs.select("batch_id", F.col("batch_id").alias("reference_batch_id"))
             ).distinct()
-            pe = all_pairs.join(edges.withColumnRenamed("batch_id", "reference_batch_id"), "reference_batch_id")
-            summary = summarize(features.join(F.broadcast(pe) if small else pe, "batch_id"), self.KEYS, bins)
+            params = edges.select(F.col("batch_id").alias("reference_batch_id"), *param_columns())
+            pe = all_pairs.join(params, "reference_batch_id")
+            summary = materialize(summarize(features.join(F.broadcast(pe) if small else pe, "batch_id"),
+                                            self.KEYS, bins))
             ref_summary = summary.where(F.col("batch_id") == F.col("reference_batch_id"))
             refcols = _ref_columns(ref_summary).join(
                 edges.select(F.col("batch_id").alias("reference_batch_id"), *ref_edge_cols),
@@ -328,6 +382,17 @@ class DriftRun:
         )
 
 
+def materialize(summary: DataFrame) -> DataFrame:
+    """Write the per-pair summary (one small row per batch pair) to the checkpoint folder.
+
+    Both the current and the reference side read it, and the array arithmetic after it runs on
+    these few rows; without this, the scan and aggregation of every row would run once per use.
+    """
+    if summary.sparkSession.sparkContext.getCheckpointDir():
+        return summary.checkpoint(eager=True)
+    return summary
+
+
 def _ref_columns(ref_summary: DataFrame) -> DataFrame:
     return ref_summary.select(
         F.col("batch_id").alias("reference_batch_id"),
@@ -351,7 +416,8 @@ def profiles(features: DataFrame, bins: int = DEFAULT_BINS, n_batches: int | Non
     """
     edges = wide_edges(features, bins)
     small = n_batches is not None and n_batches <= BROADCAST_PAIRS_LIMIT
-    rows = features.join(F.broadcast(edges) if small else edges, "batch_id")
+    params = edges.select("batch_id", *param_columns())
+    rows = features.join(F.broadcast(params) if small else params, "batch_id")
     summary = summarize(rows, ["batch_id"], bins).join(edges, "batch_id")
     summary = summary.withColumns({
         f"cc__{c}": F.expr(_trim_counts_sql(_q("counts__" + c), _q("edges__" + c))) for c in FEATURES
