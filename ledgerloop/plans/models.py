@@ -90,7 +90,9 @@ def train_batch(spark: SparkSession, tables_dir: str, batch_id: int, overrides:
     key = (tables_dir, int(batch_id), json.dumps(settings, sort_keys=True), fraction, seed)
     if key not in _FITTED:
         rows, pre = prepare(spark, tables_dir, batch_id, fraction, seed)
-        _FITTED[key] = tr.fit(spark, rows, pre, settings)
+        fitted = tr.fit(spark, rows, pre, settings)
+        fitted.prepared = rows
+        _FITTED[key] = fitted
     return _FITTED[key]
 
 
@@ -251,7 +253,7 @@ def train_and_register(spark: SparkSession, tables_dir: str, batch_id: int | Non
         row = (job_id, batch_id, "failed", str(e), None, None, None)
         spark.createDataFrame([row], RESULT_SCHEMA).write.mode("append").parquet(f"{root}/results")
         return spark.read.parquet(f"{root}/results").where(F.col("job_id") == job_id)
-    rows, pre = prepare(spark, tables_dir, b)
+    rows = m.prepared
     valid = tr.score(m.pipeline, rows.where("is_validation"))
     rep = report(valid.select(F.lit(b).alias("batch_id"), F.col("fraud_score").alias("score"), "label"),
                  ["batch_id"]).first().asDict()
