@@ -388,9 +388,9 @@ def materialize(summary: DataFrame) -> DataFrame:
     Both the current and the reference side read it, and the array arithmetic after it runs on
     these few rows; without this, the scan and aggregation of every row would run once per use.
     """
-    if summary.sparkSession.sparkContext.getCheckpointDir():
-        return summary.checkpoint(eager=True)
-    return summary
+    from ledgerloop.session import cut_lineage
+
+    return cut_lineage(summary)
 
 
 def _ref_columns(ref_summary: DataFrame) -> DataFrame:

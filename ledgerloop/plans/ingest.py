@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloop.operators import validation as val
-from ledgerloop.session import new_run_dir
+from ledgerloop.session import cut_lineage, new_run_dir
 from ledgerloop.sources import landing
 from ledgerloop.sources.tables import read_table
 
@@ -97,7 +97,7 @@ def apply_decisions(spark: SparkSession, root: str, decisions: DataFrame, upload
     import uuid
 
     attempt = uuid.uuid4().hex[:12]
-    decisions = decisions.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else decisions.cache()
+    decisions = cut_lineage(decisions)
     catalog = landing.read_or_none(spark, f"{root}/catalog")
     accepted = decisions.where("accepted")
     if catalog is not None:

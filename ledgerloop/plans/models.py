@@ -16,7 +16,7 @@ from ledgerloop.operators.features import FittedPreprocessor, feature_frame
 from ledgerloop.operators.registry import with_promotions
 from ledgerloop.plans.evaluation import report
 from ledgerloop.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from ledgerloop.session import new_run_dir
+from ledgerloop.session import cut_lineage, new_run_dir
 from ledgerloop.sources.tables import read_batches, read_table, read_txns
 
 # Fitted champion pipelines of this process, by (tables folder, batch, settings).
@@ -58,7 +58,7 @@ def prepare(spark: SparkSession, tables_dir: str, batch_id: int, fraction: float
     quotas = sp.class_quotas(counts, fraction)
     ff = feature_frame(txns)
     split = sp.assign_split(ff, quotas, seed)
-    split = split.checkpoint(eager=True)
+    split = cut_lineage(split)
     pre = FittedPreprocessor.fit(split.where("NOT is_validation"))
     return split, pre
 
@@ -397,7 +397,7 @@ def score_checked_requests(spark: SparkSession, tables_dir: str, checked: DataFr
 
     promos = with_promotions(read_table(spark, tables_dir, "registrations")).cache()
     with_model = champion_asof(checked, "received_at", promos, ("reg_id", "model_version", "training_batch_id"))
-    with_model = with_model.checkpoint(eager=True)
+    with_model = cut_lineage(with_model)
     used = with_model.where("accepted AND champion_reg_id IS NOT NULL").select("champion_reg_id").distinct().collect()
     regs = {r["reg_id"]: r for r in promos.where("promoted").collect()}
     scored = None

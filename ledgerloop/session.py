@@ -54,7 +54,10 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local-mode session without the setting gets a fresh folder of its own, so single-machine
     runs work out of the box; on a cluster the setting is required.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if path and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; set it to a folder every executor can reach")
@@ -72,4 +75,5 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def cut_lineage(df):
     """Materialise a DataFrame to the shared checkpoint folder (reliable, survives lost executors)."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -169,6 +169,7 @@ def test_job_state_replays_unguarded_writes(spark):
     def at(m):
         return t0 + dt.timedelta(minutes=m)
 
+    # Made-up job writes, with a repeat, a failure later completed and a same-time failure.
     ev = [
         ("a", "training", "queued", at(0), 1, "v1", None, None),
         ("a", "training", "failed", at(5), 1, "v1", "boom", None),
@@ -197,6 +198,7 @@ def test_endpoint_normalisation(spark):
 def test_request_validation_rules(spark):
     import datetime as dt
 
+    # Made-up request bodies; the last ones are deliberately malformed or mistyped for the test.
     good = '{"step": 3, "type": "payment", "amount": "12.5", "oldbalanceOrg": 1, "newbalanceOrig": 0, ' \
            '"oldbalanceDest": 0, "newbalanceDest": 0, "isFlaggedFraud": 0, "nameOrig": "C1"}'
     bodies = [good, good.replace('"step": 3', '"step": 3.5'), good.replace('"amount": "12.5"', '"amount": "12k"'),
