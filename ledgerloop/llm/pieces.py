@@ -119,7 +119,7 @@ class Encoder:
         plain = model.normalizer_spec
         plain.precompiled_charsmap, plain.add_dummy_prefix, plain.remove_extra_whitespaces, plain.name = b"", False, False, "identity"
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-        self.memo = Memo(self._cut, 800_000)
+        self.memo = Memo(self._cut)
 
     def _cut(self, words: list[str], _: bool) -> list[bytes]:
         """For each normalised word, rows of (id, first character, character after the last)."""
@@ -162,32 +162,24 @@ def _library(path: str) -> sentencepiece.SentencePieceProcessor:
 
 
 def encode(text: Column, model: str) -> Column:
-    """Piece ids of a text, and for each the source bytes ``begins`` up to ``ends`` that it stands for."""
+    """Piece ids of a text, for each the source bytes ``begins`` up to ``ends``, and the text they decode to."""
 
     def column(texts: pd.Series) -> pd.DataFrame:
         rows = list(_encoder(model)([t or "" for t in texts]))
-        return pd.DataFrame({name: [r[:, k] for r in rows] for k, name in enumerate(("ids", "begins", "ends"))})
+        found = pd.DataFrame({name: [r[:, k] for r in rows] for k, name in enumerate(("ids", "begins", "ends"))})
+        return found.assign(decoded=[_library(model).decode(r[:, 0].tolist()) if len(r) else "" for r in rows])
 
-    return F.pandas_udf(column, "ids array<int>, begins array<int>, ends array<int>")(text)
+    return F.pandas_udf(column, "ids array<int>, begins array<int>, ends array<int>, decoded string")(text)
 
 
-def decode(ids: Column, model: str) -> Column:
-    def column(lists: pd.Series) -> pd.Series:
-        return pd.Series([_library(model).decode(x.tolist()) if x is not None and len(x) else "" for x in lists], dtype=object)
-
-    return F.pandas_udf(column, "string")(ids)
-
-
-def encode_and_decode(docs: DataFrame, model: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Every document's id with its pieces (``ids``, ``begins``, ``ends``) and the text they decode to."""
-    model = model or default_model()
-    found = docs.select("doc_id", encode(F.col("text"), model).alias("found")).select("doc_id", "found.*")
-    return found.withColumn("decoded", decode(F.col("ids"), model))
+    return docs.select("doc_id", encode(F.col("text"), model or default_model()).alias("found")).select("doc_id", "found.*")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
     """How many pieces every document has, with digests of its ids and of the decoded text."""
-    found = encode_and_decode(read_table(spark, tables_dir, "documents"), model)
+    found = encode_documents(read_table(spark, tables_dir, "documents"), model)
     return found.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
