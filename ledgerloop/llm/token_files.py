@@ -6,7 +6,7 @@ encoded (a vocabulary fits into one dictionary page), the two number columns are
 row groups and pages have fixed sizes with page indexes, so a reader can fetch the counts without
 the ids, or the ids of a few documents without the others.
 
-The vocabulary's pre-tokenizer cuts at every single blank between words, so a worker encodes each
+The vocabulary's pre-tokenizer cuts before every single blank or line end between words, so a worker encodes each
 distinct word once; texts where that doesn't hold are encoded whole.
 
 Results for odd input: a null or empty text is just the end id; repeated rows are written each;
@@ -33,8 +33,8 @@ from ledgerloop.session import new_run_dir
 from ledgerloop.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: A blank inside or at the end of a longer run of white space belongs to the run's token. (NUL marks cuts below.)
-LOOSE = re.compile(r"\0|\s (?!\S)")
+#: A blank or line end inside or at the end of a run of white space belongs to the run's token. So it is at a special token like <|end|>. (NUL marks cuts below.)
+LOOSE = re.compile(r"\0|<\||\s[ \n](?!\S)")
 FILE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -49,19 +49,27 @@ FILE_OPTIONS = {
 class Encoder:
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
-        self.memo = Memo(self._encode, 800_000)
+        self.memo = Memo(self._encode)
 
-    def _encode(self, words: list[str], _: bool) -> list[bytes]:
+    def _library(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _encode(self, words: list[str], _: bool) -> list[bytes]:
+        """A full stop or comma after a letter is a token of its own, so the word before it may be known already."""
+        parts = [(w[:-1], w[-1]) if w[-1:] in (".", ",") and w[-2:-1].isalpha() else (w, "") for w in words]
+        new = list({p for pair in parts for p in pair if p and p not in self.memo.known})
+        ids = dict(zip(new, self._library(new), strict=True)) | {"": b""}
+        of = lambda part: ids[part] if part in ids else self.memo.known[part]
+        return [of(word) + of(mark) for word, mark in parts]
+
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         for a, b in slices(texts):
-            loose = {i for i in range(a, b) if LOOSE.search(texts[i])}
-            whole = dict(zip(loose, self._encode([texts[i] for i in loose], False), strict=True))
-            words = [[] if i in loose else texts[i].replace(" ", "\0 ").split("\0") for i in range(a, b)]
+            loose = [i for i in range(a, b) if LOOSE.search(texts[i])]
+            whole = dict(zip(loose, self._library([texts[i] for i in loose]), strict=True))
+            words = [[] if i in whole else texts[i].replace(" ", "\0 ").replace("\n", "\0\n").split("\0") for i in range(a, b)]
             for i, found in zip(range(a, b), self.memo.each(words), strict=True):
-                yield whole[i] if i in loose else b"".join(found)
+                yield whole[i] if i in whole else b"".join(found)
 
 
 @lru_cache(2)
