@@ -4,15 +4,16 @@ A line is the set of its runs of five words. A line goes if an earlier one (smal
 earlier in the same document) has a Jaccard similarity of ``SIMILARITY`` or more. Lines of fewer
 than five words have no such run and always stay.
 
-1. Words are counted in hash classes over all documents. Each line's runs are ordered by how rare
+1. Lines whose very text stood earlier are found by hash and take no part in the rest.
+2. Words are counted in hash classes over all documents. Each line's runs are ordered by how rare
    their rarest word is; two similar lines must share one of their first few runs (prefix filter).
-2. Runs in the first few of one line only are dropped. What is left is a small part of the corpus.
-3. Each line is compared with the first holder of each run that it shares. This settles copies and
-   near copies, however many there are, with one comparison or a few each.
-4. Lines that this didn't settle are compared with every earlier holder that passes the length and
+3. Runs in the first few of one line only are dropped. What is left is a small part of the corpus.
+4. Each line is compared with the first holder of each run that it shares. This settles near copies,
+   however many there are, with one comparison or a few each.
+5. Lines that this didn't settle are compared with every earlier holder that passes the length and
    positional filters.
 
-Runs that many lines hold are dealt over several tasks in step 2; later steps join on keys that
+Runs that many lines hold are dealt over several tasks in step 3; later steps join on keys that
 Spark splits if they are skewed.
 
 Results for odd input: null and empty texts have no line to remove; rows repeated under one doc_id
@@ -85,32 +86,45 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return both.select("doc_id", "line", "of_doc", "of_line", likeness.alias("similarity")).filter(F.col("similarity") >= SIMILARITY - 1e-9)
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, line, of_doc, of_line) of lines whose very text stood earlier."""
+    parted = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    blanks = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit("")))
+    hashed = parted.filter(blanks >= RUN - 1).select("doc_id", "line", F.xxhash64("text").alias("h1"), F.xxhash64("text", F.lit(1)).alias("h2"))
+    place = F.struct("doc_id", "line")
+    firsts = hashed.groupBy("h1", "h2").agg(F.min(place).alias("of"), F.max(place).alias("last")).filter("of != last").drop("last")
+    return hashed.join(firsts, ["h1", "h2"]).filter(place > F.col("of")).select("doc_id", "line", F.col("of.doc_id").alias("of_doc"), F.col("of.line").alias("of_line"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, of_doc, of_line, similarity): each line to remove, with the first similar one that was found."""
+    """(doc_id, line, of_doc, of_line, similarity): each line to remove, with an earlier one that is similar."""
     powers, hot = _rarity(docs)
-    shared = cut_lineage(_shared(_runs(_lines(docs), powers), hot))
+    place = ["doc_id", "line"]
+    copies = cut_lineage(_copies(docs))
+    once = _shared(_runs(_lines(docs), powers), hot).join(copies.select(*place), place, "left_anti")
+    once = cut_lineage(once)
+    several = once.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct(*place, "size")).alias("first")).filter("n > 1")
+    shared = cut_lineage(once.join(several, "run").drop("n"))
+
     held = shared.groupBy("doc_id").agg(F.collect_set("line").alias("held"))  # at most a document's own lines
     parted = docs.select("doc_id", "text").join(held, "doc_id").select("doc_id", "held", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    some = parted.filter(F.array_contains("held", F.col("line"))).select("doc_id", "line", F.split("text", " ").alias("words"))
-    lines = cut_lineage(_runs(some, powers).dropDuplicates(["doc_id", "line"]))
+    some = parted.filter(F.array_contains("held", F.col("line"))).select(*place, F.split("text", " ").alias("words"))
+    lines = cut_lineage(_runs(some, powers).dropDuplicates(place))
 
-    first = shared.groupBy("run").agg(F.min(F.struct("doc_id", "line", "size")).alias("first"))
     long_enough = lambda a, b: F.least(a, b) >= F.greatest(a, b) * SIMILARITY - 1e-9
     is_later = (F.col("doc_id") > F.col("of_doc")) | ((F.col("doc_id") == F.col("of_doc")) & (F.col("line") > F.col("of_line")))
-    tied = shared.join(first, "run").withColumns({"of_doc": F.col("first.doc_id"), "of_line": F.col("first.line")})
-    pairs = tied.filter(is_later & long_enough(F.col("size"), F.col("first.size"))).select("doc_id", "line", "of_doc", "of_line").distinct()
+    tied = shared.withColumns({"of_doc": F.col("first.doc_id"), "of_line": F.col("first.line")})
+    pairs = tied.filter(is_later & long_enough(F.col("size"), F.col("first.size"))).select(*place, "of_doc", "of_line").distinct()
     settled = cut_lineage(_similar(pairs, lines))
 
-    open_rows = shared.join(settled.select("doc_id", "line").distinct(), ["doc_id", "line"], "left_anti")
-    of = shared.select("run", *[F.col(c).alias(f"of_{c.replace('doc_id', 'doc')}") for c in ("doc_id", "line", "size", "place")])
-    total = F.col("size") + F.col("of_size")
-    needed = F.ceil(total * SIMILARITY / (1 + SIMILARITY) - 1e-9)
+    open_rows = shared.join(settled.select(*place).distinct(), place, "left_anti")
+    of = shared.select("run", *[F.col(c).alias(f"of_{c.replace('doc_id', 'doc')}") for c in (*place, "size", "place")])
+    needed = F.ceil((F.col("size") + F.col("of_size")) * SIMILARITY / (1 + SIMILARITY) - 1e-9)
     possible = F.least(F.col("size") - F.col("place"), F.col("of_size") - F.col("of_place")) >= needed
     rest = open_rows.join(of, (open_rows["run"] == of["run"]) & is_later & long_enough(F.col("size"), F.col("of_size")) & possible)
-    rest = rest.select("doc_id", "line", "of_doc", "of_line").distinct()
-    found = settled.union(_similar(rest, lines))
-    one = F.min(F.struct("of_doc", "of_line", "similarity")).alias("of")
-    return found.groupBy("doc_id", "line").agg(one).select("doc_id", "line", "of.*")
+    rest = rest.select(*place, "of_doc", "of_line").distinct()
+    found = copies.withColumn("similarity", F.lit(1.0)).union(settled).union(_similar(rest, lines))
+    return found.groupBy(*place).agg(F.min(F.struct("of_doc", "of_line", "similarity")).alias("of")).select(*place, "of.*")
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
