@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloop.llm.memo import slices
+from ledgerloop.llm.tables import read_documents
 from ledgerloop.sources.tables import read_table
 
 #: Everything that isn't part of a word becomes a blank, A-Z become small letters.
@@ -181,7 +182,7 @@ def benchmark_phrases(benchmark: DataFrame, window: int = 10) -> Phrases:
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document are part of benchmark passages, and of how many items."""
     phrases = benchmark_phrases(read_table(spark, tables_dir, "benchmark"))
-    found = read_table(spark, tables_dir, "documents").select("doc_id", search(F.col("text"), phrases).alias("found"))
+    found = read_documents(spark, tables_dir).select("doc_id", search(F.col("text"), phrases).alias("found"))
     sizes = F.zip_with("found.afters", "found.firsts", lambda after, first: (after - first).cast("long"))
     hit = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
     return found.select(

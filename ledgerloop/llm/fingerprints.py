@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloop.sources.tables import read_table
+from ledgerloop.llm.tables import read_documents
 
 SIZE = 64
 BREAK = r"\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
@@ -89,7 +89,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     The copy has its last half replaced by the start of the next document, which shows how far the
     fingerprint follows a text that is half the same.
     """
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = read_documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = with_next(docs.withColumn("print", sketch(F.col("text"))), ["text", "print"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))

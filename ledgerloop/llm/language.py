@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloop.llm.memo import Memo, slices
-from ledgerloop.sources.tables import read_table
+from ledgerloop.llm.tables import read_documents
 
 WORD = re.compile(r"[^\W\d_]{1,16}")
 UNDETERMINED = "und"
@@ -230,7 +230,7 @@ def fit(docs: DataFrame, texts_per_language: int = 250) -> LanguageModel:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document, and whether the model could have learned from it."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_documents(spark, tables_dir)
     found = docs.select("doc_id", identify(F.col("text"), fit(docs)).alias("found"))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "found.lang_pred", "found.score", "found.positions")
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from ledgerloop.llm.memo import Memo, slices
-from ledgerloop.sources.tables import read_table
+from ledgerloop.llm.tables import read_documents
 
 BLANK = "▁"
 RUNS = re.compile(f"{BLANK}+[^{BLANK}]*")
@@ -179,7 +179,7 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
     """How many pieces every document has, with digests of its ids and of the decoded text."""
-    found = encode_documents(read_table(spark, tables_dir, "documents"), model)
+    found = encode_documents(read_documents(spark, tables_dir), model)
     return found.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

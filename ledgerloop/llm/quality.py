@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloop.llm.language import held_out
+from ledgerloop.llm.tables import read_documents
 from ledgerloop.session import cut_lineage
 from ledgerloop.sources.tables import read_table
 
@@ -102,7 +103,7 @@ def score_texts(docs: DataFrame, model: RuleModel) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document, and whether the model could have learned from it."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_documents(spark, tables_dir)
     model = fit(docs, read_table(spark, tables_dir, "labels"))
     return score_texts(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")

@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloop.llm.components import connected
+from ledgerloop.llm.tables import read_documents
 from ledgerloop.session import cut_lineage
-from ledgerloop.sources.tables import read_table
 
 HASH_SEED = 42
 BITS = 64
@@ -89,7 +89,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, with its fingerprint in hexadecimal."""
-    groups = near_duplicates(read_table(spark, tables_dir, "documents"))
+    groups = near_duplicates(read_documents(spark, tables_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

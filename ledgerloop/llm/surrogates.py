@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloop.sources.tables import read_table
+from ledgerloop.llm.tables import read_documents
 
 #: Given names by gender and script; a name is replaced by another of its list.
 GIVEN_NAMES = {
@@ -152,5 +152,5 @@ def replace(text: Column, key: str) -> Column:
 
 def document_surrogates(spark: SparkSession, tables_dir: str, key: str = "replace this key in production") -> DataFrame:
     """Every document's text with surrogates for personal data, and what was replaced where."""
-    found = read_table(spark, tables_dir, "documents").select("doc_id", replace(F.col("text"), key).alias("found"))
+    found = read_documents(spark, tables_dir).select("doc_id", replace(F.col("text"), key).alias("found"))
     return found.select("doc_id", "found.text", F.size("found.kinds").cast("long").alias("n_values"), "found.kinds", "found.begins", "found.ends")

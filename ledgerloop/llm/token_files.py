@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloop.llm.memo import Memo, slices
+from ledgerloop.llm.tables import read_documents
 from ledgerloop.session import new_run_dir
-from ledgerloop.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A blank or line end inside or at the end of a run of white space belongs to the run's token. So it is at a special token like <|end|>. (NUL marks cuts below.)
@@ -122,5 +122,5 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the token ids of all documents to the shared folder and describes what the files hold."""
     path = new_run_dir(spark, "token-files")
-    write_tokens(read_table(spark, tables_dir, "documents"), path)
+    write_tokens(read_documents(spark, tables_dir), path)
     return read_index(spark, path)
