@@ -28,8 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloop.session import cut_lineage
-from ledgerloop.sources.tables import read_table
+from ledgerloop.llm.tables import read_documents, stored
 
 WINDOW = 20
 GRAM = 6
@@ -48,11 +47,11 @@ def _least(values: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:
 
 
 def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each run of ``GRAM`` words, and of each window's anchor. For at least ``WINDOW`` words."""
+    """The 48-bit hash of each run of ``GRAM`` words, and of each window's anchor. For at least ``WINDOW`` words."""
     hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), "<u8")
     n = len(words) - GRAM + 1
     grams = sum(hashes[k : k + n] * factor for k, factor in enumerate(FACTORS))
-    grams = (grams ^ (grams >> np.uint64(31))) * FACTORS[0] >> np.uint64(1)
+    grams = (grams ^ (grams >> np.uint64(31))) * FACTORS[0] >> np.uint64(16)
     return grams, _least(grams, WINDOW - GRAM + 1)
 
 
@@ -175,7 +174,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = anchors.join(often, "gram").groupBy("place").agg(F.collect_set(F.struct("gram", "n")).alias("shared"))
     found = docs.join(shared, "place").filter(F.length("text") >= 2 * WINDOW - 1)
     found = found.select("place", F.explode(_stretches(F.col("text"), F.col("shared"))).alias("s")).select("place", "s.*")
-    found = cut_lineage(found.withColumns({"h1": F.xxhash64("words"), "h2": F.xxhash64("words", F.lit(1))}))
+    found = stored(found.withColumns({"h1": F.xxhash64("words"), "h2": F.xxhash64("words", F.lit(1))}), "stretches")
 
     same = ["shard", "h1", "h2"]
     firsts = found.groupBy(*same).agg(F.min(F.struct("place", "first")).alias("at"), F.first("words").alias("words"))
@@ -216,6 +215,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document started earlier in the corpus, with a digest of the words kept."""
-    found = remove_repeats(read_table(spark, tables_dir, "documents"))
+    found = remove_repeats(read_documents(spark, tables_dir))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["after"] - span["first"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
