@@ -25,8 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloop.session import cut_lineage
-from ledgerloop.sources.tables import read_table
+from ledgerloop.llm.tables import read_documents, stored
 
 RUN = 5
 SIMILARITY = 0.8
@@ -100,22 +99,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line, of_doc, of_line, similarity): each line to remove, with an earlier one that is similar."""
     powers, hot = _rarity(docs)
     place = ["doc_id", "line"]
-    copies = cut_lineage(_copies(docs))
+    copies = stored(_copies(docs), "line-copies")
     once = _shared(_runs(_lines(docs), powers), hot).join(copies.select(*place), place, "left_anti")
-    once = cut_lineage(once)
+    once = stored(once, "line-runs")
     several = once.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct(*place, "size")).alias("first")).filter("n > 1")
-    shared = cut_lineage(once.join(several, "run").drop("n"))
+    shared = stored(once.join(several, "run").drop("n"), "line-shared")
 
     held = shared.groupBy("doc_id").agg(F.collect_set("line").alias("held"))  # at most a document's own lines
     parted = docs.select("doc_id", "text").join(held, "doc_id").select("doc_id", "held", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     some = parted.filter(F.array_contains("held", F.col("line"))).select(*place, F.split("text", " ").alias("words"))
-    lines = cut_lineage(_runs(some, powers).dropDuplicates(place))
+    lines = stored(_runs(some, powers).dropDuplicates(place), "line-sets")
 
     long_enough = lambda a, b: F.least(a, b) >= F.greatest(a, b) * SIMILARITY - 1e-9
     is_later = (F.col("doc_id") > F.col("of_doc")) | ((F.col("doc_id") == F.col("of_doc")) & (F.col("line") > F.col("of_line")))
     tied = shared.withColumns({"of_doc": F.col("first.doc_id"), "of_line": F.col("first.line")})
     pairs = tied.filter(is_later & long_enough(F.col("size"), F.col("first.size"))).select(*place, "of_doc", "of_line").distinct()
-    settled = cut_lineage(_similar(pairs, lines))
+    settled = stored(_similar(pairs, lines), "line-settled")
 
     open_rows = shared.join(settled.select(*place).distinct(), place, "left_anti")
     of = shared.select("run", *[F.col(c).alias(f"of_{c.replace('doc_id', 'doc')}") for c in (*place, "size", "place")])
@@ -129,7 +128,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines every document has, and which of them repeat an earlier line."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_documents(spark, tables_dir)
     removed = repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed"))
     counted = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"))
     removed = counted.join(removed, "doc_id", "left").withColumn("removed", F.coalesce("removed", F.lit([]).cast("array<int>")))
