@@ -15,6 +15,8 @@ all its words; equal texts have equal fingerprints and likeness 1.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -62,7 +64,20 @@ def likeness(a: Column, b: Column) -> Column:
     return _let(smallest, lambda s: F.size(F.array_intersect(F.array_intersect(s, a), b)) / F.size(s))
 
 
-def with_next(docs: DataFrame, columns: list[str], rows_per_range: int = 20_000) -> DataFrame:
+def _place(cuts: list[int], value: Column) -> Column:
+    """How many of the ascending cuts are below the value: first by blocks of cuts, then within one block."""
+    if not cuts:
+        return F.lit(0)
+    size = math.isqrt(len(cuts)) + 1
+    blocks = [cuts[i : i + size] for i in range(0, len(cuts), size)]
+    below = lambda some: F.size(F.filter(some, lambda cut: cut < value))
+    text = F.lit(";".join(",".join(map(str, b)) for b in blocks))
+    table = F.transform(F.split(text, ";"), lambda b: F.split(b, ",").cast("array<bigint>"))
+    block = F.greatest(below(F.transform(table, lambda b: b[0])) - 1, F.lit(0))
+    return block * size + below(F.get(table, block))
+
+
+def with_next(docs: DataFrame, columns: list[str], rows_per_range: int = 4_000) -> DataFrame:
     """Adds ``next_<column>``: the values of the row with the next smaller doc_id, and of the largest after the last.
 
     Rows are dealt into ranges of doc_id of about equal size. Each range also gets a copy of the row
@@ -71,7 +86,7 @@ def with_next(docs: DataFrame, columns: list[str], rows_per_range: int = 20_000)
     n = max(docs.count() // rows_per_range, 1)
     cuts = docs.agg(F.percentile_approx("doc_id", [i / n for i in range(1, n)] or [0.5], 10 * n + 1000)).first()[0] or []
     cuts = sorted(set(cuts)) if n > 1 else []
-    part = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut < F.col("doc_id"))) if cuts else F.lit(0)
+    part = _place(cuts, F.col("doc_id"))
     dealt = docs.withColumn("_part", F.when(F.col("doc_id").isNull(), -1).otherwise(part)).withColumn("_copy", F.lit(0))
     heads = {r["_part"]: r["head"] for r in dealt.select("_part", "doc_id").groupBy("_part").agg(F.max("doc_id").alias("head")).collect()}
     order = sorted(heads, reverse=True)
