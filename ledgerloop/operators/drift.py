@@ -402,10 +402,10 @@ def _ref_columns(ref_summary: DataFrame) -> DataFrame:
     )
 
 
-def _feature_map_sql(template: str) -> str:
-    """Map feature -> value in feature order, leaving out features whose value is null."""
+def _feature_map_sql(template: str, keep_nulls: bool = False) -> str:
+    """Map feature -> value in feature order; features whose value is null are left out unless kept."""
     entries = ", ".join(f"named_struct('key', '{c}', 'value', {template.format(c=c)})" for c in FEATURES)
-    return f"map_from_entries(filter(array({entries}), s -> s.value IS NOT NULL))"
+    return f"map_from_entries(filter(array({entries}), s -> {str(keep_nulls).lower()} OR s.value IS NOT NULL))"
 
 
 def profiles(features: DataFrame, bins: int = DEFAULT_BINS, n_batches: int | None = None) -> DataFrame:
@@ -425,7 +425,7 @@ def profiles(features: DataFrame, bins: int = DEFAULT_BINS, n_batches: int | Non
     summary = with_shares(summary, {f"share__{c}": f"cc__{c}" for c in FEATURES})
     return summary.selectExpr(
         "batch_id", "rows_count", "positive_rate",
-        f"{_feature_map_sql('`mean__{c}`')} AS numeric_feature_means",
+        f"{_feature_map_sql('`mean__{c}`', keep_nulls=True)} AS numeric_feature_means",
         f"{_feature_map_sql('`edges__{c}`')} AS numeric_feature_bins",
         f"{_feature_map_sql('`share__{c}`')} AS numeric_feature_distributions",
     )

@@ -74,7 +74,12 @@ def auc_metrics(scored: DataFrame, groups: list[str], score: str = "score", labe
     roc_auc = sum(n * (TP - p/2)) / (P * N); pr_auc = sum(p / P * TP / (TP + FP)); both null when
     a class is missing.
     """
-    run = running_totals(score_counts(scored, groups, score, label), groups, ranges)
+    return auc_of_counts(score_counts(scored, groups, score, label), groups, ranges)
+
+
+def auc_of_counts(counts: DataFrame, groups: list[str], ranges: int = DEFAULT_RANGES) -> DataFrame:
+    """``auc_metrics`` from the positives p and negatives n of each (group, distinct score)."""
+    run = running_totals(counts, groups, ranges)
     agg = run.groupBy(*groups).agg(
         F.expr("CAST(sum(p) AS BIGINT) AS n_positive"),
         F.expr("CAST(sum(n) AS BIGINT) AS n_negative"),

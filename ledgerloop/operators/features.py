@@ -67,47 +67,36 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
-# Sketch accuracy of the bracketing pass: rank error about m / MEDIAN_SKETCH_ACCURACY, so the slice
-# collected per group holds about 6e-6 of its values (a few hundred thousand for 1e11 values).
-MEDIAN_SKETCH_ACCURACY = 1_000_000
+# Rank error of the bracketing pass as a share of a group's values.
+MEDIAN_SKETCH_ACCURACY = 10_000
+# Types are text as received; a column with more distinct values than this doesn't hold categories.
+MAX_CATEGORIES = 10_000
 
 
-def exact_medians(features: DataFrame, keys: list[str], columns: list[str] | None = None,
-                  bracket: float = 3.0 / MEDIAN_SKETCH_ACCURACY) -> DataFrame:
+def exact_medians(features: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
     """Exact median per (keys, feature) of non-null values; the mean of the two middle values
     when their count is even.
 
-    No group is gathered whole: an approximate-percentile pass brackets the two middle ranks, a
-    second pass counts values below the bracket and collects only the values inside it, and the
-    middle values are picked from that sorted slice. A group whose bracket misses (the sketch's
-    error bound makes this rare) falls back to Spark's exact percentile for that group only.
+    No group is gathered: an approximate-percentile pass brackets the two middle ranks by more than
+    its error, a second pass counts the values below the bracket and the rows of each distinct value
+    inside it, and running sums over these counts find the middle values. However often a value
+    repeats, it is one counted row.
     """
-    columns = columns or NUMERIC_FEATURES
+    group = [*keys, "feature_index", "feature"]
     long = long_features(features, keys).where("value IS NOT NULL")
-    lo_p, hi_p = max(0.0, 0.5 - bracket), min(1.0, 0.5 + bracket)
-    brackets = long.groupBy(*keys, "feature_index", "feature").agg(
+    if columns is not None:
+        long = long.where(F.col("feature").isin(columns))
+    margin = 3.0 / MEDIAN_SKETCH_ACCURACY
+    brackets = long.groupBy(*group).agg(
         F.expr("count(1) AS m"),
-        F.expr(f"percentile_approx(value, array({lo_p!r}D, {hi_p!r}D), {MEDIAN_SKETCH_ACCURACY}) AS _br"),
-    )
-    joined = long.join(brackets, [*keys, "feature_index", "feature"])
-    sliced = joined.groupBy(*keys, "feature_index", "feature", "m").agg(
-        F.expr("count_if(value < _br[0]) AS below"),
-        F.expr("array_sort(collect_list(IF(value >= _br[0] AND value <= _br[1], value, NULL))) AS inside"),
-    )
-    k1, k2 = "CAST(floor((m - 1) / 2) AS BIGINT)", "CAST(floor(m / 2) AS BIGINT)"
-    picked = sliced.selectExpr(
-        *keys, "feature_index", "feature", "m",
-        f"below <= {k1} AND below + size(inside) > {k2} AS _ok",
-        f"get(inside, CAST({k1} - below AS INT)) AS _a",
-        f"get(inside, CAST({k2} - below AS INT)) AS _b",
-    ).withColumn("median", F.expr("IF(_ok, (_a + _b) / 2.0D, NULL)"))
-    misses = picked.where("NOT _ok").select(*keys, "feature_index")
-    fallback = long.join(misses, [*keys, "feature_index"], "left_semi").groupBy(*keys, "feature_index").agg(
-        F.expr("percentile(value, 0.5D) AS _fb")
-    )
-    return picked.join(fallback, [*keys, "feature_index"], "left").selectExpr(
-        *keys, "feature_index", "feature", "m", "coalesce(median, _fb) AS median"
+        F.expr(f"percentile_approx(value, array({0.5 - margin!r}D, {0.5 + margin!r}D), {MEDIAN_SKETCH_ACCURACY}) AS _br"),
     )
+    # Null stands for all values below the bracket.
+    counted = long.join(brackets, group).where("value <= _br[1]").groupBy(
+        *group, "m", F.expr("IF(value < _br[0], NULL, value) AS value")).agg(F.count(F.lit(1)).alias("n"))
+    running = F.sum("n").over(Window.partitionBy(*group).orderBy(F.asc_nulls_first("value")))
+    return counted.withColumn("_upto", running).groupBy(*group, "m").agg(
+        F.expr("(min(IF(_upto > (m - 1) div 2, value, NULL)) + min(IF(_upto > m div 2, value, NULL))) / 2.0D AS median"))
 
 
 def type_modes(txns: DataFrame, keys: list[str]) -> DataFrame:
@@ -139,7 +128,10 @@ class FittedPreprocessor:
         fills = [med.get(c) if med.get(c) is not None else 0.0 for c in NUMERIC_FEATURES]
         mode_rows = type_modes(f, ["_g"]).collect()
         mode = mode_rows[0]["type_mode"] if mode_rows else None
-        cats = sorted(r["type"] for r in f.where("type IS NOT NULL").select("type").distinct().collect())
+        types = f.where("type IS NOT NULL").select("type").distinct().limit(MAX_CATEGORIES + 1).collect()
+        if len(types) > MAX_CATEGORIES:
+            raise ValueError(f"type has more than {MAX_CATEGORIES} distinct values; it doesn't hold categories")
+        cats = sorted(r["type"] for r in types)
         return FittedPreprocessor(fills, mode, cats)
 
     @staticmethod

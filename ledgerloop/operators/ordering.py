@@ -1,44 +1,57 @@
 """Order-dependent operators that scale: global ranks, running maxima and as-of lookups.
 
 A window with no partition key, or one partitioned by a key that holds most rows, runs on one
-task. These helpers cut the order into ranges instead: rows are range-partitioned (or bucketed by
-time), each range is scanned on its own, and a small table of per-range totals carries the result
-from earlier ranges into later ones.
+task. These helpers cut the order into value ranges (or time buckets) instead: each range is scanned
+on its own, and a small table of per-range totals carries the result from earlier ranges into later
+ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_rank(df: DataFrame, order: list[str], partitions: int = 8, name: str = "rank") -> DataFrame:
+def order_range(df: DataFrame, column: str, rows_per_range: int = 100_000) -> Column:
+    """The number of the value range each row falls into, ascending with ``column``.
+
+    The ranges are cut at approximate quantiles, which are computed once and stand in the expression
+    as literals: every evaluation puts a row into the same range. Nulls come first.
+    """
+    value = F.unix_micros(column) if dict(df.dtypes)[column].startswith("timestamp") else F.col(column)
+    ranges = df.count() // rows_per_range + 1
+    if ranges == 1:
+        return F.lit(0)
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = sorted(set(df.agg(F.percentile_approx(value, shares, 20 * ranges)).first()[0] or []))
+    return F.when(value.isNull(), -1).otherwise(F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda cut: cut < value)))
+
+
+def _earlier_ranges(ranged: DataFrame, total: Column, carry: Callable[[Column], Column]) -> DataFrame:
+    """One row per range: ``carry`` of the totals of all earlier ranges."""
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.groupBy("_range").agg(total.alias("_total")).select("_range", carry(F.col("_total")).over(before).alias("_carry"))
+
+
+def global_rank(df: DataFrame, order: list[str], name: str = "rank", rows_per_range: int = 100_000) -> DataFrame:
     """Add the 1-based rank of each row in the total order ``order`` (which must be unique)."""
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_pid", "_offset")
-    return local.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.col("_offset") + F.col("_local")).cast("long")
-    ).drop("_pid", "_local", "_offset")
-
-
-def running_max_before(df: DataFrame, order: list[str], value: str, partitions: int = 8,
-                       name: str = "max_before") -> DataFrame:
+    ranged = df.withColumn("_range", order_range(df, order[0], rows_per_range))
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    earlier = _earlier_ranges(ranged, F.count(F.lit(1)), F.sum)
+    ranked = ranged.withColumn("_local", local).join(earlier, "_range")
+    return ranked.withColumn(name, F.coalesce("_carry", F.lit(0)) + F.col("_local")).drop("_range", "_local", "_carry")
+
+
+def running_max_before(df: DataFrame, order: list[str], value: str, name: str = "max_before", rows_per_range: int = 100_000) -> DataFrame:
     """Add the maximum of ``value`` over all rows strictly earlier in the total order ``order``."""
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id())
-    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local_max", F.max(value).over(w))
-    part_max = ranged.groupBy("_pid").agg(F.max(value).alias("_pmax"))
-    carried = part_max.withColumn(
-        "_carry", F.max("_pmax").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_pid", "_carry")
-    return local.join(F.broadcast(carried), "_pid").withColumn(
-        name, F.expr("CASE WHEN _carry IS NULL THEN _local_max WHEN _local_max IS NULL THEN _carry "
-                     "ELSE greatest(_carry, _local_max) END")
-    ).drop("_pid", "_local_max", "_carry")
+    ranged = df.withColumn("_range", order_range(df, order[0], rows_per_range))
+    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _earlier_ranges(ranged, F.max(value), F.max)
+    # greatest() skips nulls: a range's first row has no local maximum, the first range nothing carried.
+    ranked = ranged.withColumn("_local", F.max(value).over(inside)).join(earlier, "_range")
+    return ranked.withColumn(name, F.greatest("_carry", "_local")).drop("_range", "_local", "_carry")
 
 
 def asof_last(left: DataFrame, right: DataFrame, by: list[str], left_time: str, right_time: str,

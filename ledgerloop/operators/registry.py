@@ -8,11 +8,13 @@ for earlier promoted ones, 'validated' for the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloop.operators.ordering import asof_last, global_rank, running_max_before
+from ledgerloop.session import cut_lineage
 
+BROADCAST_PROMOTIONS = 5_000
 ORDER = ["registered_at", "reg_id"]
 
 
@@ -41,8 +43,18 @@ def with_promotions(registrations: DataFrame) -> DataFrame:
 
 def champion_asof(left: DataFrame, time_col: str, promotions: DataFrame,
                   values: tuple[str, ...] = ("reg_id", "model_version", "training_batch_id")) -> DataFrame:
-    """Each left row with the champion registration at ``time_col`` (nulls before the first)."""
-    promoted = promotions.where("promoted").select("registered_at", *values)
-    renamed = promoted.select("registered_at", *[F.col(v).alias(f"champion_{v}") for v in values])
-    return asof_last(left, renamed, [], time_col, "registered_at", ["champion_reg_id"] if "reg_id" in values else [],
-                     [f"champion_{v}" for v in values])
+    """Each left row with the champion registration at ``time_col`` (nulls before the first).
+
+    Each promotion beats every metric before it, so there are few: up to ``BROADCAST_PROMOTIONS``
+    are sent to the left rows as validity intervals, and the left side isn't shuffled. More of them
+    are matched by a bucketed as-of scan.
+    """
+    promoted = cut_lineage(promotions.where("promoted").select("registered_at", F.col("reg_id").alias("_order"), *[
+        F.col(v).alias(f"champion_{v}") for v in values]))
+    names = [f"champion_{v}" for v in values]
+    if promoted.count() > BROADCAST_PROMOTIONS:
+        return asof_last(left, promoted, [], time_col, "registered_at", ["_order"], names)
+    until = F.lead("registered_at").over(Window.orderBy("registered_at", "_order"))
+    spans = promoted.select(F.col("registered_at").alias("_from"), until.alias("_until"), *names)
+    valid = (F.col(time_col) >= F.col("_from")) & (F.col("_until").isNull() | (F.col(time_col) < F.col("_until")))
+    return left.join(F.broadcast(spans), valid, "left").drop("_from", "_until")

@@ -71,9 +71,10 @@ def class_quotas(counts: DataFrame, fraction: float = 0.2) -> DataFrame:
     labelled = counts.where("label IS NOT NULL")
     w = Window.partitionBy("batch_id")
     base = labelled.withColumn("n", F.sum("n_c").over(w)).withColumn("v", F.expr(validation_size_sql("n", fraction)))
+    product = "(CAST(v AS DECIMAL(19,0)) * CAST(n_c AS DECIMAL(19,0)))"  # exceeds a long from billions of rows
     base = base.withColumns({
-        "floor_q": F.expr("CAST((v * n_c) div n AS BIGINT)"),
-        "rem": F.expr("CAST(pmod(v * n_c, n) AS BIGINT)"),
+        "floor_q": F.expr(f"CAST({product} div n AS BIGINT)"),
+        "rem": F.expr(f"CAST(pmod({product}, n) AS BIGINT)"),
     })
     base = base.withColumn("left_over", F.col("v") - F.sum("floor_q").over(w))
     rank = Window.partitionBy("batch_id").orderBy(F.col("rem").desc(), F.col("label").asc())
@@ -83,7 +84,7 @@ def class_quotas(counts: DataFrame, fraction: float = 0.2) -> DataFrame:
     )
 
 
-def assign_split(rows: DataFrame, quotas: DataFrame, seed: int = 42, small_quotas: bool = True) -> DataFrame:
+def assign_split(rows: DataFrame, quotas: DataFrame, seed: int = 42) -> DataFrame:
     """Add is_validation to labelled rows of batches in ``quotas`` (batch_id, label, q_c).
 
     ``rows`` needs batch_id, line_no and label.
@@ -93,7 +94,6 @@ def assign_split(rows: DataFrame, quotas: DataFrame, seed: int = 42, small_quota
         "_h": F.expr(f"xxhash64(CAST({int(seed)} AS BIGINT), batch_id, line_no)"),
     }).withColumn("_b", F.expr(f"shiftright(_h, {shift})"))
     q = quotas.select("batch_id", "label", "q_c")
-    q = F.broadcast(q) if small_quotas else q
     hashed = hashed.join(q, ["batch_id", "label"])
     buckets = hashed.groupBy("batch_id", "label", "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy("batch_id", "label").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -102,7 +102,6 @@ def assign_split(rows: DataFrame, quotas: DataFrame, seed: int = 42, small_quota
     ).where("_below < q_c AND _below + _cnt >= q_c").selectExpr(
         "batch_id", "label", "_b AS _cut_bucket", "q_c - _below AS _take"
     )
-    cut = F.broadcast(cut) if small_quotas else cut
     marked = hashed.join(cut, ["batch_id", "label"], "left")
     decided = marked.where("_cut_bucket IS NULL OR _b <> _cut_bucket").withColumn(
         "is_validation", F.expr("coalesce(_b < _cut_bucket, false)")

@@ -1,112 +1,58 @@
 """Staged scores of a fitted boosted-tree model, for choosing how many trees to keep.
 
-The model's trees are read once on the driver from its text form (a few hundred small trees) into
-flat arrays; executors then evaluate every tree on their rows with NumPy inside ``mapInPandas``
-and emit, per row and tree count k, the margin of the first k trees. The ROC-AUC per k is then a
-grouped Spark aggregation over those rows.
+MLlib gives the leaf that a row reaches in each tree, and the saved model holds the leaves' values.
+Executors add up the values tree by tree and count equal sums, so what is shuffled is one row per
+tree count and distinct score, not one per tree and validation row.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_SPLIT = re.compile(r"^\s*If \(feature (\d+) <= ([^)]+)\)\s*$")
-_ELSE = re.compile(r"^\s*Else \(feature (\d+) > ([^)]+)\)\s*$")
-_LEAF = re.compile(r"^\s*Predict: (\S+)\s*$")
-_TREE = re.compile(r"^\s*Tree (\d+) \(weight ([^)]+)\):\s*$")
+from ledgerloop.session import new_run_dir
 
 
-def parse_trees(debug_string: str) -> tuple[list[dict[str, np.ndarray]], list[float]]:
-    """Flat node arrays (feature, threshold, left, right, value) per tree, and the tree weights.
+def leaf_values(model: GBTClassificationModel, rows: DataFrame) -> np.ndarray:
+    """(trees, leaves): each leaf's weighted value; short trees are padded with zeros."""
+    path = new_run_dir(rows.sparkSession, "boosting-round")
+    model.write().save(path)
+    nodes = rows.sparkSession.read.parquet(f"{path}/data").where("nodeData.leftChild < 0")
+    leaves = nodes.groupBy("treeID").agg(F.expr("transform(array_sort(collect_list("
+                                                "struct(nodeData.id, nodeData.prediction))), x -> x.prediction) AS values")).collect()
+    table = np.zeros((len(leaves), max(len(r["values"]) for r in leaves)))
+    for r in leaves:
+        table[r["treeID"], : len(r["values"])] = r["values"]
+    return table * np.asarray(model.treeWeights)[:, None]
 
-    Only continuous splits occur: features come from an assembled vector without categorical
-    metadata.
-    """
-    lines = [ln for ln in debug_string.splitlines() if ln.strip()]
-    trees, weights = [], []
-    i = 0
-    while i < len(lines):
-        m = _TREE.match(lines[i])
-        if not m:
-            i += 1
-            continue
-        weights.append(float(m.group(2)))
-        i += 1
-        nodes: dict[str, list] = {"feature": [], "threshold": [], "left": [], "right": [], "value": []}
-
-        def build() -> int:
-            nonlocal i
-            idx = len(nodes["feature"])
-            for k in nodes:
-                nodes[k].append(-1 if k in ("feature", "left", "right") else 0.0)
-            leaf = _LEAF.match(lines[i])
-            if leaf:
-                nodes["value"][idx] = float(leaf.group(1))
-                i += 1
-                return idx
-            split = _SPLIT.match(lines[i])
-            if not split:
-                raise ValueError(f"unexpected tree line: {lines[i]!r}")
-            nodes["feature"][idx] = int(split.group(1))
-            nodes["threshold"][idx] = float(split.group(2))
-            i += 1
-            nodes["left"][idx] = build()
-            if not _ELSE.match(lines[i]):
-                raise ValueError(f"unexpected tree line: {lines[i]!r}")
-            i += 1
-            nodes["right"][idx] = build()
-            return idx
-
-        build()
-        trees.append({k: np.asarray(v, dtype=np.int64 if k in ("feature", "left", "right") else np.float64)
-                      for k, v in nodes.items()})
-    return trees, weights
 
+def staged_counts(model: GBTClassificationModel, rows: DataFrame, label: str = "label") -> DataFrame:
+    """Per k = 1..trees and distinct score of the first k trees: p positives and n negatives.
 
-def staged_margins(rows: DataFrame, trees: list[dict[str, np.ndarray]], weights: list[float],
-                   features: str = "features", label: str = "label", keys: list[str] | None = None) -> DataFrame:
-    """One row per input row and k = 1..len(trees): the margin of the first k trees, and the label.
-
-    ``rows`` has an array<double> features column. The trees (a fixed, small structure) travel to
-    the executors inside the function's closure.
+    ``rows`` has the model's features column and a 0/1 label.
     """
-    keys = keys or []
-    w = np.asarray(weights, dtype=np.float64)
-    n_trees = len(trees)
-    schema = ", ".join([f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys] +
-                       ["iteration INT", "margin DOUBLE", f"`{label}` INT"])
+    values = leaf_values(model, rows)
+    reached = model.copy().setLeafCol("_leaf").transform(rows).select(
+        vector_to_array("_leaf").alias("leaf"), F.col(label).cast("int").alias("label"))
 
     # Nested, so the function travels to the Python workers by value and needs no package import there.
-    def eval_tree(tree: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
-        node = np.zeros(x.shape[0], dtype=np.int64)
-        while True:
-            f = tree["feature"][node]
-            inner = f >= 0
-            if not inner.any():
-                return tree["value"][node]
-            go_left = np.zeros(x.shape[0], dtype=bool)
-            rows_in = np.nonzero(inner)[0]
-            go_left[rows_in] = x[rows_in, f[rows_in]] <= tree["threshold"][node[rows_in]]
-            nxt = np.where(go_left, tree["left"][node], tree["right"][node])
-            node = np.where(inner, nxt, node)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.vstack(pdf[features].to_numpy())
-            contrib = np.column_stack([eval_tree(t, x) for t in trees]) * w
-            margins = np.cumsum(contrib, axis=1)
-            n = x.shape[0]
-            out = {k: np.repeat(pdf[k].to_numpy(), n_trees) for k in keys}
-            out["iteration"] = np.tile(np.arange(1, n_trees + 1, dtype=np.int32), n)
-            out["margin"] = margins.reshape(-1)
-            out[label] = np.repeat(pdf[label].to_numpy().astype(np.int32), n_trees)
-            yield pd.DataFrame(out)
-
-    return rows.select(*keys, features, label).mapInPandas(run, schema)
+            leaf = np.vstack(pdf["leaf"].to_numpy()).astype(np.int64)
+            scores = np.cumsum(values[np.arange(len(values)), leaf], axis=1)
+            positive = pdf["label"].to_numpy() == 1
+            for k in range(len(values)):
+                score, place = np.unique(scores[:, k], return_inverse=True)
+                p, n = (np.bincount(place[side], minlength=len(score)) for side in (positive, ~positive))
+                yield pd.DataFrame({"iteration": np.int32(k + 1), "score": score, "p": p, "n": n})
+
+    counts = reached.mapInPandas(run, "iteration int, score double, p long, n long")
+    return counts.groupBy("iteration", "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))

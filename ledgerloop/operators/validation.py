@@ -57,19 +57,29 @@ def line_stats(upload_lines: DataFrame) -> DataFrame:
     return upload_lines.groupBy("upload_id").agg(*[F.expr(a) for a in aggs])
 
 
+def with_missing(uploads: DataFrame) -> DataFrame:
+    """Uploads with the columns that each input contract needs and the header lacks (null without a header)."""
+    def missing(cols: list[str]) -> str:
+        return ("CASE WHEN header IS NOT NULL THEN filter(array(" + _sql_list(cols) + "), "
+                "c -> NOT coalesce(array_contains(header, c), false)) END")
+
+    return uploads.withColumns({
+        "missing_ingest": F.expr(missing(INGEST_COLUMNS)),
+        "missing_training": F.expr(missing(sorted(TRAINING_COLUMNS))),
+        "missing_monitoring": F.expr(missing(MONITORING_COLUMNS)),
+    })
+
+
 def upload_checks(uploads: DataFrame, upload_lines: DataFrame) -> DataFrame:
     """Uploads with their line statistics (zero for an upload without lines) and check arrays."""
     stats = line_stats(upload_lines)
-    joined = uploads.join(stats, "upload_id", "left")
+    joined = with_missing(uploads).join(stats, "upload_id", "left")
     zero_cols = [c for c in stats.columns if c != "upload_id"]
     joined = joined.fillna(0, subset=zero_cols)
 
     def present(c: str) -> str:
         return f"coalesce(array_contains(header, '{c}'), false)"
 
-    def missing(cols: list[str]) -> str:
-        return "filter(array(" + _sql_list(cols) + "), c -> NOT coalesce(array_contains(header, c), false))"
-
     empty = "filter(array(" + ", ".join(
         f"IF({present(c)} AND n_lines > 0 AND `nonnull__{c}` = 0, '{c}', NULL)" for c in INGEST_COLUMNS
     ) + "), x -> x IS NOT NULL)"
@@ -83,9 +93,6 @@ def upload_checks(uploads: DataFrame, upload_lines: DataFrame) -> DataFrame:
         bad.append(f"IF({present(c)} AND `badflag__{c}` > 0, '{c}', NULL)")
     bad_types = "filter(array(" + ", ".join(bad) + "), x -> x IS NOT NULL)"
     return joined.withColumns({
-        "missing_ingest": F.expr(f"CASE WHEN header IS NOT NULL THEN {missing(INGEST_COLUMNS)} END"),
-        "missing_training": F.expr(f"CASE WHEN header IS NOT NULL THEN {missing(sorted(TRAINING_COLUMNS))} END"),
-        "missing_monitoring": F.expr(f"CASE WHEN header IS NOT NULL THEN {missing(MONITORING_COLUMNS)} END"),
         "empty_columns": F.expr(empty),
         "bad_type_columns": F.expr(bad_types),
     })

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloop.operators import drift
 from ledgerloop.operators.features import feature_frame
+from ledgerloop.session import cut_lineage
 from ledgerloop.sources.tables import read_batches, read_txns, smallest_batch_id
 
 
@@ -80,24 +81,17 @@ def drift_verdict(spark: SparkSession, tables_dir: str, ref_batch_id: int | None
 def drift_vs_previous_batch(spark: SparkSession, tables_dir: str,
                             psi_threshold: float = drift.PSI_THRESHOLD,
                             positive_rate_threshold: float = drift.POSITIVE_RATE_THRESHOLD) -> DataFrame:
-    """Each batch against the previous batch of its dataset version that has landed rows."""
+    """Each batch against the previous batch of its dataset version; none if that one has no landed rows."""
     from pyspark.sql import Window
 
     txns = read_txns(spark, tables_dir)
     features = feature_frame(txns)
-    landed = features.select(F.col("batch_id").alias("id")).distinct().withColumn("_landed", F.lit(True))
+    landed = txns.select(F.col("batch_id").alias("reference_batch_id")).distinct()
     catalog = read_batches(spark, tables_dir).select("id", "dataset_version", "created_at")
     order = Window.partitionBy("dataset_version").orderBy("created_at", "id")
-    # The predecessor is the latest earlier batch of the same version that has landed rows.
-    ordered = catalog.join(landed, "id", "left").withColumn(
-        "previous_batch_id",
-        F.last(F.when(F.col("_landed"), F.col("id")), ignorenulls=True).over(
-            order.rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    )
-    pairs = ordered.where(F.col("previous_batch_id").isNotNull()).select(
-        F.col("id").alias("batch_id"), F.col("previous_batch_id").alias("reference_batch_id"), "dataset_version"
-    )
+    pairs = catalog.select(F.col("id").alias("batch_id"), F.lag("id").over(order).alias("reference_batch_id"), "dataset_version")
+    # One small row per batch, used several times below; so the transactions are scanned for it once.
+    pairs = cut_lineage(pairs.join(landed, "reference_batch_id", "left_semi").select("batch_id", "reference_batch_id", "dataset_version"))
     n_pairs = pairs.count()
     run = drift.DriftRun(features, pairs=pairs.select("batch_id", "reference_batch_id"), n_pairs=n_pairs)
     verdict = run.verdict(psi_threshold, positive_rate_threshold)

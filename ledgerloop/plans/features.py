@@ -12,8 +12,6 @@ from ledgerloop.operators.features import (
 from ledgerloop.schema import BALANCE_FEATURES, NUMERIC_FEATURES
 from ledgerloop.sources.tables import read_batches, read_txns
 
-SUMMARY_LIMIT = 100_000
-
 
 def balance_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four balance deltas and errors of every transaction row."""

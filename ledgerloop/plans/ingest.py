@@ -25,9 +25,7 @@ def validate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns each input contract needs that an upload's header lacks."""
-    uploads = read_table(spark, tables_dir, "uploads")
-    checks = val.upload_checks(uploads, read_table(spark, tables_dir, "upload_lines").limit(0))
-    return val.missing_by_contract(checks)
+    return val.missing_by_contract(val.with_missing(read_table(spark, tables_dir, "uploads")))
 
 
 def empty_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +64,8 @@ def decide(uploads: DataFrame, upload_lines: DataFrame, id_base: int) -> DataFra
 
     Checks in order: a '.csv' name (any case), a valid file, a non-blank client id.
     """
-    v = val.verdicts(val.upload_checks(uploads, upload_lines))
+    lines = upload_lines.join(uploads.select("upload_id"), "upload_id", "left_semi")  # not those handled before
+    v = val.verdicts(val.upload_checks(uploads, lines))
     reason = (
         f"CASE WHEN NOT coalesce(lower(file_name) LIKE '%.csv', false) THEN '{ONLY_CSV}' "
         "WHEN NOT is_valid THEN message "

@@ -1,8 +1,8 @@
 -- Disagreements between catalog, landed rows, jobs and registered models.
 WITH landed AS (SELECT batch_id, count(*) AS n FROM txns GROUP BY batch_id)
 SELECT 'rows_mismatch' AS "check", CAST(b.id AS VARCHAR) AS entity,
-       'catalog=' || b.rows_count || ' landed=' || l.n AS detail
-FROM batches b JOIN landed l ON l.batch_id = b.id WHERE b.rows_count <> l.n
+       'catalog=' || b.rows_count || ' landed=' || coalesce(l.n, 0) AS detail
+FROM batches b LEFT JOIN landed l ON l.batch_id = b.id WHERE b.rows_count <> coalesce(l.n, 0)
 UNION ALL
 SELECT 'unlanded_batch', CAST(b.id AS VARCHAR), NULL FROM batches b
 WHERE b.id NOT IN (SELECT batch_id FROM landed)

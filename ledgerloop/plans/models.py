@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import json
 import time
+import uuid
+from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from ledgerloop.operators.registry import with_promotions
 from ledgerloop.plans.evaluation import report
 from ledgerloop.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from ledgerloop.session import cut_lineage, new_run_dir
+from ledgerloop.sources.landing import read_or_none
 from ledgerloop.sources.tables import read_batches, read_table, read_txns
 
 # Fitted champion pipelines of this process, by (tables folder, batch, settings).
@@ -33,14 +36,14 @@ def resolve_request(spark: SparkSession, tables_dir: str, batch_id: int | None =
     batches = read_batches(spark, tables_dir)
     if batch_id is not None:
         if batches.where(F.col("id") == int(batch_id)).limit(1).count() == 0:
-            raise TrainingError(f"Batch {batch_id} not found.")
+            raise TrainingError(f"no catalogued batch has id {batch_id}")
         return int(batch_id)
     if dataset_version is None:
-        raise TrainingError("Either batch_id or dataset_version must be provided.")
+        raise TrainingError("a training request needs a batch id or a dataset version")
     row = batches.where(F.col("dataset_version") == dataset_version).orderBy(
         F.col("created_at").desc(), F.col("id").desc()).select("id").first()
     if row is None:
-        raise TrainingError(f"No batch found for dataset_version {dataset_version}.")
+        raise TrainingError(f"dataset version {dataset_version} has no batch")
     return int(row["id"])
 
 
@@ -65,13 +68,22 @@ def prepare(spark: SparkSession, tables_dir: str, batch_id: int, fraction: float
 
 def prepare_dataset(spark: SparkSession, tables_dir: str, batch_id: int | None = None,
                     dataset_version: str | None = None, fraction: float = 0.2, seed: int = 42,
-                    nrows: int | None = None) -> DataFrame:
-    """A training request's rows with seeded split flags and fitted feature vectors."""
+                    nrows: int | None = None, root: str | None = None) -> DataFrame:
+    """A training request's rows with seeded split flags and fitted feature vectors.
+
+    The rows are written under ``root``, beside the fitted medians, type mode and categories.
+    """
+    folder = f"{root or new_run_dir(spark, 'prepared')}/{uuid.uuid4().hex[:12]}"
     if batch_id is None and dataset_version is None:
         batch_id = default_batch(spark, tables_dir)
     b = resolve_request(spark, tables_dir, batch_id, dataset_version)
     rows, pre = prepare(spark, tables_dir, b, fraction, seed, nrows)
-    return rows.selectExpr("batch_id", "line_no", "is_validation", f"{pre.features_array_sql()} AS features", "label")
+    rows.selectExpr("batch_id", "line_no", "is_validation", f"{pre.features_array_sql()} AS features", "label").write.parquet(
+        f"{folder}/rows")
+    fitted = (dict(zip(NUMERIC_FEATURES, pre.fill_values, strict=True)), pre.type_mode, pre.categories)
+    spark.createDataFrame([fitted], "medians map<string,double>, type_mode string, categories array<string>").coalesce(1).write.parquet(
+        f"{folder}/fitted")
+    return spark.read.parquet(f"{folder}/rows")
 
 
 def default_batch(spark: SparkSession, tables_dir: str) -> int:
@@ -160,8 +172,6 @@ def save_model(spark: SparkSession, m: tr.TrainedModel, path: str, metrics: dict
 
     Every save gets its own attempt folder, so nothing saved before is replaced; returns it.
     """
-    import uuid
-
     target = f"{path}/{uuid.uuid4().hex[:12]}"
     m.pipeline.write().save(f"{target}/pipeline")
     spark.createDataFrame([(json.dumps(metrics, sort_keys=True),)], "metrics string").coalesce(1).write.text(
@@ -199,8 +209,8 @@ def _append_job_event(spark: SparkSession, root: str, job_id: str, job_type: str
     ).withColumn("event_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/job_events")
 
 
-def _publish(spark: SparkSession, root: str, queue: str, body: dict) -> None:
-    spark.createDataFrame([(queue, json.dumps(body, sort_keys=True))], "queue string, body string").withColumn(
+def _publish(spark: SparkSession, root: str, queue: str, body: str) -> None:
+    spark.createDataFrame([(queue, body)], "queue string, body string").withColumn(
         "delivered_at", F.current_timestamp()).write.mode("append").json(f"{root}/events")
 
 
@@ -229,80 +239,109 @@ RESULT_SCHEMA = ("job_id string, batch_id long, job_status string, error_message
                  "primary_metric double, status string")
 
 
+REGISTRATION_SCHEMA = (
+    "reg_id long, dataset_version string, training_batch_id long, primary_metric double, algorithm string, "
+    "hyperparameters string, run_id string, model_path string, metrics_path string, notes string, triggered_at timestamp")
+
+
 def train_and_register(spark: SparkSession, tables_dir: str, batch_id: int | None = None,
                        dataset_version: str | None = None, overrides: str | dict | None = None,
-                       notes: str | None = None, job_type: str = "training", root: str | None = None) -> DataFrame:
-    """A training job end to end: resolve, prepare, fit, evaluate, save, register, promote, announce."""
+                       notes: str | None = None, job_type: str = "training", root: str | None = None,
+                       triggered_at: datetime | None = None) -> DataFrame:
+    """A training job end to end: resolve, prepare, fit, evaluate, save, register, promote, announce.
+
+    The job id follows from the request. A job that was stopped goes on when it is called again with
+    the same ``root``: each write is looked for first, and a registered model isn't trained again. A
+    job that fails for any reason ends as ``failed`` with the error.
+    """
     root = root or new_run_dir(spark, "training")
     if batch_id is None and dataset_version is None:
         batch_id = default_batch(spark, tables_dir)
     key = json.dumps({"batch_id": batch_id, "dataset_version": dataset_version, "overrides": overrides,
                       "job_type": job_type}, sort_keys=True, default=str)
     job_id = job_id_for(key)
-    done = _read(spark, f"{root}/results")
-    if done is not None and done.where(F.col("job_id") == job_id).limit(1).count():
-        return done.where(F.col("job_id") == job_id)
-    _append_job_event(spark, root, job_id, job_type, "queued", batch_id, dataset_version)
-    _append_job_event(spark, root, job_id, job_type, "running", batch_id, dataset_version)
-    started = time.time()
-    try:
-        b = resolve_request(spark, tables_dir, batch_id, dataset_version)
-        m = train_batch(spark, tables_dir, b, overrides)
-    except (TrainingError, ValueError) as e:
-        _append_job_event(spark, root, job_id, job_type, "failed", batch_id, dataset_version, error=str(e))
-        row = (job_id, batch_id, "failed", str(e), None, None, None)
+    run_id = hashlib.md5(job_id.encode()).hexdigest()
+    if not _has(spark, f"{root}/results", job_id=job_id):
+        for status in ("queued", "running"):
+            if not _has(spark, f"{root}/job_events", job_id=job_id, status=status):
+                _append_job_event(spark, root, job_id, job_type, status, batch_id, dataset_version)
+        try:
+            if not _has(spark, f"{root}/registrations", run_id=run_id):
+                _train(spark, tables_dir, root, job_id, run_id, batch_id, dataset_version, overrides, notes, triggered_at)
+            row = _announce(spark, tables_dir, root, job_id, run_id, job_type)
+        except Exception as e:  # whatever stops a job, its state must say so
+            _append_job_event(spark, root, job_id, job_type, "failed", batch_id, dataset_version, error=str(e))
+            row = (job_id, batch_id, "failed", str(e), None, None, None)
         spark.createDataFrame([row], RESULT_SCHEMA).write.mode("append").parquet(f"{root}/results")
-        return spark.read.parquet(f"{root}/results").where(F.col("job_id") == job_id)
-    rows = m.prepared
-    valid = tr.score(m.pipeline, rows.where("is_validation"))
+    return spark.read.parquet(f"{root}/results").where(F.col("job_id") == job_id)
+
+
+def _has(spark: SparkSession, path: str, fmt: str = "parquet", **values: str) -> bool:
+    """Whether a table that this module appends to has a row with these values."""
+    written = read_or_none(spark, path, fmt)
+    if written is None:
+        return False
+    for column, value in values.items():
+        written = written.where(F.col(column) == value)
+    return written.limit(1).count() > 0
+
+
+def _registry(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    regs, appended = read_table(spark, tables_dir, "registrations"), read_or_none(spark, f"{root}/registrations")
+    return regs if appended is None else regs.unionByName(appended, allowMissingColumns=True)
+
+
+def _train(spark: SparkSession, tables_dir: str, root: str, job_id: str, run_id: str, batch_id: int | None,
+           dataset_version: str | None, overrides: str | dict | None, notes: str | None,
+           triggered_at: datetime | None) -> None:
+    """Fit, save, log and register; the registration is written last."""
+    started = time.time()
+    b = resolve_request(spark, tables_dir, batch_id, dataset_version)
+    m = train_batch(spark, tables_dir, b, overrides)
+    valid = tr.score(m.pipeline, m.prepared.where("is_validation"))
     rep = report(valid.select(F.lit(b).alias("batch_id"), F.col("fraud_score").alias("score"), "label"),
                  ["batch_id"]).first().asDict()
-    regs = read_table(spark, tables_dir, "registrations")
-    appended = _read(spark, f"{root}/registrations")
-    registry = regs if appended is None else regs.unionByName(appended, allowMissingColumns=True)
-    stats = registry.agg(F.count(F.lit(1)).alias("n"), F.max("primary_metric").alias("best")).first()
-    version = f"v{int(stats['n']) + 1:03d}"
-    metric = rep["roc_auc"]
-    promoted = stats["best"] is None or (metric is not None and metric > stats["best"])
-    run_id = hashlib.md5(job_id.encode()).hexdigest()
+    last = _registry(spark, tables_dir, root).agg(F.count(F.lit(1)).alias("n"), F.max("reg_id").alias("id")).first()
+    version = f"v{int(last['n']) + 1:03d}"
     metrics = {k: rep[k] for k in ["roc_auc", "pr_auc", "precision", "recall", "f1_score", "accuracy",
                                    "precision_threshold", "recall_threshold", "f1_threshold", "accuracy_threshold"]}
     path = save_model(spark, m, f"{root}/models/{version}", metrics)
-    duration = time.time() - started
     ds_version = read_batches(spark, tables_dir).where(F.col("id") == b).first()["dataset_version"]
-    summary = _summary(spark, rows, b, ds_version)
-    log = run_log_rows(run_id, m.settings, summary, {"model_version": version, "job_id": job_id},
-                       {**metrics, "best_iteration": m.n_trees, "duration_seconds": duration})
-    spark.createDataFrame(log, RUN_LOG_SCHEMA).write.mode("append").parquet(f"{root}/run_log")
-    new_reg = spark.createDataFrame(
-        [(int(registry.agg(F.max("reg_id")).first()[0] or 0) + 1, ds_version, b, metric, "GBTClassifier",
-          json.dumps(m.settings, sort_keys=True), run_id, f"{path}/pipeline", f"{path}/metrics", notes)],
-        "reg_id long, dataset_version string, training_batch_id long, primary_metric double, algorithm string, "
-        "hyperparameters string, run_id string, model_path string, metrics_path string, notes string",
-    ).withColumn("registered_at", F.current_timestamp())
-    new_reg.write.mode("append").parquet(f"{root}/registrations")
-    # Statuses are derived from the append-only log; each registration appends a full snapshot,
-    # and the newest snapshot (exactly one 'best') is the registry's current state.
-    statuses = with_promotions(regs.unionByName(spark.read.parquet(f"{root}/registrations"), allowMissingColumns=True))
-    snapshot = int(stats["n"]) + 1
-    (statuses.select("reg_id", "model_version", "status").withColumn("snapshot", F.lit(snapshot))
-     .write.mode("append").partitionBy("snapshot").parquet(f"{root}/registry_status"))
-    _append_job_event(spark, root, job_id, job_type, "completed", b, dataset_version, run_id=run_id)
-    _publish(spark, root, "training_completed", {"event_type": "training_completed", "model_version": version,
-                                                 "mlflow_run_id": run_id, "primary_metric": metric, "job_id": job_id})
-    if promoted:
-        _publish(spark, root, "model_deployed", {"event_type": "model_deployed", "model_version": version,
-                                                 "primary_metric": metric, "model_path": f"{path}/pipeline",
-                                                 "mlflow_run_id": run_id, "service": "inference-service"})
-    row = (job_id, b, "completed", None, version, metric, "best" if promoted else "validated")
-    spark.createDataFrame([row], RESULT_SCHEMA).write.mode("append").parquet(f"{root}/results")
-    return spark.read.parquet(f"{root}/results").where(F.col("job_id") == job_id)
-
-
-def _read(spark: SparkSession, path: str):
-    from ledgerloop.sources.landing import read_or_none
-
-    return read_or_none(spark, path)
+    if not _has(spark, f"{root}/run_log", run_id=run_id):
+        log = run_log_rows(run_id, m.settings, _summary(spark, m.prepared, b, ds_version),
+                           {"model_version": version, "job_id": job_id},
+                           {**metrics, "best_iteration": m.n_trees, "duration_seconds": time.time() - started})
+        spark.createDataFrame(log, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/run_log")
+    row = (int(last["id"] or 0) + 1, ds_version, b, rep["roc_auc"], "GBTClassifier", json.dumps(m.settings, sort_keys=True),
+           run_id, f"{path}/pipeline", f"{path}/metrics", notes, triggered_at)
+    spark.createDataFrame([row], REGISTRATION_SCHEMA).withColumn("registered_at", F.current_timestamp()).write.mode(
+        "append").parquet(f"{root}/registrations")
+
+
+def _announce(spark: SparkSession, tables_dir: str, root: str, job_id: str, run_id: str, job_type: str) -> tuple:
+    """What follows a registration: statuses, the job's end and its messages. Returns the result row.
+
+    Statuses follow from the append-only log. Each registration writes a snapshot of all of them, and
+    the newest snapshot, with exactly one 'best', is the registry's current state.
+    """
+    statuses = cut_lineage(with_promotions(_registry(spark, tables_dir, root)))
+    reg = statuses.where(F.col("run_id") == run_id).orderBy(F.desc("reg_id")).first()
+    snapshot = int(reg["reg_rank"])
+    if not _has(spark, f"{root}/registry_status", snapshot=snapshot):
+        (statuses.select("reg_id", "model_version", "status").withColumn("snapshot", F.lit(snapshot)).coalesce(1)
+         .write.mode("append").partitionBy("snapshot").parquet(f"{root}/registry_status"))
+    body = {"model_version": reg["model_version"], "mlflow_run_id": run_id, "primary_metric": reg["primary_metric"]}
+    messages = {"training_completed": {**body, "job_id": job_id}}
+    if reg["promoted"]:
+        messages["model_deployed"] = {**body, "model_path": reg["model_path"], "service": "inference-service"}
+    for queue, fields in messages.items():
+        text = json.dumps({"event_type": queue, **fields}, sort_keys=True)
+        if not _has(spark, f"{root}/events", "json", queue=queue, body=text):
+            _publish(spark, root, queue, text)
+    if not _has(spark, f"{root}/job_events", job_id=job_id, status="completed"):
+        _append_job_event(spark, root, job_id, job_type, "completed", reg["training_batch_id"], reg["dataset_version"], run_id=run_id)
+    return (job_id, reg["training_batch_id"], "completed", None, reg["model_version"], reg["primary_metric"],
+            "best" if reg["promoted"] else "validated")
 
 
 def _summary(spark: SparkSession, rows: DataFrame, batch_id: int, dataset_version: str | None) -> dict:
@@ -354,13 +393,12 @@ def retrain_if_drifted(spark: SparkSession, tables_dir: str, reference_batch_id:
     version = dataset_version or batches.where(F.col("id") == ref).first()["dataset_version"]
     result = spark.createDataFrame([(ref, cur, version, verdict["current_rows_count"], verdict["reference_positive_rate"],
                                      verdict["current_positive_rate"], verdict["positive_rate_delta"], 0.2, 0.05,
-                                     verdict["max_feature_psi"], verdict["degraded"])],
+                                     verdict["max_feature_psi"], verdict["degraded"], verdict["feature_results"])],
                                    "reference_batch_id long, current_batch_id long, dataset_version string, "
                                    "current_rows_count long, reference_positive_rate double, current_positive_rate double, "
                                    "positive_rate_delta double, psi_threshold double, positive_rate_threshold double, "
-                                   "max_feature_psi double, degraded boolean")
-    result = result.withColumn("feature_results", F.lit(None).cast(
-        "array<struct<feature_name:string,psi:double,reference_mean:double,current_mean:double,mean_delta:double>>"))
+                                   "max_feature_psi double, degraded boolean, feature_results array<struct<feature_name:string,psi:double,"
+                                   "reference_mean:double,current_mean:double,mean_delta:double>>")
     from ledgerloop.plans.monitoring import build_profiles
 
     save_documents(documents(result, build_profiles(features.where(F.col("batch_id") == ref), batches, 1)), root)

@@ -75,7 +75,7 @@ fmeans AS (SELECT batch_id, feature_index, feature, avg(value) AS mean FROM vals
 profiles AS (
     SELECT r.batch_id, bt.dataset_version, CAST(r.n AS BIGINT) AS rows_count, r.rate AS positive_rate,
            (SELECT map_from_entries(list(struct_pack(k := m.feature, v := m.mean) ORDER BY m.feature_index))
-              FROM fmeans m WHERE m.batch_id = r.batch_id AND m.mean IS NOT NULL) AS numeric_feature_means,
+              FROM fmeans m WHERE m.batch_id = r.batch_id) AS numeric_feature_means,
            (SELECT map_from_entries(list(struct_pack(k := e.feature, v := e.edges) ORDER BY e.feature_index))
               FROM edges e WHERE e.batch_id = r.batch_id AND e.edges IS NOT NULL) AS numeric_feature_bins,
            (SELECT map_from_entries(list(struct_pack(k := s.feature, v := s.shares) ORDER BY s.feature_index))

@@ -86,9 +86,9 @@ def lineage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     reg = read_table(spark, tables_dir, "registrations")
     cat = batches.select(F.col("id").alias("batch_id"), "rows_count")
     joined = cat.join(landed, "batch_id", "full")
-    mismatch = joined.where("rows_count IS NOT NULL AND landed IS NOT NULL AND rows_count <> landed").selectExpr(
+    mismatch = joined.where("rows_count <> coalesce(landed, 0)").selectExpr(
         "'rows_mismatch' AS check", "CAST(batch_id AS STRING) AS entity",
-        "concat('catalog=', rows_count, ' landed=', landed) AS detail")
+        "concat('catalog=', rows_count, ' landed=', coalesce(landed, 0)) AS detail")
     unlanded = joined.where("rows_count IS NOT NULL AND landed IS NULL").selectExpr(
         "'unlanded_batch' AS check", "CAST(batch_id AS STRING) AS entity", "CAST(NULL AS STRING) AS detail")
     orphan = joined.where("rows_count IS NULL").selectExpr(

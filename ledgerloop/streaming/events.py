@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloop.operators.operations import parse_messages
 from ledgerloop.session import new_run_dir
 from ledgerloop.sources.tables import table_path
-from ledgerloop.streaming.runner import BATCH_COLUMN, read_stream, read_written, run, write_micro_batch
+from ledgerloop.streaming.runner import read_micro_batch, read_stream, read_written, run, write_micro_batch
 
 EVENT_COLUMNS = ["msg_id", "event_type", "batch_id", "dataset_version", "client_id", "job_id", "model_version",
                  "mlflow_run_id", "primary_metric", "model_path", "service", "reason", "accepted", "reject_reason",
@@ -40,9 +40,9 @@ def stream_lifecycle_events(spark: SparkSession, tables_dir: str, root: str | No
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(batch)
         write_micro_batch(parsed, f"{root}/parsed", batch_id)
-        mine = spark.read.parquet(f"{root}/parsed").where(F.col(BATCH_COLUMN) == int(batch_id)).drop(BATCH_COLUMN)
+        mine = read_micro_batch(spark, f"{root}/parsed", batch_id)
         write_micro_batch(mine.where("NOT accepted"), f"{root}/rejects", batch_id)
-        write_micro_batch(mine.where("accepted"), f"{root}/routed", batch_id)
+        write_micro_batch(mine.where("accepted"), f"{root}/routed", batch_id, by=("event_type",))
 
     run(read_stream(spark, table_path(tables_dir, "bus_messages")), f"{root}/checkpoints/events", handle)
     parsed = read_written(spark, f"{root}/parsed")

@@ -8,9 +8,10 @@ already decided, so no upload is landed, catalogued or announced twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloop.operators.ordering import global_rank
 from ledgerloop.plans.ingest import apply_decisions, decide
 from ledgerloop.session import new_run_dir
 from ledgerloop.sources import landing
@@ -32,12 +33,9 @@ def ingest_micro_batch(spark: SparkSession, root: str, uploads: DataFrame, uploa
     if catalog is not None:
         next_id = max(next_id, int(catalog.agg(F.max("batch_id")).first()[0] or 0))
     decided = decide(new, upload_lines, 0)
-    # The uploads of one micro-batch are few (one row per file), so numbering them is cheap.
-    order = Window.orderBy("upload_id")
-    numbered = decided.withColumn(
-        "batch_id",
-        F.when(F.col("accepted"), F.lit(next_id) + F.sum(F.col("accepted").cast("long")).over(order)).cast("long"),
-    )
+    accepted = global_rank(decided.where("accepted").select("upload_id"), ["upload_id"])
+    numbered = decided.drop("batch_id").join(accepted, "upload_id", "left").withColumn(
+        "batch_id", F.lit(next_id).cast("long") + F.col("rank")).drop("rank")
     apply_decisions(spark, root, numbered, upload_lines)
 
 

@@ -151,10 +151,10 @@ def test_global_rank_and_running_max_over_partitions(spark):
     rng = random.Random(3)
     rows = [(i, rng.randint(0, 5), rng.random()) for i in range(500)]
     df = spark.createDataFrame(rows, "id long, t int, v double")
-    ranked = {r["id"]: r["rank"] for r in global_rank(df, ["t", "id"], partitions=7).collect()}
+    ranked = {r["id"]: r["rank"] for r in global_rank(df, ["t", "id"], rows_per_range=40).collect()}
     order = sorted(rows, key=lambda r: (r[1], r[0]))
     assert ranked == {r[0]: i + 1 for i, r in enumerate(order)}
-    got = {r["id"]: r["max_before"] for r in running_max_before(df, ["t", "id"], "v", partitions=7).collect()}
+    got = {r["id"]: r["max_before"] for r in running_max_before(df, ["t", "id"], "v", rows_per_range=40).collect()}
     best = None
     for r in order:
         assert got[r[0]] == best
