@@ -137,9 +137,9 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_repeated(docs: DataFrame) -> DataFrame:
     """Documents without their repeated lines; a document of which no line is left goes."""
-    removed = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias("_removed"))
+    removed = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias("_removed_lines"))
     joined = docs.join(removed, "doc_id", "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    left = F.col("_removed").isNull() | (F.size("_removed") < F.size(F.split("text", "\n")))
+    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed_lines", i))
+    text = F.when(F.col("_removed_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    left = F.col("_removed_lines").isNull() | (F.size("_removed_lines") < F.size(F.split("text", "\n")))
     return joined.filter(left).withColumn("text", text).select(*docs.columns)

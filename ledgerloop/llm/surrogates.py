@@ -34,13 +34,14 @@ GIVEN_NAMES = {
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra|г-н|г-жа"
 LISTED = {name: names for names in GIVEN_NAMES.values() for name in names}
 NAME = r"[^\W\d_a-zà-ÿа-я][^\W\d_A-ZÀ-ÞА-Я]+"
+DATE = r"(?:\d{4}[ .-]\d\d?[ .-]\d\d?|\d\d?[ .-]\d\d?[ .-]\d{4})(?!\d)"
 #: Patterns by type; the group "value" is replaced. The first type that claims a place keeps it.
 PATTERNS = {
     "secret": re.compile(r"[=:]\s*[\"']?(?P<value>(?=[^\W_]*\d)[A-Za-z0-9_+/-]{20,})"),
     "email": re.compile(r"(?P<value>(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+)[A-Za-z]{2,}"),
     "ip": re.compile(r"(?<![\d.])(?P<value>\d{1,3}(?:\.\d{1,3}){3})(?![\d.]*\d)"),
     "card": re.compile(r"(?<![\d.+-])(?P<value>\d(?:[ -]?\d){12,18})(?!\d)"),
-    "phone": re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?P<value>(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4})(?!\d)"),
+    "phone": re.compile(rf"(?<![\w.])(?!{DATE})(?:\+\d{{1,3}}[ .-]?)?(?P<value>(?:\(\d{{2,4}}\)|\d{{2,4}})(?:[ .-]\d{{2,4}}){{2,4}})(?!\d)"),
     "name": re.compile(rf"\b(?:(?:{TITLES})\.?[ ](?P<value>{NAME}(?:[ -]{NAME}){{0,2}})|(?P<full>(?:{'|'.join(LISTED)})[ ]{NAME}))"),
 }
 #: A character sequence that every match of the type contains; looking for it first is much faster.
