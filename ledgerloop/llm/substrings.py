@@ -75,28 +75,37 @@ def _anchors(text: Column) -> Column:
 
 
 def _stretches(text: Column, shared: Column) -> Column:
-    """(shard, first word, words) of the stretches whose anchors are ``shared``, an array of (gram, count)."""
+    """(shard, first word, word after the last, words) of the stretches whose anchors are ``shared``, an array of (gram, count).
 
-    def one(text: str, shared: list) -> list[tuple[int, int, str]]:
+    What repeats a window of the same text can be told here: such spans have neither shard nor words.
+    """
+
+    def one(text: str, shared: list) -> list[tuple[int | None, int, int, str | None]]:
         words, counts = text.encode().split(), {x["gram"]: x["n"] for x in shared}
         _, keys = _grams(words)
         keys = keys.astype(np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
-        out = []
+        out, met = [], set()
         for a, b in zip(cuts, cuts[1:], strict=False):
             n = counts.get(int(keys[a]), 0)
             if n > MANY:
                 for i in range(a, b):
                     passage = b" ".join(words[i : i + WINDOW])
-                    out.append((xxhash.xxh64_intdigest(passage) >> 1, i, passage.decode()))
+                    if passage not in met:
+                        met.add(passage)
+                        out.append((xxhash.xxh64_intdigest(passage) >> 1, i, i + WINDOW, passage.decode()))
+                    elif out[-1][0] is None and out[-1][2] >= i:
+                        out[-1] = (None, out[-1][1], i + WINDOW, None)
+                    else:
+                        out.append((None, i, i + WINDOW, None))
             elif n:
-                out.append((int(keys[a]), a, b" ".join(words[a : b + WINDOW - 1]).decode()))
+                out.append((int(keys[a]), a, b + WINDOW - 1, b" ".join(words[a : b + WINDOW - 1]).decode()))
         return out
 
     def column(texts: pd.Series, shared: pd.Series) -> pd.Series:
         return pd.Series([one(t, s) for t, s in zip(texts, shared, strict=True)], dtype=object)
 
-    return F.pandas_udf(column, "array<struct<shard:long,first:int,words:string>>")(text, shared)
+    return F.pandas_udf(column, "array<struct<shard:long,first:int,after:int,words:string>>")(text, shared)
 
 
 class SuffixAutomaton:
@@ -174,17 +183,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = anchors.join(often, "gram").groupBy("place").agg(F.collect_set(F.struct("gram", "n")).alias("shared"))
     found = docs.join(shared, "place").filter(F.length("text") >= 2 * WINDOW - 1)
     found = found.select("place", F.explode(_stretches(F.col("text"), F.col("shared"))).alias("s")).select("place", "s.*")
-    found = stored(found.withColumns({"h1": F.xxhash64("words"), "h2": F.xxhash64("words", F.lit(1))}), "stretches")
+    found = stored(found.withColumn("content", F.xxhash64("words")), "stretches")
 
-    same = ["shard", "h1", "h2"]
-    firsts = found.groupBy(*same).agg(F.min(F.struct("place", "first")).alias("at"), F.first("words").alias("words"))
+    same, sent = ["shard", "content"], found.filter("shard is not null")
+    firsts = sent.groupBy(*same).agg(F.min(F.struct("place", "first")).alias("at"), F.first("words").alias("words"))
     sorted_shards = firsts.select("shard", "at.*", "words").repartition("shard").sortWithinPartitions("shard", "place", "first")
     partly = sorted_shards.mapInPandas(_repeats, "place long, first int, after int")
-    size = F.size(F.split("words", " "))
-    places = found.select(*same, "place", "first", (F.col("first") + size).alias("after"))
     later = F.struct("place", "first") > F.col("at")
-    whole = places.join(firsts.select(*same, "at"), same).filter(later).select("place", "first", "after")
-    return whole.union(partly).groupBy("place").agg(F.collect_set(F.struct("first", "after")).alias("spans"))
+    firsts = sent.groupBy(*same).agg(F.min(F.struct("place", "first")).alias("at"), F.count("*").alias("n")).filter("n > 1")
+    whole = sent.drop("words").join(firsts, same).filter(later).select("place", "first", "after")
+    inside = found.filter("shard is null").select("place", "first", "after")
+    return whole.union(partly).union(inside).groupBy("place").agg(F.collect_set(F.struct("first", "after")).alias("spans"))
 
 
 def _cut(text: Column, spans: Column) -> Column:
