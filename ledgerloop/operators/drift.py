@@ -145,7 +145,7 @@ def edges_literals(row) -> dict[str, Column]:
     for c in FEATURES:
         e = row[f"edges__{c}"] if row is not None else None
         out[f"edges__{c}"] = F.expr(
-            "array(" + ", ".join(f"{float(x)!r}D" for x in e) + ")" if e is not None
+            "CAST(array(" + ", ".join(f"{float(x)!r}D" for x in e) + ") AS ARRAY<DOUBLE>)" if e is not None
             else "CAST(NULL AS ARRAY<DOUBLE>)"
         )
         for k in PARAMS:

@@ -6,7 +6,7 @@ compares every landed batch with a reference batch, by default the smallest cata
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloop.operators import drift
@@ -82,8 +82,6 @@ def drift_vs_previous_batch(spark: SparkSession, tables_dir: str,
                             psi_threshold: float = drift.PSI_THRESHOLD,
                             positive_rate_threshold: float = drift.POSITIVE_RATE_THRESHOLD) -> DataFrame:
     """Each batch against the previous batch of its dataset version; none if that one has no landed rows."""
-    from pyspark.sql import Window
-
     txns = read_txns(spark, tables_dir)
     features = feature_frame(txns)
     landed = txns.select(F.col("batch_id").alias("reference_batch_id")).distinct()
@@ -99,3 +97,46 @@ def drift_vs_previous_batch(spark: SparkSession, tables_dir: str,
         "batch_id", F.col("reference_batch_id").alias("previous_batch_id"), "dataset_version",
         "max_feature_psi", "positive_rate_delta", "degraded",
     )
+
+
+def drift_by_client(spark: SparkSession, tables_dir: str, ref_batch_id: int | None = None) -> DataFrame:
+    """Drift from the reference batch for each client's pooled rows (batch_id null) and for each of its batches."""
+    ref = _reference(spark, tables_dir, ref_batch_id)
+    features = feature_frame(read_txns(spark, tables_dir))
+    client = F.regexp_replace(F.regexp_replace("client_id", r"^\s+|\s+$", ""), " ", "_").alias("client_id")
+    catalog = read_batches(spark, tables_dir).select(F.col("id").alias("batch_id"), client)
+    same = Window.partitionBy("client_id")
+    # One small row per batch. A client's pool is known by the complement of its smallest batch id, which no batch has.
+    owners = cut_lineage(features.select("batch_id").distinct().join(catalog, "batch_id", "left").withColumns({
+        "pool": F.bitwise_not(F.min("batch_id").over(same)), "size": F.count(F.lit(1)).over(same)}))
+    pooled = features.join(owners.select("batch_id", "pool"), "batch_id").withColumn("batch_id", F.col("pool")).drop("pool")
+    both = features.unionByName(pooled.select(*features.columns))
+    verdict = drift.DriftRun(both, reference=ref).verdict()
+    groups = owners.selectExpr("client_id", "batch_id", "batch_id AS key", "1L AS batches_count").unionByName(
+        owners.selectExpr("client_id", "CAST(NULL AS BIGINT) AS batch_id", "pool AS key", "size AS batches_count").distinct())
+    return groups.join(verdict.withColumnRenamed("batch_id", "key"), "key").select(
+        "client_id", "batch_id", "batches_count", "current_rows_count", "max_feature_psi", "positive_rate_delta",
+        "out_of_range_rows", "degraded", "feature_results")
+
+
+def type_drift(spark: SparkSession, tables_dir: str, ref_batch_id: int | None = None,
+               psi_threshold: float = drift.PSI_THRESHOLD) -> DataFrame:
+    """How far each batch's mix of transaction types has moved from the reference batch's."""
+    ref = _reference(spark, tables_dir, ref_batch_id)
+    counts = read_txns(spark, tables_dir).groupBy("batch_id", "type").agg(F.count(F.lit(1)).alias("n"))
+    entries = F.collect_list(F.when(F.col("type").isNotNull(), F.struct("type", "n")))
+    batches = cut_lineage(counts.groupBy("batch_id").agg(
+        F.map_from_entries(entries).alias("cur"), F.expr("CAST(coalesce(sum(IF(type IS NOT NULL, n, 0)), 0) AS BIGINT)").alias("typed_rows")))
+    base = F.broadcast(batches.where(F.col("batch_id") == ref).select(  # one row
+        F.lit(True).alias("_one"), F.col("cur").alias("ref"), F.col("typed_rows").alias("ref_rows")))
+    joined = batches.withColumn("_one", F.lit(True)).join(base, "_one").withColumn(
+        "types", F.expr("array_sort(array_union(map_keys(cur), map_keys(ref)))"))
+    floor = "transform(types, t -> greatest(coalesce({m}[t], 0) / greatest({n}, 1), 1e-6D))"
+    joined = joined.withColumns({"c": F.expr(floor.format(m="cur", n="typed_rows")), "r": F.expr(floor.format(m="ref", n="ref_rows"))})
+    total = "aggregate({a}, 0D, (s, x) -> s + x)"
+    shares = (f"transform(types, (t, i) -> named_struct('type', t, 'reference_share', r[i] / {total.format(a='r')}, "
+              f"'current_share', c[i] / {total.format(a='c')}))")
+    psi = "aggregate(type_shares, 0D, (s, x) -> s + (x.current_share - x.reference_share) * ln(x.current_share / x.reference_share))"
+    unseen = "aggregate(map_values(map_filter(cur, (t, n) -> NOT map_contains_key(ref, t))), 0L, (s, n) -> s + n)"
+    return joined.withColumn("type_shares", F.expr(shares)).withColumn("psi", F.expr(psi)).select(
+        "batch_id", "typed_rows", F.expr(unseen).alias("unseen_rows"), "psi", (F.col("psi") >= psi_threshold).alias("drifted"), "type_shares")

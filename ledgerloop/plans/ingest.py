@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloop.operators import validation as val
+from ledgerloop.schema import INGEST_COLUMNS
 from ledgerloop.session import cut_lineage, new_run_dir
 from ledgerloop.sources import landing
 from ledgerloop.sources.tables import read_table
@@ -146,3 +147,20 @@ def batch_catalog(spark: SparkSession, tables_dir: str, root: str | None = None)
     return spark.read.parquet(f"{root}/catalog").select(
         "upload_id", "batch_id", "client_id", "dataset_version", "file_name", "rows_count", "status", "created_at"
     )
+
+
+def resent_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload: how many of its lines an earlier upload already held, and which one most of them came from."""
+    uploads = read_table(spark, tables_dir, "uploads").select("upload_id", F.struct("received_at", "upload_id").alias("at"))
+    text = F.to_json(F.struct(*INGEST_COLUMNS))  # leaves nulls out, so they differ from empty fields
+    lines = read_table(spark, tables_dir, "upload_lines").select("upload_id", F.sha2(text, 256).alias("line")).groupBy("upload_id", "line").agg(
+        F.count(F.lit(1)).alias("n")).join(uploads, "upload_id")
+    first = lines.groupBy("line").agg(F.min("at").alias("first"))
+    held = lines.join(first, "line").groupBy("upload_id", "at", "first").agg(F.sum("n").alias("n"))
+    earlier = "first < at"
+    source = F.expr(f"min_by(IF({earlier}, first.upload_id, NULL), IF({earlier}, struct(-n, first), NULL))")
+    found = held.groupBy("upload_id").agg(
+        F.sum("n").alias("lines_count"), F.expr(f"sum(IF({earlier}, n, 0))").alias("repeated_lines"), source.alias("source_upload_id"))
+    return uploads.join(found, "upload_id", "left").select(
+        "upload_id", F.coalesce("lines_count", F.lit(0)).alias("lines_count"), F.coalesce("repeated_lines", F.lit(0)).alias("repeated_lines"),
+        "source_upload_id")
