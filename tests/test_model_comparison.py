@@ -1,14 +1,15 @@
-"""Stored models scored row by row in plain Python, and clients' pooled drift, on the small tables."""
+"""Stored models scored row by row in plain Python, and drift of clients and requests, on the small tables."""
 
 from __future__ import annotations
 
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloop.operators.evaluation import auc_metrics
 from ledgerloop.operators.features import feature_frame
-from ledgerloop.plans import drift, registry, stored_models
+from ledgerloop.plans import drift, operations, registry, stored_models
 from ledgerloop.schema import NUMERIC_FEATURES
 from ledgerloop.sources.tables import read_table, read_txns
 
@@ -63,6 +64,17 @@ def test_score_drift_uses_the_champion(spark, small_dir, stored):
     assert own["psi"] == 0 and own["out_of_range_rows"] == 0 and not own["drifted"]
 
 
+def test_serving_drift_counts_each_days_accepted_requests(spark, small_dir):
+    accepted = operations.validate_requests(spark, small_dir).where("accepted").join(read_table(spark, small_dir, "predict_requests"), "request_id").withColumn("day", F.to_date("received_at"))
+    days: dict = {}
+    for r in accepted.collect():
+        days.setdefault(r["day"], []).append(r["amount"])
+    got = stored_models.serving_drift(spark, small_dir).collect()
+    amounts = {r["request_date"]: r for r in got if r["feature"] == "amount"}
+    assert len(got) == 11 * len(days) and {d: r["requests"] for d, r in amounts.items()} == {d: len(v) for d, v in days.items()}
+    assert all(amounts[d]["current_mean"] == pytest.approx(sum(v) / len(v)) and amounts[d]["psi"] >= 0 for d, v in days.items())
+
+
 def test_client_pools_add_up_and_batches_equal_the_plain_check(spark, small_dir):
     rows = drift.drift_by_client(spark, small_dir).collect()
     batches = {r["batch_id"]: r for r in rows if r["batch_id"] is not None}
