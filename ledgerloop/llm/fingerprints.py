@@ -51,7 +51,7 @@ def anchors(text: Column) -> Column:
 
 def sketch(text: Column) -> Column:
     """The smallest distinct anchor hashes, ascending."""
-    return F.slice(F.array_sort(F.array_distinct(anchors(text)["hash"])), 1, SIZE)
+    return F.slice(F.sort_array(F.array_distinct(anchors(text)["hash"])), 1, SIZE)
 
 
 def as_text(hashes: Column) -> Column:
@@ -60,7 +60,7 @@ def as_text(hashes: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of common anchors of two sketches, 0 to 1."""
-    smallest = F.slice(F.array_sort(F.array_union(a, b)), 1, SIZE)
+    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, SIZE)
     return _let(smallest, lambda s: F.size(F.array_intersect(F.array_intersect(s, a), b)) / F.size(s))
 
 

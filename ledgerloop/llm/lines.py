@@ -6,7 +6,7 @@ than five words have no such run and always stay.
 
 1. Lines whose very text stood earlier are found by hash and take no part in the rest.
 2. Words are counted in hash classes over all documents. Each line's runs are ordered by how rare
-   their rarest word is; two similar lines must share one of their first few runs (prefix filter).
+   their first word is; two similar lines must share one of their first few runs (prefix filter).
 3. Runs in the first few of one line only are dropped. What is left is a small part of the corpus.
 4. Each line is compared with the first holder of each run that it shares. This settles near copies,
    however many there are, with one comparison or a few each.
@@ -42,7 +42,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _rarity(docs: DataFrame) -> tuple[Column, int]:
     """How often the words of each hash class occur, as powers of two; and the power from which a run may be a hot key."""
-    word = F.explode(F.split("text", r"[ \n]")).alias("word")
+    word = F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word")
     of = F.pmod(F.xxhash64("word"), F.lit(CLASSES)).alias("class")
     counts = {r["class"]: r["n"] for r in docs.select(word).groupBy(of).agg(F.count("*").alias("n")).collect()}
     powers = [counts.get(k, 0).bit_length() for k in range(CLASSES)]
@@ -56,11 +56,10 @@ def _runs(lines: DataFrame, powers: Column) -> DataFrame:
     hashed = lines.withColumn("words", F.transform("words", lambda w: F.xxhash64(w))).withColumn("words", F.transform("words", ranked))
 
     def run(first: Column, i: Column) -> Column:
-        words = [first, *[F.get("words", i + k) for k in range(1, RUN)]]
-        return F.least(*words).bitwiseAND(~LOW).bitwiseOR(F.xxhash64(*words).bitwiseAND(LOW))
+        return first.bitwiseAND(~LOW).bitwiseOR(F.xxhash64(first, *[F.get("words", i + k) for k in range(1, RUN)]).bitwiseAND(LOW))
 
     runs = F.slice(F.transform("words", run), F.lit(1), F.size("words") - (RUN - 1))
-    return hashed.select("doc_id", "line", F.array_sort(F.array_distinct(runs)).alias("runs"))
+    return hashed.select("doc_id", "line", F.sort_array(F.array_distinct(runs)).alias("runs"))
 
 
 def _shared(lines: DataFrame, hot: int) -> DataFrame:
@@ -108,7 +107,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     held = shared.groupBy("doc_id").agg(F.collect_set("line").alias("held"))  # at most a document's own lines
     parted = docs.select("doc_id", "text").join(held, "doc_id").select("doc_id", "held", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     some = parted.filter(F.array_contains("held", F.col("line"))).select(*place, F.split("text", " ").alias("words"))
-    lines = stored(_runs(some, powers).dropDuplicates(place), "line-sets")
+    lines = stored(_runs(some, powers), "line-sets")
 
     long_enough = lambda a, b: F.least(a, b) >= F.greatest(a, b) * SIMILARITY - 1e-9
     is_later = (F.col("doc_id") > F.col("of_doc")) | ((F.col("doc_id") == F.col("of_doc")) & (F.col("line") > F.col("of_line")))
