@@ -35,6 +35,8 @@ from ledgerloop.session import new_run_dir
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A blank or line end inside or at the end of a run of white space belongs to the run's token. So it is at a special token like <|end|>. (NUL marks cuts below.)
 LOOSE = re.compile(r"\0|<\||\s[ \n](?!\S)")
+#: How the vocabulary writes a blank.
+BLANK = "Ġ"
 FILE_OPTIONS = {
     "compression": "zstd",
     "parquet.writer.version": "PARQUET_2_0",
@@ -49,16 +51,31 @@ FILE_OPTIONS = {
 class Encoder:
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
-        self.memo = Memo(self._encode, 800_000)
+        self.blank = np.zeros(self.library.get_vocab_size(), bool)
+        self.blank[[i for token, i in self.library.get_vocab().items() if token[0] == BLANK]] = True
+        self.memo = Memo(self._encode, 1_000_000)
 
     def _library(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _joined(self, words: list[str]) -> list[bytes]:
+        """Ids of words that begin with their only blank: encoded as one text, cut where a token begins with a blank."""
+        ids = np.array(self.library.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = np.flatnonzero(self.blank[ids]) * 4
+        if len(cuts) != len(words):
+            return self._library(words)
+        text = ids.tobytes()
+        return [text[a:b] for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(text)], strict=True)]
+
     def _encode(self, words: list[str], _: bool) -> list[bytes]:
         """A full stop or comma after a letter is a token of its own, so the word before it may be known already."""
         parts = [(w[:-1], w[-1]) if w[-1:] in (".", ",") and w[-2:-1].isalpha() else (w, "") for w in words]
         new = list({p for pair in parts for p in pair if p and p not in self.memo.known})
-        ids = dict(zip(new, self._library(new), strict=True)) | {"": b""}
+        whole = [p for p in new if p[0] == " " and not p[-1].isspace()]
+        rest = [p for p in new if p[0] != " " or p[-1].isspace()]
+        ids = dict(zip(rest, self._library(rest), strict=True)) | {"": b""}
+        for i in range(0, len(whole), 200):
+            ids |= zip(whole[i : i + 200], self._joined(whole[i : i + 200]), strict=True)
         of = lambda part: ids[part] if part in ids else self.memo.known[part]
         return [of(word) + of(mark) for word, mark in parts]
 
