@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloop.llm.tables import read_documents, stored
+from ledgerloop.llm.tables import free_shuffles, read_documents, stored
 
 RUN = 5
 SIMILARITY = 0.8
@@ -114,6 +114,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     tied = shared.withColumns({"of_doc": F.col("first.doc_id"), "of_line": F.col("first.line")})
     pairs = tied.filter(is_later & long_enough(F.col("size"), F.col("first.size"))).select(*place, "of_doc", "of_line").distinct()
     settled = stored(_similar(pairs, lines), "line-settled")
+    free_shuffles(docs.sparkSession)
 
     open_rows = shared.join(settled.select(*place).distinct(), place, "left_anti")
     of = shared.select("run", *[F.col(c).alias(f"of_{c.replace('doc_id', 'doc')}") for c in (*place, "size", "place")])

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloop.llm.tables import read_documents, stored
+from ledgerloop.llm.tables import free_shuffles, read_documents, stored
 
 WINDOW = 20
 GRAM = 6
@@ -184,6 +184,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     found = docs.join(shared, "place").filter(F.length("text") >= 2 * WINDOW - 1)
     found = found.select("place", F.explode(_stretches(F.col("text"), F.col("shared"))).alias("s")).select("place", "s.*")
     found = stored(found.withColumn("content", F.xxhash64("words")), "stretches")
+    free_shuffles(docs.sparkSession)
 
     same, sent = ["shard", "content"], found.filter("shard is not null")
     firsts = sent.groupBy(*same).agg(F.min(F.struct("place", "first")).alias("at"), F.first("words").alias("words"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloop.session import new_run_dir
@@ -22,11 +24,18 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Spark deletes a finished step's shuffle files once the driver has collected the step's objects; ask for that now."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The same rows, written to a new folder under the shared one, compressed, and read from there.
 
     Later steps don't compute them again, also if executors are lost.
     """
+    free_shuffles(df.sparkSession)
     path = new_run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
