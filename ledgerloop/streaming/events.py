@@ -33,8 +33,12 @@ def with_redeliveries(parsed: DataFrame) -> DataFrame:
         "_digest", "_first")
 
 
-def stream_lifecycle_events(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Every lifecycle message parsed and checked as the messages stream in; rejects and routes kept."""
+def stream_lifecycle_events(spark: SparkSession, tables_dir: str, root: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
+    """Every lifecycle message parsed and checked as the messages stream in; rejects and routes kept.
+
+    ``max_files`` limits how many new files a micro-batch takes.
+    """
     root = root or new_run_dir(spark, "events")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -44,7 +48,7 @@ def stream_lifecycle_events(spark: SparkSession, tables_dir: str, root: str | No
         write_micro_batch(mine.where("NOT accepted"), f"{root}/rejects", batch_id)
         write_micro_batch(mine.where("accepted"), f"{root}/routed", batch_id, by=("event_type",))
 
-    run(read_stream(spark, table_path(tables_dir, "bus_messages")), f"{root}/checkpoints/events", handle)
+    run(read_stream(spark, table_path(tables_dir, "bus_messages"), max_files), f"{root}/checkpoints/events", handle)
     parsed = read_written(spark, f"{root}/parsed")
     if parsed is None:
         parsed = parse_messages(spark.read.parquet(table_path(tables_dir, "bus_messages")).limit(0))

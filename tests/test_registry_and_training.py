@@ -18,6 +18,8 @@ from ledgerloop.operators.operations import validate_request_bodies
 from ledgerloop.operators.registry import champion_asof, with_promotions
 from ledgerloop.plans import drift, features, models, monitoring, registry
 from ledgerloop.streaming import runner
+from ledgerloop.streaming.events import stream_lifecycle_events
+from ledgerloop.streaming.monitor import stream_drift_monitor
 
 START = datetime(2024, 3, 1)
 TXN = ("batch_id long, line_no long, step long, type string, amount double, nameOrig string, oldbalanceOrg double, newbalanceOrig double, "
@@ -189,6 +191,25 @@ def test_a_micro_batch_interrupted_while_writing_is_written_again_and_read_once(
     assert runner.read_written(spark, path).count() == 5 and runner.read_latest(spark, path).count() == 0
 
 
+def test_streams_give_the_same_from_one_file_and_from_many(spark, tables, scratch):
+    ingested = lambda batch: json.dumps({"event_type": "data_ingested", "batch_id": batch, "dataset_version": "d1"})
+    bodies = [("training_requested", json.dumps({"event_type": "training_requested"})), ("data_ingested", ingested(2)), ("data_ingested", "{"),
+              ("data_ingested", ingested(2)), ("data_ingested", ingested(1)), ("data_ingested", ingested(77))]
+    messages = spark.createDataFrame([(i, q, START + timedelta(days=1, hours=i), b) for i, (q, b) in enumerate(bodies)],
+                                     "msg_id long, queue string, delivered_at timestamp, body string")
+    save(messages, tables, "bus_messages")
+    many = f"{scratch}/many"
+    for name in ("txns", "batches", "registrations"):
+        save(spark.read.parquet(f"{tables}/{name}.parquet"), many, name)
+    for i in range(len(bodies)):  # the first micro-batch announces no batch
+        messages.where(F.col("msg_id") == i).coalesce(1).write.mode("append").parquet(f"{many}/bus_messages.parquet")
+    for stream in (stream_lifecycle_events, stream_drift_monitor):
+        one, each = stream(spark, tables), stream(spark, many, max_files=1)
+        assert sorted(map(str, one.collect())) == sorted(map(str, each.collect()))
+    decisions = {r["batch_id"]: (r["msg_id"], r["decision"]) for r in each.collect()}
+    assert decisions[1] == (4, "same_batch") and decisions[77] == (5, "unknown_batch") and decisions[2][0] == 1
+
+
 def test_split_and_summary_of_a_batch_agree(spark, tables):
     sizes = {r["batch_id"]: r["validation_rows"] for r in features.dataset_summary(spark, tables).collect()}
     drawn = features.stratified_split(spark, tables).where("is_validation").groupBy("batch_id").count().collect()
