@@ -5,9 +5,10 @@ words, those are anchors whose smallest inner pair of words, by hash, is the fir
 Whether a run is an anchor depends on its own words alone, so equal passages have the same anchors
 wherever they stand, and anchors can be matched by position.
 
-A fingerprint is the ``SIZE`` smallest anchor hashes of a text, 16 hexadecimal digits each; the
-likeness of two is the share of common ones among the ``SIZE`` smallest of both, an unbiased
-estimate of how many anchors two texts share.
+A fingerprint is all anchors of a text in text order, each as 16 hexadecimal digits of its hash and 8
+of its position. Anchors start at most three words apart, so that an edit anywhere but in the outermost
+two words changes some. The likeness of two texts is the share of anchors that have a partner in the
+other text, wherever it stands; each is the partner of one, so repetitions count as often as they occur.
 
 Results for odd input: a null text counts as an empty one; a text without an anchor has one hash, of
 all its words; equal texts have equal fingerprints and likeness 1.
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 
 from ledgerloop.llm.tables import read_documents
 
-SIZE = 64
 BREAK = r"\s+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
 
 
@@ -49,19 +49,23 @@ def anchors(text: Column) -> Column:
     return _let(_let(words, lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))), of_pairs)
 
 
-def sketch(text: Column) -> Column:
-    """The smallest distinct anchor hashes, ascending."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text)["hash"])), 1, SIZE)
+def as_text(found: Column) -> Column:
+    digits = lambda value, n: F.lpad(F.hex(value), n, "0")
+    return F.lower(F.array_join(F.transform(found, lambda x: F.concat(digits(x["hash"], 16), digits(x["position"], 8))), ""))
 
 
-def as_text(hashes: Column) -> Column:
-    return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
+def likeness(a: Column, b: Column) -> Column:
+    """Share of common anchors among all anchors of two texts, 0 to 1."""
+    # Sorted, equal hashes stand together, those of a (even) before those of b (odd).
+    both = F.sort_array(F.concat(F.transform(a["hash"], lambda h: h.bitwiseAND(-2)), F.transform(b["hash"], lambda h: h.bitwiseOR(1))))
+    start = F.struct(F.lit(0).cast("long").alias("last"), F.lit(0).alias("open"), F.lit(0).alias("pairs"))
 
+    def step(state: Column, h: Column) -> Column:
+        of_b, before = h.bitwiseAND(1).cast("int"), F.when(h.bitwiseOR(1) == state["last"], state["open"]).otherwise(0)
+        pair = F.least(of_b, before)
+        return F.struct(h.bitwiseOR(1).alias("last"), (before + 1 - of_b - pair).alias("open"), (state["pairs"] + pair).alias("pairs"))
 
-def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of common anchors of two sketches, 0 to 1."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, SIZE)
-    return _let(smallest, lambda s: F.size(F.array_intersect(F.array_intersect(s, a), b)) / F.size(s))
+    return _let(F.aggregate(both, start, step, lambda state: state["pairs"]), lambda pairs: pairs / (F.size(a) + F.size(b) - pairs))
 
 
 def _place(cuts: list[int], value: Column) -> Column:
@@ -105,11 +109,12 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     fingerprint follows a text that is half the same.
     """
     docs = read_documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(docs.withColumn("print", sketch(F.col("text"))), ["text", "print"])
+    rows = with_next(docs, ["text"])
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    rows = rows.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited", edited).drop("text", "next_text")
-    rows = rows.select("*", sketch(F.col("edited")).alias("edited_print"))
+    rows = rows.withColumn("n_chars", F.length("text").cast("long")).withColumn("edited", edited)
+    prints = {"print": "text", "edited_print": "edited", "next_print": "next_text"}  # much larger than the texts, so made after the shuffle
+    rows = rows.withColumns({name: anchors(F.col(text)) for name, text in prints.items()})
     return rows.select(
         "doc_id",
         "n_chars",

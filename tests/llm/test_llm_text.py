@@ -118,9 +118,9 @@ def test_quality_rules_separate_held_out_rows(spark):
 def test_fingerprints_follow_how_much_texts_share(spark):
     a, b = words(1, 2000), words(2, 2000)
     texts = [" ".join(a), " ".join(a[:1000] + b[1000:]), " ".join(b), " ".join(a), *ODD]
-    docs = documents(spark, texts).select("doc_id", fingerprints.sketch(F.col("text")).alias("s"))
+    docs = documents(spark, texts).select("doc_id", fingerprints.anchors(F.col("text")).alias("s"))
     sketches = {r["doc_id"]: r["s"] for r in docs.collect()}
-    pair = spark.createDataFrame([(sketches[i], sketches[j]) for i, j in ((0, 1), (0, 2), (0, 3), (4, 5))], "a array<long>, b array<long>")
+    pair = spark.createDataFrame([(sketches[i], sketches[j]) for i, j in ((0, 1), (0, 2), (0, 3), (4, 5))], "a array<struct<position:int,hash:long>>, b array<struct<position:int,hash:long>>")
     half, none, same, empty = (r[0] for r in pair.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect())
     assert 0.15 < half < 0.55 and none == 0 and same == empty == 1 and all(sketches.values())
     moved = documents(spark, [" ".join(a[:50]), " ".join(b[:7] + a[:50])]).select(fingerprints.anchors(F.col("text")).alias("a"))
@@ -128,6 +128,17 @@ def test_fingerprints_follow_how_much_texts_share(spark):
     assert here <= there and len(here) > 10  # anchors don't depend on what stands before them
 
 
+def test_fingerprints_show_small_edits_and_short_common_passages_of_long_texts(spark):
+    a, b = words(3, 20_000), words(4, 20_000)
+    edit, passage = [*a[:9_000], "edited", *a[9_001:]], [*b[:500], *a[7_000:7_200], *b[700:]]
+    pairs = [(a, edit), (a, passage), (["ha"] * 60, ["ha"] * 45)]
+    rows = spark.createDataFrame([(i, " ".join(x), " ".join(y)) for i, (x, y) in enumerate(pairs)], "i int, x string, y string")
+    rows = rows.select("i", fingerprints.anchors(F.col("x")).alias("x"), fingerprints.anchors(F.col("y")).alias("y"))
+    found = rows.select("i", fingerprints.likeness(F.col("x"), F.col("y")).alias("f"), fingerprints.as_text(F.col("x")) != fingerprints.as_text(F.col("y")))
+    (_, edited, e), (_, shared, s), (_, repeated, r) = sorted(found.collect())
+    assert 0.999 < edited < 1 and 0.003 < shared < 0.007 and 0.7 < repeated < 0.8 and e and s and r
+
+
 def test_next_rows_follow_in_descending_order_over_ranges(spark):
     ids = random.Random(1).sample(range(-500, 5000), 300)
     rows = fingerprints.with_next(spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string"), ["text"], rows_per_range=20)
