@@ -1,10 +1,11 @@
 """Line deduplication by an exact set-similarity join, in DataFrame functions only.
 
+Words are what white space separates; how much of it, and indentation, don't matter.
 A line is the set of its runs of five words. A line goes if an earlier one (smaller doc_id, or
 earlier in the same document) has a Jaccard similarity of ``SIMILARITY`` or more. Lines of fewer
 than five words have no such run and always stay.
 
-1. Lines whose very text stood earlier are found by hash and take no part in the rest.
+1. Lines whose very words stood earlier are found by hash and take no part in the rest.
 2. Words are counted in hash classes over all documents. Each line's runs are ordered by how rare
    their first word is; two similar lines must share one of their first few runs (prefix filter).
 3. Runs in the first few of one line only are dropped. What is left is a small part of the corpus.
@@ -35,14 +36,18 @@ SPREAD = 64
 LOW = (1 << 57) - 1
 
 
+def _words(text: str) -> Column:
+    return F.array_remove(F.split(text, r"\s+"), "")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     parted = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return parted.select("doc_id", "line", F.split("text", " ").alias("words")).filter(F.size("words") >= RUN)
+    return parted.select("doc_id", "line", _words("text").alias("words")).filter(F.size("words") >= RUN)
 
 
 def _rarity(docs: DataFrame) -> tuple[Column, int]:
     """How often the words of each hash class occur, as powers of two; and the power from which a run may be a hot key."""
-    word = F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")).alias("word")
+    word = F.explode(F.split("text", r"\s+")).alias("word")
     of = F.pmod(F.xxhash64("word"), F.lit(CLASSES)).alias("class")
     counts = {r["class"]: r["n"] for r in docs.select(word).groupBy(of).agg(F.count("*").alias("n")).collect()}
     powers = [counts.get(k, 0).bit_length() for k in range(CLASSES)]
@@ -85,10 +90,8 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _copies(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, of_doc, of_line) of lines whose very text stood earlier."""
-    parted = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    blanks = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit("")))
-    hashed = parted.filter(blanks >= RUN - 1).select("doc_id", "line", F.xxhash64("text").alias("h1"), F.xxhash64("text", F.lit(1)).alias("h2"))
+    """(doc_id, line, of_doc, of_line) of lines whose very words stood earlier."""
+    hashed = _lines(docs).select("doc_id", "line", F.xxhash64("words").alias("h1"), F.xxhash64("words", F.lit(1)).alias("h2"))
     place = F.struct("doc_id", "line")
     firsts = hashed.groupBy("h1", "h2").agg(F.min(place).alias("of"), F.max(place).alias("last")).filter("of != last").drop("last")
     return hashed.join(firsts, ["h1", "h2"]).filter(place > F.col("of")).select("doc_id", "line", F.col("of.doc_id").alias("of_doc"), F.col("of.line").alias("of_line"))
@@ -106,7 +109,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     held = shared.groupBy("doc_id").agg(F.collect_set("line").alias("held"))  # at most a document's own lines
     parted = docs.select("doc_id", "text").join(held, "doc_id").select("doc_id", "held", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    some = parted.filter(F.array_contains("held", F.col("line"))).select(*place, F.split("text", " ").alias("words"))
+    some = parted.filter(F.array_contains("held", F.col("line"))).select(*place, _words("text").alias("words"))
     lines = stored(_runs(some, powers), "line-sets")
 
     long_enough = lambda a, b: F.least(a, b) >= F.greatest(a, b) * SIMILARITY - 1e-9

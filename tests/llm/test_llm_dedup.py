@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -33,7 +34,7 @@ def test_repeated_lines_are_those_that_resemble_an_earlier_one(spark, related):
     want, seen = set(), []
     for i, text in enumerate(related):
         for k, line in enumerate((text or "").split("\n")):
-            w = line.split(" ")
+            w = re.findall(r"[^ \t\n\v\f\r]+", line)
             runs = {tuple(w[j : j + 5]) for j in range(len(w) - 4)}
             if runs and any(len(runs & s) / len(runs | s) >= 0.8 - 1e-9 for s in seen):
                 want.add((i, k))
@@ -52,6 +53,13 @@ def test_dropping_repeated_lines_keeps_columns_and_clean_texts(spark):
     assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, f"{a}\n{b}"), (2, "short"), (4, None), (5, ""), (None, a), (6, "short")}
 
 
+def test_indentation_does_not_make_a_line_longer(spark):
+    code = "if (a) {\n    if (b) {\n        c();\n    }\n    }\n}"
+    spaced = "one two\tthree  four five six"
+    docs = documents(spark, [code, code.replace("c()", "d()"), spaced, f"   {' '.join(spaced.split())}"])
+    assert [(r["doc_id"], r["line"], r["of_doc"]) for r in lines.repeated_lines(docs).collect()] == [(3, 0, 2)]
+
+
 def test_repeated_passages_go_where_they_start_later(spark, related, monkeypatch):
     want, seen = {}, set()
     for i, text in enumerate(related):
