@@ -14,8 +14,8 @@ for small shards instead, and text is sent only to the shard that can match it:
 An anchor that very many stretches share is split: each of its windows becomes a shard of its own,
 in which all stretches are equal. So no task gets a group that grows with the corpus.
 
-Results for odd input: a null text has no words; a null doc_id comes before all others; of rows
-repeated under one doc_id, the same place in the text counts as one.
+Results for odd input: a null text has no words; a null doc_id comes before all others; rows
+with the same doc_id, or none, are told apart by their texts. Of rows equal in both, one is the first.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloop.llm.tables import free_shuffles, read_documents, stored
@@ -155,7 +155,7 @@ def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     shard, automaton, waiting = None, None, None
     for batch in batches:
         out = []
-        for key, place, first, text in zip(batch["shard"], batch["place"], batch["first"], batch["words"], strict=True):
+        for key, row, first, text in zip(batch["shard"], batch["row"], batch["first"], batch["words"], strict=True):
             words = text.split(" ")
             if key != shard:
                 shard, automaton, waiting = key, None, words
@@ -168,38 +168,47 @@ def _repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     pass
             for i, size in enumerate(automaton.stream(words), 1):
                 if size >= WINDOW:
-                    if out and out[-1][0] == place and out[-1][2] >= first + i - WINDOW >= out[-1][1]:
+                    if out and out[-1][0] == row and out[-1][2] >= first + i - WINDOW >= out[-1][1]:
                         out[-1][2] = first + i
                     else:
-                        out.append([place, first + i - WINDOW, first + i])
-        yield pd.DataFrame(out, columns=["place", "first", "after"])
+                        out.append([row, first + i - WINDOW, first + i])
+        yield pd.DataFrame(out, columns=["row", "first", "after"])
+
+
+def _row() -> Column:
+    """Tells rows apart, also without a doc_id; equal for equal rows only."""
+    return F.xxhash64(F.coalesce("doc_id", F.lit(-(2**63))), "text")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """(place, spans): by doc_id (null as the smallest long), the word spans to remove; they may overlap."""
-    docs = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("place"), "text")
-    anchors = docs.select("place", F.explode(_anchors(F.col("text"))).alias("gram"))
+    """(row, spans): by ``_row``, the word spans to remove; they may overlap."""
+    docs = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("place"), _row().alias("row"), "text")
+    anchors = docs.select("row", F.explode(_anchors(F.col("text"))).alias("gram"))
     often = anchors.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = anchors.join(often, "gram").groupBy("place").agg(F.collect_set(F.struct("gram", "n")).alias("shared"))
-    found = docs.join(shared, "place").filter(F.length("text") >= 2 * WINDOW - 1)
-    found = found.select("place", F.explode(_stretches(F.col("text"), F.col("shared"))).alias("s")).select("place", "s.*")
+    shared = anchors.join(often, "gram").groupBy("row").agg(F.collect_set(F.struct("gram", "n")).alias("shared"))
+    found = docs.join(shared, "row").filter(F.length("text") >= 2 * WINDOW - 1)
+    found = found.select("place", "row", F.explode(_stretches(F.col("text"), F.col("shared"))).alias("s")).select("place", "row", "s.*")
     found = stored(found.withColumn("content", F.xxhash64("words")), "stretches")
     free_shuffles(docs.sparkSession)
 
     same, sent = ["shard", "content"], found.filter("shard is not null")
-    firsts = sent.groupBy(*same).agg(F.min(F.struct("place", "first")).alias("at"), F.first("words").alias("words"))
-    sorted_shards = firsts.select("shard", "at.*", "words").repartition("shard").sortWithinPartitions("shard", "place", "first")
-    partly = sorted_shards.mapInPandas(_repeats, "place long, first int, after int")
-    later = F.struct("place", "first") > F.col("at")
-    firsts = sent.groupBy(*same).agg(F.min(F.struct("place", "first")).alias("at"), F.count("*").alias("n")).filter("n > 1")
-    whole = sent.drop("words").join(firsts, same).filter(later).select("place", "first", "after")
-    inside = found.filter("shard is null").select("place", "first", "after")
-    return whole.union(partly).union(inside).groupBy("place").agg(F.collect_set(F.struct("first", "after")).alias("spans"))
-
-
-def _cut(text: Column, spans: Column) -> Column:
-    def one(text: str | None, spans: list | None) -> tuple[int, list[dict[str, int]], str]:
+    firsts = sent.groupBy(*same).agg(F.min(F.struct("place", "row", "first")).alias("at"), F.first("words").alias("words"))
+    sorted_shards = firsts.select("shard", "at.*", "words").repartition("shard").sortWithinPartitions("shard", "place", "row", "first")
+    partly = sorted_shards.mapInPandas(_repeats, "row long, first int, after int")
+    later = F.struct("place", "row", "first") > F.col("at")
+    firsts = sent.groupBy(*same).agg(F.min(F.struct("place", "row", "first")).alias("at"), F.count("*").alias("n")).filter("n > 1")
+    whole = sent.drop("words").join(firsts, same).filter(later).select("row", "first", "after")
+    inside = found.filter("shard is null").select("row", "first", "after")
+    return whole.union(partly).union(inside).groupBy("row").agg(F.collect_set(F.struct("first", "after")).alias("spans"))
+
+
+def _cut(text: Column, spans: Column, copy: Column) -> Column:
+    """The text without the spans; without any word if it is a copy of an equal row."""
+
+    def one(text: str | None, spans: list | None, copy: bool) -> tuple[int, list[dict[str, int]], str]:
         words, merged, at, kept = (text or "").encode().split(), [], 0, []
+        if copy and len(words) >= WINDOW:
+            spans = [{"first": 0, "after": len(words)}]
         for first, after in sorted((s["first"], s["after"]) for s in (spans if spans is not None else ())):
             if merged and first <= merged[-1]["after"]:
                 merged[-1]["after"] = max(after, merged[-1]["after"])
@@ -210,17 +219,18 @@ def _cut(text: Column, spans: Column) -> Column:
             at = span["after"]
         return len(words), merged, b" ".join(kept + words[at:]).decode()
 
-    def column(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([one(t, s) for t, s in zip(texts, spans, strict=True)], columns=["n_words", "removed", "kept"])
+    def column(texts: pd.Series, spans: pd.Series, copies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([one(*x) for x in zip(texts, spans, copies, strict=True)], columns=["n_words", "removed", "kept"])
 
-    return F.pandas_udf(column, f"n_words long, removed {SPANS}, kept string")(text, spans)
+    return F.pandas_udf(column, f"n_words long, removed {SPANS}, kept string")(text, spans, copy)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, the ``removed`` word spans, and the ``kept`` words joined by blanks."""
-    placed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(2**63))).alias("place"))
-    joined = placed.join(repeated_passages(docs), "place", "left")
-    return joined.select("doc_id", _cut(F.col("text"), F.col("spans")).alias("found")).select("doc_id", "found.*")
+    joined = docs.select("doc_id", "text", _row().alias("row")).join(repeated_passages(docs), "row", "left")
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("row")) > 1
+    joined = joined.withColumn("copy", copy)
+    return joined.select("doc_id", _cut(F.col("text"), F.col("spans"), F.col("copy")).alias("found")).select("doc_id", "found.*")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,6 +77,16 @@ def test_repeated_passages_go_where_they_start_later(spark, related, monkeypatch
         assert {r["doc_id"]: (r["n_words"], r["kept"]) for r in found} == want
 
 
+def test_rows_without_an_id_or_with_the_same_one_are_cut_apart(spark):
+    a, b, c = (words(k, 30) for k in (21, 22, 23))
+    for key in (None, 7):
+        # The second and third repeat the first's passage, the fourth is clean there, the last two are equal.
+        texts = [" ".join(x) for x in (a, a + b, b + c, words(24, 60), words(25, 30), words(25, 30))]
+        found = substrings.remove_repeats(documents(spark, [(key, t) for t in texts])).collect()
+        assert sum(len(r["kept"].split()) for r in found) == 30 * 3 + 60 + 30
+        assert sum(r["kept"] == texts[3] for r in found) == sum(r["kept"] == texts[4] for r in found) == 1
+
+
 def test_suffix_automaton_gives_matching_statistics():
     rng = random.Random(1)
     automaton, past = substrings.SuffixAutomaton(), []
