@@ -2,8 +2,11 @@
 
 Words are what white space separates; how much of it, and indentation, don't matter.
 A line is the set of its runs of five words. A line goes if an earlier one (smaller doc_id, or
-earlier in the same document) has a Jaccard similarity of ``SIMILARITY`` or more. Lines of fewer
-than five words have no such run and always stay.
+earlier in the same document) has a Jaccard similarity of ``SIMILARITY`` or more. The only run of a
+line of fewer than five words is the whole line, so it goes if an earlier one has the same words.
+
+Blank lines stay, and so do short lines that give a text its structure: indented ones, as in source
+code, those that end in a semicolon, an opening bracket or "):", and those without a letter or digit.
 
 1. Lines whose very words stood earlier are found by hash and take no part in the rest.
 2. Words are counted in hash classes over all documents. Each line's runs are ordered by how rare
@@ -30,6 +33,11 @@ from ledgerloop.llm.tables import free_shuffles, read_documents, stored
 
 RUN = 5
 SIMILARITY = 0.8
+#: Lines of at most four words that are indented, have no letter or digit, or end like source code; a long text in a script without blanks isn't short.
+STRUCTURE = (
+    r"^(?=\s*+(?:\S++\s*+){0,4}+$)(?!.*[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{5})"
+    r"(?:[ \t]|[^\p{L}\p{N}]*+$|.*(?:[{(\[;]|\):)\s*$)"
+)
 CLASSES = 1 << 16
 SPREAD = 64
 #: A hash keeps its lower 57 bits; the 6 bits above hold the rarity.
@@ -42,7 +50,7 @@ def _words(text: str) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     parted = docs.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return parted.select("doc_id", "line", _words("text").alias("words")).filter(F.size("words") >= RUN)
+    return parted.select("doc_id", "line", "text", _words("text").alias("words"))
 
 
 def _rarity(docs: DataFrame) -> tuple[Column, int]:
@@ -91,7 +99,7 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _copies(docs: DataFrame) -> DataFrame:
     """(doc_id, line, of_doc, of_line) of lines whose very words stood earlier."""
-    hashed = _lines(docs).select("doc_id", "line", F.xxhash64("words").alias("h1"), F.xxhash64("words", F.lit(1)).alias("h2"))
+    hashed = _lines(docs).filter(~F.col("text").rlike(STRUCTURE)).select("doc_id", "line", F.xxhash64("words").alias("h1"), F.xxhash64("words", F.lit(1)).alias("h2"))
     place = F.struct("doc_id", "line")
     firsts = hashed.groupBy("h1", "h2").agg(F.min(place).alias("of"), F.max(place).alias("last")).filter("of != last").drop("last")
     return hashed.join(firsts, ["h1", "h2"]).filter(place > F.col("of")).select("doc_id", "line", F.col("of.doc_id").alias("of_doc"), F.col("of.line").alias("of_line"))
@@ -102,7 +110,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     powers, hot = _rarity(docs)
     place = ["doc_id", "line"]
     copies = stored(_copies(docs), "line-copies")
-    once = _shared(_runs(_lines(docs), powers), hot).join(copies.select(*place), place, "left_anti")
+    once = _shared(_runs(_lines(docs).filter(F.size("words") >= RUN), powers), hot).join(copies.select(*place), place, "left_anti")
     once = stored(once, "line-runs")
     several = once.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct(*place, "size")).alias("first")).filter("n > 1")
     shared = stored(once.join(several, "run").drop("n"), "line-shared")

@@ -35,7 +35,8 @@ def test_repeated_lines_are_those_that_resemble_an_earlier_one(spark, related):
     for i, text in enumerate(related):
         for k, line in enumerate((text or "").split("\n")):
             w = re.findall(r"[^ \t\n\v\f\r]+", line)
-            runs = {tuple(w[j : j + 5]) for j in range(len(w) - 4)}
+            structure = len(w) < 5 and (line[:1] in (" ", "\t") or not any(c.isalnum() for c in line) or line.endswith(("{", "(", "[", ";", "):")))
+            runs = set() if structure else {tuple(w[j : j + 5]) for j in range(max(len(w) - 4, 1))}
             if runs and any(len(runs & s) / len(runs | s) >= 0.8 - 1e-9 for s in seen):
                 want.add((i, k))
             if runs:
@@ -47,10 +48,10 @@ def test_repeated_lines_are_those_that_resemble_an_earlier_one(spark, related):
 
 def test_dropping_repeated_lines_keeps_columns_and_clean_texts(spark):
     a, b = " ".join(words(1, 9)), " ".join(words(2, 9))
-    docs = documents(spark, [(1, f"{a}\n{b}"), (2, f"short\n{a}"), (3, b), (4, None), (5, ""), (None, a), (6, "short")])
+    docs = documents(spark, [(1, f"{a}\n{b}"), (2, f"short\n{a}"), (3, b), (4, None), (5, ""), (None, a), (6, "short"), (7, "new")])
     kept = lines.drop_repeated(docs)
     assert kept.columns == docs.columns
-    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, f"{a}\n{b}"), (2, "short"), (4, None), (5, ""), (None, a), (6, "short")}
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, f"{a}\n{b}"), (2, "short"), (4, None), (5, ""), (None, a), (7, "new")}
 
 
 def test_indentation_does_not_make_a_line_longer(spark):
@@ -60,6 +61,12 @@ def test_indentation_does_not_make_a_line_longer(spark):
     assert [(r["doc_id"], r["line"], r["of_doc"]) for r in lines.repeated_lines(docs).collect()] == [(3, 0, 2)]
 
 
+def test_short_lines_and_scripts_without_blanks_are_compared(spark):
+    texts = ["See also", "1\t2\t3", "今日はとても良い天気です", "  今日はとても良い天気です", "}", "", "  return x", "---"]
+    found = lines.repeated_lines(documents(spark, ["\n".join(texts), "\n".join(texts)])).collect()
+    assert {(r["doc_id"], r["line"]) for r in found} == {(0, 3), (1, 0), (1, 1), (1, 2), (1, 3)}
+
+
 def test_repeated_passages_go_where_they_start_later(spark, related, monkeypatch):
     want, seen = {}, set()
     for i, text in enumerate(related):
