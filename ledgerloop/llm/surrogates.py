@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -31,9 +32,30 @@ GIVEN_NAMES = {
     ("f", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга Софья Татьяна".split(),
     ("m", "cyrillic"): "Алексей Андрей Борис Виктор Иван Михаил Николай Олег Павел Сергей".split(),
 }
+#: Further given names by which full names are found.
+MORE_NAMES = """
+Aaron Abigail Adrian Ahmed Alan Albert Alejandro Alex Alexander Alexandra Ali Alfred Amanda Amelia Amy Ana Andrea Andreas Andrew Angela Anita
+Ann Anne Annette Anthony Antonio Arthur Barbara Beatrice Benjamin Bernard Bernd Bettina Betty Birgit Brandon Brenda Brian Bruce Camille Carl Carla
+Carol Caroline Catherine Charles Charlotte Christian Christina Christine Christoph Christopher Claudia Clara Cynthia Deborah Dennis Diana Diego Dieter
+Dirk Donald Donna Dorothy Douglas Edward Elizabeth Ellen Emily Emilia Eric Erik Ernst Ethan Eugene Fatima Fernando Florian Francesca Francis Francisco
+Frank Franz Fred Frederick Gabriel Gary George Gerald Gerhard Giovanni Giulia Gloria Grace Greta Gregory Günter Hannah Hans Harold Harry Heather
+Heidi Heinrich Helen Helga Henry Howard Ian Ines Ingrid Irene Isabel Isabelle Jack Jacob Jacques Jan Jane Janet Jason Javier Jean Jeffrey Jennifer
+Jeremy Jessica Joan Joachim Johann Johannes Jonathan Jorge José Joseph Joshua Juan Judith Julian Julie Jürgen Karen Karin Karl Katharina Katherine
+Kathleen Keith Kenneth Kevin Klaus Larry Lawrence Lena Leon Leonard Linda Lisa Lucas Lucy Luis Luca Manuel Manuela Marc Marco Marcus Margaret
+Maria Mario Markus Martha Martina Mary Matthew Matthias Maximilian Megan Melissa Michelle Miguel Mohammed Monica Monika Nancy Natalie Nathan Nicholas
+Nicole Nicolas Noah Norbert Oliver Oscar Pamela Patricia Patrick Pedro Petra Philip Philippe Pierre Rachel Rafael Ralph Raymond Rebecca Renate Richard
+Robert Roberto Roger Roland Ronald Rosa Ruth Ryan Sabine Samantha Samuel Sandra Scott Sebastian Sharon Simon Stefan Stefanie Stephanie Stephen Steven
+Susan Susanne Sven Teresa Theresa Timothy Tobias Tom Tyler Ursula Uwe Valentina Victor Victoria Vincent Virginia Walter Werner William Wolfgang Yves
+Александр Александра Алексей Анастасия Антон Артём Василий Виктория Владимир Галина Георгий Дмитрий Евгений Екатерина Игорь Ирина Кирилл Константин
+Людмила Максим Наталья Никита Оксана Пётр Роман Светлана Сергей Степан Юлия Юрий
+""".split()
+#: Capitalised words that may follow a name but belong to none.
+NO_NAMES = set("A An And As At But By For From He Her His I If In It My No Not Of On Or She So That The Their They This To We What When Who You Der Die Das Ein Er Es Sie Und Le La Les Il Elle Et El Los Las Un Una Y В И На Он Она".split())
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra|г-н|г-жа"
 LISTED = {name: names for names in GIVEN_NAMES.values() for name in names}
 NAME = r"[^\W\d_a-zà-ÿа-я][^\W\d_A-ZÀ-ÞА-Я]+"
+#: Calling codes of countries, so that a number without separators can be told from its code.
+CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 DATE = r"(?:\d{4}[ .-]\d\d?[ .-]\d\d?|\d\d?[ .-]\d\d?[ .-]\d{4})(?!\d)"
 #: Patterns by type; the group "value" is replaced. The first type that claims a place keeps it.
 PATTERNS = {
@@ -41,11 +63,15 @@ PATTERNS = {
     "email": re.compile(r"(?P<value>(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+)[A-Za-z]{2,}"),
     "ip": re.compile(r"(?<![\d.])(?P<value>\d{1,3}(?:\.\d{1,3}){3})(?![\d.]*\d)"),
     "card": re.compile(r"(?<![\d.+-])(?P<value>\d(?:[ -]?\d){12,18})(?!\d)"),
-    "phone": re.compile(rf"(?<![\w.])(?!{DATE})(?:\+\d{{1,3}}[ .-]?)?(?P<value>(?:\(\d{{2,4}}\)|\d{{2,4}})(?:[ .-]\d{{2,4}}){{2,4}})(?!\d)"),
-    "name": re.compile(rf"\b(?:(?:{TITLES})\.?[ ](?P<value>{NAME}(?:[ -]{NAME}){{0,2}})|(?P<full>(?:{'|'.join(LISTED)})[ ]{NAME}))"),
+    "phone": re.compile(
+        rf"(?<![\w.])(?!{DATE})(?:\+\d{{1,3}}[ .-]?)?(?P<value>(?:\(\d{{2,4}}\)|\d{{2,4}})(?:[ .-]\d{{2,4}}){{2,4}})(?!\d)"
+        rf"|(?<![\w.])(?:\+|00){CODE}[ -]?(?P<international>\d(?:[ -]?\d){{6,11}})(?![\d.])"
+        r"|(?<![\w.+-])(?P<national>0[1-9]\d{8,10}|[2-9]\d\d[2-9]\d{6})(?![\w.]\d|\w)"
+    ),
+    "name": re.compile(rf"\b(?:(?:{TITLES})\.?[ ](?P<value>{NAME}(?:[ -]{NAME}){{0,2}})|(?P<full>(?:{'|'.join(sorted({*LISTED, *MORE_NAMES}))})(?:[ ][^\W\d_a-zа-я]\.)?[ ]{NAME}(?:-{NAME})?))"),
 }
 #: A character sequence that every match of the type contains; looking for it first is much faster.
-NEEDED = {"email": re.compile("@"), "ip": re.compile(r"\d\.\d"), "card": re.compile(r"\d[ -]?\d[ -]?\d[ -]?\d"), "phone": re.compile(r"\d[ .)-]")}
+NEEDED = {"email": re.compile("@"), "ip": re.compile(r"\d\.\d"), "card": re.compile(r"\d[ -]?\d[ -]?\d[ -]?\d"), "phone": re.compile(r"\d[ .)-]|\d{7}")}
 
 
 def _shuffled(value: int, size: int, key: bytes) -> int:
@@ -122,9 +148,18 @@ def find(text: str) -> Iterator[tuple[str, int, int]]:
         if kind in NEEDED and not NEEDED[kind].search(text):
             continue
         for m in pattern.finditer(text):
-            begin, end = m.span("value") if m["value"] else m.span("full")
+            begin, end = m.span(m.lastgroup)
             if not any(a < end and begin < b for a, b, _ in taken):
                 taken.append((begin, end, kind))
+    # Names also stand alone, before or after the place that shows that they are names.
+    names = {part for a, b, kind in taken if kind == "name" for part in re.findall(NAME, text[a:b])} - NO_NAMES
+    if names:
+        held = sorted(taken)
+        for m in re.finditer(rf"\b{NAME}\b", text):
+            if m[0] in names:
+                k = bisect(held, (m.start(), len(text) + 1))
+                if (k == 0 or held[k - 1][1] <= m.start()) and (k == len(held) or held[k][0] >= m.end()):
+                    taken.append((*m.span(), "name"))
     return ((kind, a, b) for a, b, kind in sorted(taken))
 
 

@@ -196,6 +196,14 @@ def test_surrogates_keep_format_identity_and_difference(spark):
     assert len({surrogates.surrogate("name", n, key) for n in set(names)}) == len(set(names))
 
 
+def test_bare_names_other_full_names_and_compact_phone_numbers_are_found():
+    # Invented personal data.
+    text = "Smith wrote. Mr Smith called. Smith said Robert Miller and Miller's son have +4915112345678, +49 151 12345678, 015112345678 or 2125557102; 12.3456789"
+    found = [(kind, text[a:b]) for kind, a, b in surrogates.find(text)]
+    names = ["Smith", "Smith", "Smith", "Robert Miller", "Miller"]
+    assert found == [*(("name", n) for n in names), *(("phone", n) for n in ("15112345678", "151 12345678", "015112345678", "2125557102"))]
+
+
 def test_empty_tables(spark, scratch):
     none = documents(spark, ["x"]).limit(0)
     token_files.write_tokens(none, f"{scratch}/none")
