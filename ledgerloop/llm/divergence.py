@@ -7,7 +7,7 @@ floor((p - q)^2 / q), summed over terms for a pair of sources.
 
 Strings are materialised late. Tasks tally their terms and write the tallies once, strings in a column of
 their own. Counting then reads and shuffles 64-bit digests only. The smallest and largest string of each
-kept digest show whether two terms share it; such digests are split by their strings and counted again.
+kept digest show whether two terms share it; such digests are split by their strings in a second count.
 Texts are joined back just for the terms that the result names.
 
 Results for odd input: null text, lang and source are read as ''. A source without terms is compared like
@@ -17,11 +17,13 @@ listed; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -38,17 +40,26 @@ TALLIES_HELD = 400_000
 BLOCK = 2_000_000
 
 
-def tallies(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
-    """Occurrences ``n`` and documents ``docs`` of each term per language and source, once or more per task."""
+def tallies(docs: DataFrame, digest_bits: int = 64, shared: frozenset[int] = frozenset()) -> DataFrame:
+    """Occurrences ``n`` and documents ``docs`` of each term per language and source, once or more per task.
+
+    ``term`` is null where the same task has named it already. ``twin`` is '' unless the term's digest is in ``shared``.
+    """
     shift = 64 - digest_bits
 
     def rows(counts: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, int] = {}
         for (lang, source), (n, seen) in counts.items():
-            terms = list(n)
-            digests = np.array([xxhash.xxh64_intdigest(t) >> shift for t in terms], np.uint64).view(np.int64)
-            columns = [pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()), pa.array(digests),
-                       pa.array(terms, pa.binary()).cast(pa.string()), pa.array(n.values(), pa.int64()), pa.array([seen[t] for t in terms], pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "digest", "term", "n", "docs"])
+            new = n.keys() - known.keys()
+            known.update((t, xxhash.xxh64_intdigest(t) >> shift) for t in new)
+            digests = np.array([known[t] for t in n], np.uint64).view(np.int64)
+            twins = [t if d in shared else b"" for t, d in zip(n, digests.tolist(), strict=True)] if shared else [b""] * len(n)
+            columns = {
+                "lang": pa.array([lang] * len(n), pa.string()), "source": pa.array([source] * len(n), pa.string()), "digest": pa.array(digests),
+                "twin": pa.array(twins, pa.binary()).cast(pa.string()), "term": pa.array([t if t in new else None for t in n], pa.binary()).cast(pa.string()),
+                "n": pa.array(n.values(), pa.int64()), "docs": pa.array([seen[t] for t in n], pa.int64()),
+            }
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, held = defaultdict(lambda: (Counter(), Counter())), 0
@@ -67,7 +78,7 @@ def tallies(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
         yield from rows(counts)
 
     filled = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    return filled.mapInArrow(tally, "lang string, source string, digest long, term string, n long, docs long")
+    return filled.mapInArrow(tally, "lang string, source string, digest long, twin string, term string, n long, docs long")
 
 
 def _kept(parts: DataFrame, min_docs: int) -> DataFrame:
@@ -79,18 +90,18 @@ def _kept(parts: DataFrame, min_docs: int) -> DataFrame:
     return terms.filter(F.col("docs") >= min_docs).drop("docs")
 
 
-def kept_terms(parts: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """The kept terms, and the tallies with the column ``twin``: the term itself where others share its digest, else ''."""
-    parts = parts.withColumn("twin", F.lit(""))
+def kept_terms(docs: DataFrame, min_docs: int, digest_bits: int = 64) -> tuple[DataFrame, DataFrame]:
+    """The kept terms, and the tallies that name them. Terms that share a digest, if there are any, are told apart by ``twin``."""
+    parts = stored(tallies(docs, digest_bits), "tallies")
     kept = stored(_kept(parts, min_docs), "terms")
-    texts = parts.select("digest", "term").join(kept.select("digest").distinct(), "digest", "left_semi")
-    shared = texts.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high")).filter("low != high").select("digest")
-    shared = stored(shared, "shared-digests")
-    if shared.isEmpty():
-        return kept, parts
-    marked = parts.join(shared.withColumn("shared", F.lit(True)), "digest", "left")
-    parts = marked.withColumn("twin", F.when(F.col("shared"), F.col("term")).otherwise("")).drop("shared")
-    return stored(_kept(parts, min_docs), "terms"), parts
+    texts = parts.select("digest", "term").filter("term IS NOT NULL").join(kept.select("digest").distinct(), "digest", "left_semi")
+    ends = texts.groupBy("digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
+    # Among n terms about n^2 / 2^65 pairs share a digest: a handful even among billions.
+    shared = frozenset(r["digest"] for r in ends.filter("low != high").select("digest").collect())
+    if shared:
+        parts = stored(tallies(docs, digest_bits, shared), "tallies")
+        kept = stored(_kept(parts, min_docs), "terms")
+    return kept, parts
 
 
 def _share(count: str, total: str, kept: str) -> str:
@@ -106,32 +117,32 @@ def compare_sources(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, about = {}, {}
+        about, sums = {}, {}
         for batch in batches:
-            by_lang = defaultdict(list)
-            for lang, kinds, sources, counts in zip(*(batch.column(c).to_pylist() for c in ("lang", "kept", "sources", "counts")), strict=True):
+            langs, counts = batch.column("lang").dictionary_encode(), batch.column("counts")
+            for code, lang in enumerate(langs.dictionary.to_pylist()):
+                rows = np.flatnonzero(langs.indices.to_numpy() == code)
                 if lang not in about:
-                    names = [s["source"] for s in sources]
-                    about[lang] = names, {s: i for i, s in enumerate(names)}, np.array([s["total"] for s in sources], np.int64) + kinds
-                    sums[lang] = np.zeros((len(names), len(names)), np.int64)
-                by_lang[lang].append(counts)
-            for lang, rows in by_lang.items():
-                names, place, totals = about[lang]
+                    sources = json.loads(batch.column("sources")[rows[0]].as_py())
+                    about[lang] = pa.array([s["source"] for s in sources]), np.array([s["total"] + s["kept"] for s in sources], np.int64)
+                    sums[lang] = np.zeros((len(sources), len(sources)), np.int64)
+                names, totals = about[lang]
                 step = max(BLOCK // len(names) ** 2, 1)
                 for at in range(0, len(rows), step):
-                    block = rows[at : at + step]
+                    block = counts.take(pa.array(rows[at : at + step]))
+                    used = block.flatten()
                     n = np.zeros((len(block), len(names)), np.int64)
-                    for i, counts in enumerate(block):
-                        for c in counts:
-                            n[i, place[c["source"]]] = c["n"]
+                    n[pc.list_parent_indices(block).to_numpy(), pc.index_in(used.field("source"), names).to_numpy()] = used.field("n").to_numpy()
+                    n, times = np.unique(n, axis=0, return_counts=True)  # most terms are rare and have the counts of others
                     p = 1 + SCALE * (n + 1) // totals
-                    sums[lang] += (np.square(p[:, :, None] - p[:, None, :]) // p[:, None, :]).sum(0)
+                    sums[lang] += np.einsum("tij,t->ij", np.square(p[:, :, None] - p[:, None, :]) // p[:, None, :], times)
         for lang, total in sums.items():
-            names = about[lang][0]
+            names = about[lang][0].to_pylist()
             for i, source in enumerate(names):
                 yield pa.RecordBatch.from_pydict({"lang": [lang] * len(names), "source": [source] * len(names), "item": names, "value": total[i]})
 
-    parts = kept.select("lang", "counts").join(groups, "lang").mapInArrow(pairs, "lang string, source string, item string, value long")
+    packed = F.to_json(F.transform("sources", lambda s: s.withField("kept", F.col("kept")))).alias("sources")
+    parts = kept.select("lang", "counts").join(groups.select("lang", packed), "lang").mapInArrow(pairs, "lang string, source string, item string, value long")
     return parts.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
@@ -148,7 +159,7 @@ def telling_terms(kept: DataFrame, groups: DataFrame, parts: DataFrame, top: int
     above = highest.withColumn("above", F.sum("count").over(falling) - F.col("count")).filter(F.col("above") < top)
     last = above.groupBy("lang", "source").agg(F.min("value").alias("least"))
     listed = values.join(last, ["lang", "source"]).filter("value >= least").drop("least")
-    named = parts.select("digest", "twin", "term").join(listed.select("digest", "twin").distinct(), ["digest", "twin"], "left_semi").distinct()
+    named = parts.select("digest", "twin", "term").filter("term IS NOT NULL").join(listed.select("digest", "twin").distinct(), ["digest", "twin"], "left_semi").distinct()
     order = W.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = listed.join(named.withColumnRenamed("term", "item"), ["digest", "twin"]).withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= top).select("lang", "source", "item", "value", "rank")
@@ -159,7 +170,7 @@ def audit(docs: DataFrame, min_docs: int = 3, top: int = 200, digest_bits: int =
 
     Part 'pair' compares a source with every other one of its language, part 'term' lists its most telling terms.
     """
-    kept, parts = kept_terms(stored(tallies(docs, digest_bits), "tallies"), min_docs)
+    kept, parts = kept_terms(docs, min_docs, digest_bits)
     occurring = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     used = kept.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
     by_source = occurring.join(used, ["lang", "source"], "left").fillna(0, ["total"])
