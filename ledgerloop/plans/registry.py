@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloop.operators import jobs
 from ledgerloop.operators.registry import champion_asof, with_promotions, with_versions
 from ledgerloop.schema import TXN_COLUMNS
+from ledgerloop.session import new_run_dir
+from ledgerloop.sources.keyed_table import KeyedTable
 from ledgerloop.sources.tables import read_batches, read_table, read_txns
 
 
@@ -32,11 +36,24 @@ def model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_versions(read_table(spark, tables_dir, "registrations")).select("reg_id", "registered_at", "model_version")
 
 
-def champion_promotion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every registration's status (best, archived or validated) and whether it was promoted."""
-    return with_promotions(read_table(spark, tables_dir, "registrations")).select(
-        "reg_id", "model_version", "primary_metric", "promoted", "status"
-    )
+def champion_promotion(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every registration's status (best, archived or validated) and whether it was promoted.
+
+    The statuses are merged into the registry table under ``root``, so that exactly one row is 'best' at any time.
+    """
+    return update_registry(spark, root or new_run_dir(spark, "registry"), lambda: read_table(spark, tables_dir, "registrations"))
+
+
+def update_registry(spark: SparkSession, root: str, registrations: Callable[[], DataFrame]) -> DataFrame:
+    """The registry table under ``root`` after it has taken over the status of every registration."""
+    table = KeyedTable(spark, f"{root}/registry", ["reg_id"])
+
+    def statuses() -> DataFrame:
+        return with_promotions(registrations()).select("reg_id", "model_version", "primary_metric", "promoted", "status")
+
+    table.merge(statuses)
+    current = table.read()
+    return statuses() if current is None else current
 
 
 def lookup_models(spark: SparkSession, tables_dir: str, model_version: str | None = None) -> DataFrame:
@@ -60,9 +77,13 @@ def active_model_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def job_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state, times, error and result of every training job."""
-    return jobs.job_state(read_table(spark, tables_dir, "job_events"))
+def job_status(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Current state, times, error and result of every training job, merged into the job table under ``root``."""
+    table = KeyedTable(spark, f"{root or new_run_dir(spark, 'jobs')}/jobs", ["job_id"])
+    state = jobs.job_state(read_table(spark, tables_dir, "job_events"))
+    table.merge(state)
+    current = table.read()
+    return state if current is None else current
 
 
 def load_batch(spark: SparkSession, tables_dir: str, batch_ids: list[int] | None = None) -> DataFrame:
