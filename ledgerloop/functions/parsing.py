@@ -54,3 +54,10 @@ def flag_value(c: Column) -> Column:
 def nan_to_null(c: Column) -> Column:
     """Treat NaN as missing, as the reference data model does."""
     return F.when(~F.isnan(c), c)
+
+
+def sql_text(value: str | None) -> str:
+    """A string as a SQL literal."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

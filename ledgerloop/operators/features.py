@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloop.functions.parsing import nan_to_null
+from ledgerloop.functions.parsing import nan_to_null, sql_text
 from ledgerloop.schema import BALANCE_FEATURES, NUMERIC_FEATURES, RAW_NUMERIC_FEATURES
 
 
@@ -134,45 +134,13 @@ class FittedPreprocessor:
         cats = sorted(r["type"] for r in types)
         return FittedPreprocessor(fills, mode, cats)
 
-    @staticmethod
-    def literal(v: str | None) -> str:
-        if v is None:
-            return "CAST(NULL AS STRING)"
-        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
     def categories_sql(self) -> str:
-        return "array(" + ", ".join(self.literal(c) for c in self.categories) + ")" if self.categories \
+        return "array(" + ", ".join(sql_text(c) for c in self.categories) + ")" if self.categories \
             else "CAST(array() AS ARRAY<STRING>)"
 
-    def imputed_sql(self) -> list[str]:
-        """Expressions for the imputed numeric features and the imputed type."""
-        cols = [f"coalesce({_q(c)}, {v!r}D) AS {_q(c)}" for c, v in zip(NUMERIC_FEATURES, self.fill_values)]
-        cols.append(f"coalesce(type, {self.literal(self.type_mode)}) AS type")
-        return cols
-
-    def one_hot_sql(self, type_col: str = "type") -> list[str]:
-        return [f"IF(coalesce({type_col} = {self.literal(c)}, false), 1.0D, 0.0D) AS `type_is_{i}`"
-                for i, c in enumerate(self.categories)]
-
-    def output_columns(self) -> list[str]:
-        return list(NUMERIC_FEATURES) + [f"type_is_{i}" for i in range(len(self.categories))]
-
-    def transform_sql(self) -> str:
-        """A SQL statement over __THIS__ adding the imputed, encoded feature columns."""
-        imputed = ", ".join(
-            [f"coalesce({_q(c)}, {v!r}D) AS {_q('f_' + c)}" for c, v in zip(NUMERIC_FEATURES, self.fill_values)]
-        )
-        t = f"coalesce(type, {self.literal(self.type_mode)})"
-        hot = ", ".join(f"IF(coalesce({t} = {self.literal(c)}, false), 1.0D, 0.0D) AS `f_type_is_{i}`"
-                        for i, c in enumerate(self.categories))
-        return f"SELECT *, {imputed}{', ' + hot if hot else ''} FROM __THIS__"
-
-    def vector_input_columns(self) -> list[str]:
-        return [f"f_{c}" for c in NUMERIC_FEATURES] + [f"f_type_is_{i}" for i in range(len(self.categories))]
-
     def features_array_sql(self) -> str:
         """One array<double>: imputed numeric features in order, then the one-hot type."""
         nums = [f"coalesce({_q(c)}, {v!r}D)" for c, v in zip(NUMERIC_FEATURES, self.fill_values)]
-        t = f"coalesce(type, {self.literal(self.type_mode)})"
-        hot = [f"IF(coalesce({t} = {self.literal(c)}, false), 1.0D, 0.0D)" for c in self.categories]
+        t = f"coalesce(type, {sql_text(self.type_mode)})"
+        hot = [f"IF(coalesce({t} = {sql_text(c)}, false), 1.0D, 0.0D)" for c in self.categories]
         return "array(" + ", ".join(nums + hot) + ")"

@@ -7,17 +7,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloop.functions.parsing import sql_text
 from ledgerloop.schema import NUMERIC_FEATURES
 
 
 @dataclass
 class StoredModel:
-    reg_id: int
+    reg_id: int | None
     medians: list[float]
-    type_mode: str
+    type_mode: str | None
     categories: list[str]
     bias: float
     trees: list[tuple[list[int], list[float], list[float]]]
@@ -32,11 +33,41 @@ class StoredModel:
             total += np.asarray(leaves)[above @ (1 << np.arange(len(features)))]
         return 1 / (1 + np.exp(-total))
 
+    def score_sql(self) -> str:
+        """The same probability as an expression over the columns of a feature-frame row, without Python workers."""
+        kind = f"coalesce(type, {sql_text(self.type_mode)})"
+        inputs = [f"coalesce(`{c}`, {float(m)!r}D)" for c, m in zip(NUMERIC_FEATURES, self.medians, strict=True)]
+        inputs += [f"IF({kind} <=> {sql_text(c)}, 1.0D, 0.0D)" for c in self.categories]
+        values = []
+        for features, borders, leaves in self.trees:
+            bits = [f"IF({inputs[f]} > {float(b)!r}D, {1 << j}, 0)" for j, (f, b) in enumerate(zip(features, borders, strict=True))]
+            values.append(f"get(array({', '.join(f'{float(v)!r}D' for v in leaves)}), {' + '.join(bits) or '0'})")
+        sums = [" + ".join(values[i : i + TREES_PER_SUM]) for i in range(0, len(values), TREES_PER_SUM)]
+        return f"1 / (1 + exp(-({' + '.join([f'{float(self.bias)!r}D', *(f'({s})' for s in sums)])})))"
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Writes the model as one row each of the tables ``models`` and ``model_trees`` hold."""
+        about = (self.reg_id, self.medians, self.type_mode, self.categories, self.bias)
+        trees = [(self.reg_id, i, *tree) for i, tree in enumerate(self.trees, 1)]
+        spark.createDataFrame([about], MODEL_SCHEMA).coalesce(1).write.parquet(f"{path}/model")
+        spark.createDataFrame(trees, TREE_SCHEMA).coalesce(1).write.parquet(f"{path}/trees")
+
+
+#: Nesting of the sum over all trees stays shallow.
+TREES_PER_SUM = 20
+MODEL_SCHEMA = "reg_id long, medians array<double>, type_mode string, categories array<string>, bias double"
+TREE_SCHEMA = "reg_id long, tree_no long, split_features array<int>, split_borders array<double>, leaf_values array<double>"
+
+
+def read_saved(spark: SparkSession, path: str) -> StoredModel:
+    """A model that ``save`` wrote."""
+    return load(spark.read.parquet(f"{path}/model"), spark.read.parquet(f"{path}/trees"))[0]
+
 
 def load(models: DataFrame, trees: DataFrame) -> list[StoredModel]:
     """The given models with their trees, on the driver: pass few at a time."""
     grown: dict[int, list] = {}
-    for r in trees.join(models.select("reg_id"), "reg_id", "left_semi").dropDuplicates(["reg_id", "tree_no"]).orderBy("reg_id", "tree_no").collect():
+    for r in trees.join(models.select(F.col("reg_id").alias("_id")), F.col("reg_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["reg_id", "tree_no"]).orderBy("reg_id", "tree_no").collect():
         grown.setdefault(r["reg_id"], []).append((r["split_features"], r["split_borders"], r["leaf_values"]))
     return [StoredModel(r["reg_id"], r["medians"], r["type_mode"], r["categories"], r["bias"], grown.get(r["reg_id"], [])) for r in models.collect()]
 
@@ -46,12 +77,8 @@ def _inputs(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def with_score(rows: DataFrame, model: StoredModel) -> DataFrame:
-    """``batch_id``, ``label`` and ``fraud_score`` of feature-frame rows."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield pd.DataFrame({"batch_id": pdf["batch_id"], "label": pdf["label"], "fraud_score": model.score(*_inputs(pdf))})
-
-    return rows.select("batch_id", *NUMERIC_FEATURES, "type", "label").mapInPandas(run, "batch_id long, label int, fraud_score double")
+    """Feature-frame rows with their ``fraud_score``."""
+    return rows.withColumn("fraud_score", F.expr(model.score_sql()))
 
 
 def score_counts(rows: DataFrame, models: list[StoredModel]) -> DataFrame:

@@ -1,29 +1,42 @@
-"""Model jobs: prepare a batch, fit, choose the tree count, register, save, reload and score."""
+"""Model jobs: prepare a batch, fit, choose the tree count, register, save, reload and score.
+
+What a training job leaves under its root: ``registrations`` (numbered files; creating the next number is what
+registers a model, so parallel jobs get distinct versions), ``models`` (one folder per version), ``run_log``,
+``job_events`` and ``events`` (JSON), and the keyed tables ``registry``, ``jobs`` and ``results`` with their current state.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import json
+import threading
 import time
 import uuid
-from datetime import datetime
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloop.operators import jobs
 from ledgerloop.operators import split as sp
 from ledgerloop.operators import training as tr
+from ledgerloop.operators.evaluation import auc_metrics
 from ledgerloop.operators.features import FittedPreprocessor, feature_frame
 from ledgerloop.operators.registry import with_promotions
+from ledgerloop.operators.stored_models import StoredModel, read_saved
 from ledgerloop.plans.evaluation import report
+from ledgerloop.plans.registry import update_registry
 from ledgerloop.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from ledgerloop.session import cut_lineage, new_run_dir
-from ledgerloop.sources.landing import read_or_none
-from ledgerloop.sources.tables import read_batches, read_table, read_txns
+from ledgerloop.session import cut_lineage, new_run_dir, shared_dir
+from ledgerloop.sources.files import create_once, names, read_text, state_of
+from ledgerloop.sources.keyed_table import KeyedTable
+from ledgerloop.sources.tables import read_batches, read_table, read_txns, table_path
 
-# Fitted champion pipelines of this process, by (tables folder, batch, settings).
-_FITTED: dict[tuple, tr.TrainedModel] = {}
+# Models fitted or loaded by this process, and a lock for each, so that parallel jobs fit none twice.
+_FITTED: dict[str, tr.TrainedModel] = {}
+_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
 class TrainingError(RuntimeError):
@@ -98,14 +111,25 @@ def default_batch(spark: SparkSession, tables_dir: str) -> int:
 
 def train_batch(spark: SparkSession, tables_dir: str, batch_id: int, overrides: str | dict | None = None,
                 fraction: float = 0.2, seed: int = 42) -> tr.TrainedModel:
+    """The model fitted on a batch. It is kept in the shared folder, so later processes load it as long as the rows are the same."""
     settings = tr.resolve_settings(overrides)
-    key = (tables_dir, int(batch_id), json.dumps(settings, sort_keys=True), fraction, seed)
-    if key not in _FITTED:
-        rows, pre = prepare(spark, tables_dir, batch_id, fraction, seed)
-        fitted = tr.fit(spark, rows, pre, settings)
-        fitted.prepared = rows
-        _FITTED[key] = fitted
-    return _FITTED[key]
+    about = [table_path(tables_dir, "txns"), state_of(spark, table_path(tables_dir, "txns")), int(batch_id), settings, fraction, seed]
+    key = hashlib.sha256(json.dumps(about, sort_keys=True).encode()).hexdigest()[:32]
+    with _LOCKS[key]:
+        if key not in _FITTED:
+            folder = f"{shared_dir(spark)}/ledgerloop/fitted/{key}"
+            if names(spark, folder):
+                kept = json.loads(read_text(spark, f"{folder}/current.json"))
+                _FITTED[key] = tr.TrainedModel(settings, read_saved(spark, kept["path"]), [tuple(a) for a in kept["auc"]])
+            else:
+                rows, pre = prepare(spark, tables_dir, batch_id, fraction, seed)
+                fitted = tr.fit(rows, pre, settings)
+                fitted.prepared = rows
+                path = new_run_dir(spark, "fitted-model")
+                fitted.model.save(spark, path)
+                create_once(spark, f"{folder}/current.json", json.dumps({"path": path, "auc": fitted.iteration_auc}))
+                _FITTED[key] = fitted
+        return _FITTED[key]
 
 
 def train_classifier(spark: SparkSession, tables_dir: str, batch_id: int | None = None,
@@ -142,7 +166,7 @@ def champion(spark: SparkSession, tables_dir: str):
 
 
 def champion_model(spark: SparkSession, tables_dir: str) -> tuple[object, tr.TrainedModel]:
-    """The champion registration and the pipeline fitted for it (its batch and its settings)."""
+    """The champion registration and the model fitted for it (its batch and its settings)."""
     reg = champion(spark, tables_dir)
     return reg, train_batch(spark, tables_dir, reg["training_batch_id"], reg["hyperparameters"])
 
@@ -151,47 +175,40 @@ def score_transactions(spark: SparkSession, tables_dir: str, threshold: float =
     """Every transaction scored by the champion: probability, predicted class and version."""
     reg, m = champion_model(spark, tables_dir)
     rows = feature_frame(read_txns(spark, tables_dir))
-    return tr.score(m.pipeline, rows, threshold).selectExpr(
+    return tr.score(m.model, rows, threshold).selectExpr(
         "batch_id", "line_no", "fraud_score", "prediction", f"'{reg['model_version']}' AS model_version")
 
 
 def champion_batch_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The champion's ROC-AUC and average precision on every labelled batch."""
     reg, m = champion_model(spark, tables_dir)
-    scored = tr.score(m.pipeline, feature_frame(read_txns(spark, tables_dir)).where("label IS NOT NULL"))
-    from ledgerloop.operators.evaluation import auc_metrics
-
+    scored = tr.score(m.model, feature_frame(read_txns(spark, tables_dir)).where("label IS NOT NULL"))
     aucs = auc_metrics(scored.select("batch_id", F.col("fraud_score").alias("score"), "label"), ["batch_id"])
     return aucs.selectExpr(
         "batch_id", "CAST(n_positive + n_negative AS BIGINT) AS n_rows", "n_positive", "roc_auc", "pr_auc",
         f"batch_id = {int(reg['training_batch_id'])} AS is_training_batch")
 
 
-def save_model(spark: SparkSession, m: tr.TrainedModel, path: str, metrics: dict) -> str:
-    """Write the fitted pipeline and its metrics under a new folder inside the version's folder.
+def save_model(spark: SparkSession, model: StoredModel, path: str, metrics: dict) -> str:
+    """Write a fitted model and its metrics under a new folder inside the version's folder.
 
     Every save gets its own attempt folder, so nothing saved before is replaced; returns it.
     """
     target = f"{path}/{uuid.uuid4().hex[:12]}"
-    m.pipeline.write().save(f"{target}/pipeline")
-    spark.createDataFrame([(json.dumps(metrics, sort_keys=True),)], "metrics string").coalesce(1).write.text(
-        f"{target}/metrics")
+    model.save(spark, target)
+    create_once(spark, f"{target}/metrics.json", json.dumps(metrics, sort_keys=True))
     return target
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Save the champion's pipeline by version, reload it, and compare scores on every row."""
+    """Save the champion's model by version, reload it, and compare scores on every row."""
     root = root or new_run_dir(spark, "models")
     reg, m = champion_model(spark, tables_dir)
-    path = save_model(spark, m, f"{root}/models/{reg['model_version']}",
-                      {"validation_auc": m.validation_auc, "n_trees": m.n_trees})
-    loaded = PipelineModel.load(f"{path}/pipeline")
-    rows = feature_frame(read_txns(spark, tables_dir))
-    # One pass: the saved pipeline's score is kept, then the reloaded pipeline scores the same row.
-    first = tr.score(m.pipeline, rows).withColumnRenamed("fraud_score", "score_saved").drop("prediction")
-    both = tr.score(loaded, first).withColumnRenamed("fraud_score", "score_loaded")
-    return both.selectExpr("batch_id", "line_no", "score_saved", "score_loaded",
-                           "score_saved = score_loaded AS equal")
+    path = save_model(spark, m.model, f"{root}/models/{reg['model_version']}", {"validation_auc": m.validation_auc, "n_trees": m.n_trees})
+    # One pass: the fitted model's score is kept, then the reloaded model scores the same row.
+    first = tr.score(m.model, feature_frame(read_txns(spark, tables_dir))).withColumnRenamed("fraud_score", "score_saved").drop("prediction")
+    both = tr.score(read_saved(spark, path), first).withColumnRenamed("fraud_score", "score_loaded")
+    return both.selectExpr("batch_id", "line_no", "score_saved", "score_loaded", "score_saved = score_loaded AS equal")
 
 
 def job_id_for(request_key: str) -> str:
@@ -199,19 +216,22 @@ def job_id_for(request_key: str) -> str:
     return "train_" + hashlib.sha256(request_key.encode()).hexdigest()[:12]
 
 
+def _now() -> str:
+    return datetime.now(timezone.utc).isoformat()
+
+
 def _append_job_event(spark: SparkSession, root: str, job_id: str, job_type: str, status: str,
                       batch_id: int | None, dataset_version: str | None, error: str | None = None,
                       run_id: str | None = None) -> None:
-    spark.createDataFrame(
-        [(job_id, job_type, status, batch_id, dataset_version, error, run_id)],
-        "job_id string, job_type string, status string, batch_id long, dataset_version string, "
-        "error_message string, run_id string",
-    ).withColumn("event_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/job_events")
+    row = {"job_id": job_id, "job_type": job_type, "status": status, "event_at": _now(), "batch_id": batch_id,
+           "dataset_version": dataset_version, "error_message": error, "run_id": run_id}
+    create_once(spark, f"{root}/job_events/{uuid.uuid4().hex}.json", json.dumps(row))
 
 
 def _publish(spark: SparkSession, root: str, queue: str, body: str) -> None:
-    spark.createDataFrame([(queue, body)], "queue string, body string").withColumn(
-        "delivered_at", F.current_timestamp()).write.mode("append").json(f"{root}/events")
+    """Puts a message into the table of events, once however often it is called."""
+    name = hashlib.sha256(f"{queue} {body}".encode()).hexdigest()
+    create_once(spark, f"{root}/events/{name}.json", json.dumps({"queue": queue, "body": body, "delivered_at": _now()}))
 
 
 def _fmt(v) -> str | None:
@@ -237,13 +257,18 @@ def run_log_rows(run_id: str, settings: dict, summary: dict, tags: dict, metrics
 RUN_LOG_SCHEMA = "run_id string, kind string, key string, value string"
 RESULT_SCHEMA = ("job_id string, batch_id long, job_status string, error_message string, model_version string, "
                  "primary_metric double, status string")
-
-
+JOB_EVENT_SCHEMA = ("job_id string, job_type string, status string, event_at timestamp, batch_id long, dataset_version string, "
+                    "error_message string, run_id string")
 REGISTRATION_SCHEMA = (
-    "reg_id long, dataset_version string, training_batch_id long, primary_metric double, algorithm string, "
+    "reg_id long, registered_at timestamp, dataset_version string, training_batch_id long, primary_metric double, algorithm string, "
     "hyperparameters string, run_id string, model_path string, metrics_path string, notes string, triggered_at timestamp")
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of small JSON files that are created once each; empty if there are none yet."""
+    return spark.read.schema(schema).json(path) if names(spark, path) else spark.createDataFrame([], schema)
+
+
 def train_and_register(spark: SparkSession, tables_dir: str, batch_id: int | None = None,
                        dataset_version: str | None = None, overrides: str | dict | None = None,
                        notes: str | None = None, job_type: str = "training", root: str | None = None,
@@ -251,99 +276,158 @@ def train_and_register(spark: SparkSession, tables_dir: str, batch_id: int | Non
     """A training job end to end: resolve, prepare, fit, evaluate, save, register, promote, announce.
 
     The job id follows from the request. A job that was stopped goes on when it is called again with
-    the same ``root``: each write is looked for first, and a registered model isn't trained again. A
-    job that fails for any reason ends as ``failed`` with the error.
+    the same ``root``, and a registered model isn't trained again. A job that fails for any reason ends as
+    ``failed`` with the error; calling it again is a new attempt.
     """
     root = root or new_run_dir(spark, "training")
     if batch_id is None and dataset_version is None:
         batch_id = default_batch(spark, tables_dir)
-    key = json.dumps({"batch_id": batch_id, "dataset_version": dataset_version, "overrides": overrides,
-                      "job_type": job_type}, sort_keys=True, default=str)
-    job_id = job_id_for(key)
+    request = {"batch_id": batch_id, "dataset_version": dataset_version, "overrides": overrides, "job_type": job_type}
+    job_id = job_id_for(json.dumps(request, sort_keys=True, default=str))
+    run_job(spark, tables_dir, root, job_id, batch_id, dataset_version, overrides, notes, job_type, triggered_at)
+    _keep_job_table(spark, root)
+    return results(spark, root).read().where(F.col("job_id") == job_id)
+
+
+def results(spark: SparkSession, root: str) -> KeyedTable:
+    """The latest outcome of every job under ``root``."""
+    return KeyedTable(spark, f"{root}/results", ["job_id"])
+
+
+def _keep_job_table(spark: SparkSession, root: str) -> None:
+    KeyedTable(spark, f"{root}/jobs", ["job_id"]).merge(
+        lambda: jobs.job_state(read_log(spark, f"{root}/job_events", JOB_EVENT_SCHEMA)))
+
+
+def run_job(spark: SparkSession, tables_dir: str, root: str, job_id: str, batch_id: int | None, dataset_version: str | None = None,
+            overrides: str | dict | None = None, notes: str | None = None, job_type: str = "training",
+            triggered_at: datetime | None = None, refused: str | None = None) -> None:
+    """One attempt at a job that isn't completed yet; with ``refused`` it fails for that reason at once."""
     run_id = hashlib.md5(job_id.encode()).hexdigest()
-    if not _has(spark, f"{root}/results", job_id=job_id):
-        for status in ("queued", "running"):
-            if not _has(spark, f"{root}/job_events", job_id=job_id, status=status):
-                _append_job_event(spark, root, job_id, job_type, status, batch_id, dataset_version)
-        try:
-            if not _has(spark, f"{root}/registrations", run_id=run_id):
-                _train(spark, tables_dir, root, job_id, run_id, batch_id, dataset_version, overrides, notes, triggered_at)
-            row = _announce(spark, tables_dir, root, job_id, run_id, job_type)
-        except Exception as e:  # whatever stops a job, its state must say so
-            _append_job_event(spark, root, job_id, job_type, "failed", batch_id, dataset_version, error=str(e))
-            row = (job_id, batch_id, "failed", str(e), None, None, None)
-        spark.createDataFrame([row], RESULT_SCHEMA).write.mode("append").parquet(f"{root}/results")
-    return spark.read.parquet(f"{root}/results").where(F.col("job_id") == job_id)
-
-
-def _has(spark: SparkSession, path: str, fmt: str = "parquet", **values: str) -> bool:
-    """Whether a table that this module appends to has a row with these values."""
-    written = read_or_none(spark, path, fmt)
-    if written is None:
-        return False
-    for column, value in values.items():
-        written = written.where(F.col(column) == value)
-    return written.limit(1).count() > 0
+    done = results(spark, root).read()
+    if done is not None and done.where((F.col("job_id") == job_id) & (F.col("job_status") == "completed")).count():
+        return
+    written = read_log(spark, f"{root}/job_events", JOB_EVENT_SCHEMA).where(F.col("job_id") == job_id)
+    states = [r["status"] for r in written.orderBy("event_at").select("status").collect()]
+    for status in ([] if states else ["queued"]) + ([] if states[-1:] == ["running"] else ["running"]):
+        _append_job_event(spark, root, job_id, job_type, status, batch_id, dataset_version)
+    try:
+        if refused:
+            raise TrainingError(refused)
+        if not _registration(spark, root, run_id):
+            _train(spark, tables_dir, root, job_id, run_id, batch_id, dataset_version, overrides, notes, triggered_at)
+        row = _announce(spark, tables_dir, root, job_id, run_id, job_type)
+    except Exception as e:  # whatever stops a job, its state must say so
+        _append_job_event(spark, root, job_id, job_type, "failed", batch_id, dataset_version, error=str(e))
+        row = (job_id, batch_id, "failed", str(e), None, None, None)
+    results(spark, root).merge(spark.createDataFrame([row], RESULT_SCHEMA))
+
+
+def registrations(spark: SparkSession, root: str) -> DataFrame:
+    """The models that jobs under ``root`` have registered."""
+    return read_log(spark, f"{root}/registrations", REGISTRATION_SCHEMA)
+
+
+def _registration(spark: SparkSession, root: str, run_id: str) -> bool:
+    return registrations(spark, root).where(F.col("run_id") == run_id).count() > 0
 
 
 def _registry(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    regs, appended = read_table(spark, tables_dir, "registrations"), read_or_none(spark, f"{root}/registrations")
-    return regs if appended is None else regs.unionByName(appended, allowMissingColumns=True)
+    return read_table(spark, tables_dir, "registrations").unionByName(registrations(spark, root), allowMissingColumns=True)
 
 
 def _train(spark: SparkSession, tables_dir: str, root: str, job_id: str, run_id: str, batch_id: int | None,
            dataset_version: str | None, overrides: str | dict | None, notes: str | None,
            triggered_at: datetime | None) -> None:
-    """Fit, save, log and register; the registration is written last."""
+    """Fit, evaluate, log, save and register."""
     started = time.time()
     b = resolve_request(spark, tables_dir, batch_id, dataset_version)
     m = train_batch(spark, tables_dir, b, overrides)
-    valid = tr.score(m.pipeline, m.prepared.where("is_validation"))
+    if m.prepared is None:
+        m.prepared, _ = prepare(spark, tables_dir, b)
+    valid = tr.score(m.model, m.prepared.where("is_validation"))
     rep = report(valid.select(F.lit(b).alias("batch_id"), F.col("fraud_score").alias("score"), "label"),
                  ["batch_id"]).first().asDict()
-    last = _registry(spark, tables_dir, root).agg(F.count(F.lit(1)).alias("n"), F.max("reg_id").alias("id")).first()
-    version = f"v{int(last['n']) + 1:03d}"
     metrics = {k: rep[k] for k in ["roc_auc", "pr_auc", "precision", "recall", "f1_score", "accuracy",
                                    "precision_threshold", "recall_threshold", "f1_threshold", "accuracy_threshold"]}
-    path = save_model(spark, m, f"{root}/models/{version}", metrics)
-    ds_version = read_batches(spark, tables_dir).where(F.col("id") == b).first()["dataset_version"]
-    if not _has(spark, f"{root}/run_log", run_id=run_id):
-        log = run_log_rows(run_id, m.settings, _summary(spark, m.prepared, b, ds_version),
-                           {"model_version": version, "job_id": job_id},
-                           {**metrics, "best_iteration": m.n_trees, "duration_seconds": time.time() - started})
-        spark.createDataFrame(log, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/run_log")
-    row = (int(last["id"] or 0) + 1, ds_version, b, rep["roc_auc"], "GBTClassifier", json.dumps(m.settings, sort_keys=True),
-           run_id, f"{path}/pipeline", f"{path}/metrics", notes, triggered_at)
-    spark.createDataFrame([row], REGISTRATION_SCHEMA).withColumn("registered_at", F.current_timestamp()).write.mode(
-        "append").parquet(f"{root}/registrations")
+    version = read_batches(spark, tables_dir).where(F.col("id") == b).first()["dataset_version"]
+    log = run_log_rows(run_id, m.settings, _summary(spark, m.prepared, b, version), {"job_id": job_id},
+                       {**metrics, "best_iteration": m.n_trees, "duration_seconds": time.time() - started})
+    _log(spark, root, run_id, log)
+    register(spark, tables_dir, root, m.model, metrics, {
+        "dataset_version": version, "training_batch_id": b, "primary_metric": rep["roc_auc"], "algorithm": "boosted trees",
+        "hyperparameters": json.dumps(m.settings, sort_keys=True), "run_id": run_id, "notes": notes,
+        "triggered_at": triggered_at and triggered_at.isoformat()})
 
 
-def _announce(spark: SparkSession, tables_dir: str, root: str, job_id: str, run_id: str, job_type: str) -> tuple:
-    """What follows a registration: statuses, the job's end and its messages. Returns the result row.
+def _log(spark: SparkSession, root: str, name: str, rows: list[tuple]) -> None:
+    keys = ("run_id", "kind", "key", "value")
+    create_once(spark, f"{root}/run_log/{name}.json", "\n".join(json.dumps(dict(zip(keys, r, strict=True))) for r in rows))
 
-    Statuses follow from the append-only log. Each registration writes a snapshot of all of them, and
-    the newest snapshot, with exactly one 'best', is the registry's current state.
+
+def register(spark: SparkSession, tables_dir: str, root: str, model: StoredModel, metrics: dict, about: dict) -> str:
+    """Save a model under the next free version and register it; returns the version.
+
+    Whoever creates the registration's file first has the version. A job that comes second takes the next one.
     """
-    statuses = cut_lineage(with_promotions(_registry(spark, tables_dir, root)))
-    reg = statuses.where(F.col("run_id") == run_id).orderBy(F.desc("reg_id")).first()
-    snapshot = int(reg["reg_rank"])
-    if not _has(spark, f"{root}/registry_status", snapshot=snapshot):
-        (statuses.select("reg_id", "model_version", "status").withColumn("snapshot", F.lit(snapshot)).coalesce(1)
-         .write.mode("append").partitionBy("snapshot").parquet(f"{root}/registry_status"))
+    while True:
+        number = len(names(spark, f"{root}/registrations")) + 1
+        last = _registry(spark, tables_dir, root).agg(
+            F.count(F.lit(1)).alias("n"), F.max("reg_id").alias("id"), F.unix_micros(F.max("registered_at")).alias("at")).first()
+        version = f"v{int(last['n']) + 1:03d}"
+        path = save_model(spark, model, f"{root}/models/{version}", metrics)
+        # Versions follow the order of registration, also when clocks differ.
+        at = max(time.time_ns() // 1000, (last["at"] or 0) + 1)
+        row = {"reg_id": int(last["id"] or 0) + 1, "registered_at": datetime.fromtimestamp(at // 10**6, timezone.utc).replace(
+            microsecond=at % 10**6).isoformat(), "model_path": path, "metrics_path": f"{path}/metrics.json", **about}
+        if create_once(spark, f"{root}/registrations/{number:09d}.json", json.dumps(row)):
+            return version
+
+
+def _announce(spark: SparkSession, tables_dir: str, root: str, job_id: str, run_id: str, job_type: str) -> tuple:
+    """What follows a registration: statuses, the job's end and its messages. Returns the result row."""
+    update_registry(spark, root, lambda: _registry(spark, tables_dir, root))
+    reg = with_promotions(_registry(spark, tables_dir, root)).where(F.col("run_id") == run_id).orderBy(F.desc("reg_id")).first()
+    _log(spark, root, f"{run_id}-version", [(run_id, "tag", "model_version", reg["model_version"])])
     body = {"model_version": reg["model_version"], "mlflow_run_id": run_id, "primary_metric": reg["primary_metric"]}
     messages = {"training_completed": {**body, "job_id": job_id}}
     if reg["promoted"]:
         messages["model_deployed"] = {**body, "model_path": reg["model_path"], "service": "inference-service"}
     for queue, fields in messages.items():
-        text = json.dumps({"event_type": queue, **fields}, sort_keys=True)
-        if not _has(spark, f"{root}/events", "json", queue=queue, body=text):
-            _publish(spark, root, queue, text)
-    if not _has(spark, f"{root}/job_events", job_id=job_id, status="completed"):
-        _append_job_event(spark, root, job_id, job_type, "completed", reg["training_batch_id"], reg["dataset_version"], run_id=run_id)
+        _publish(spark, root, queue, json.dumps({"event_type": queue, **fields}, sort_keys=True))
+    _append_job_event(spark, root, job_id, job_type, "completed", reg["training_batch_id"], reg["dataset_version"], run_id=run_id)
     return (job_id, reg["training_batch_id"], "completed", None, reg["model_version"], reg["primary_metric"],
             "best" if reg["promoted"] else "validated")
 
 
+def train_open_jobs(spark: SparkSession, tables_dir: str, root: str | None = None, at_once: int = 4) -> DataFrame:
+    """A new attempt at every job that never completed, ``at_once`` of them side by side.
+
+    Jobs whose batch can't be found or trained on fail for that reason, and the others go on.
+    """
+    root = root or new_run_dir(spark, "open-jobs")
+    events, batches = read_table(spark, tables_dir, "job_events"), read_batches(spark, tables_dir)
+    still_open = jobs.job_state(events).where("status != 'completed'").select("job_id", "job_type")
+    resolved = jobs.resolve(jobs.job_requests(events), batches).select("job_id", "resolved_batch_id", "dataset_version", "resolution")
+    state = sp.trainability(batches.select(F.col("id").alias("resolved_batch_id")).withColumnRenamed("resolved_batch_id", "batch_id"),
+                            sp.class_counts(read_txns(spark, tables_dir))).select(F.col("batch_id").alias("resolved_batch_id"), "trainable", "reason")
+    asked = still_open.join(resolved, "job_id").join(state, "resolved_batch_id", "left").collect()
+
+    def attempt(job) -> None:
+        refused = job["resolution"] if job["resolved_batch_id"] is None else None if job["trainable"] else job["reason"]
+        run_job(spark, tables_dir, root, job["job_id"], job["resolved_batch_id"], job["dataset_version"], job_type=job["job_type"], refused=refused)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(attempt, asked))
+    ids = still_open.select("job_id")
+    if not asked:
+        return spark.createDataFrame([], RESULT_SCHEMA).withColumnRenamed("status", "model_status")
+    _keep_job_table(spark, root)
+    statuses = update_registry(spark, root, lambda: _registry(spark, tables_dir, root)).select("model_version", F.col("status").alias("model_status"))
+    return results(spark, root).read().drop("status").join(ids, "job_id", "left_semi").join(statuses, "model_version", "left").select(
+        "job_id", "batch_id", "job_status", "error_message", "model_version", "primary_metric", "model_status")
+
+
 def _summary(spark: SparkSession, rows: DataFrame, batch_id: int, dataset_version: str | None) -> dict:
     r = rows.agg(
         F.count(F.lit(1)).alias("raw_rows"),
@@ -360,7 +444,7 @@ def run_log(spark: SparkSession, tables_dir: str, root: str | None = None) -> Da
     """The run table of a training run: parameters, dataset summary, features, tags and metrics."""
     root = root or new_run_dir(spark, "training")
     train_and_register(spark, tables_dir, root=root)
-    return spark.read.parquet(f"{root}/run_log")
+    return read_log(spark, f"{root}/run_log", RUN_LOG_SCHEMA)
 
 
 def retrain_if_drifted(spark: SparkSession, tables_dir: str, reference_batch_id: int | None = None,
@@ -442,7 +526,7 @@ def score_checked_requests(spark: SparkSession, tables_dir: str, checked: DataFr
     for u in used:
         reg = regs[u["champion_reg_id"]]
         m = train_batch(spark, tables_dir, reg["training_batch_id"], reg["hyperparameters"])
-        part = tr.score(m.pipeline, request_features(with_model.where(
+        part = tr.score(m.model, request_features(with_model.where(
             F.col("accepted") & (F.col("champion_reg_id") == reg["reg_id"])))).select(
             "request_id", "fraud_score", "prediction")
         scored = part if scored is None else scored.unionByName(part)

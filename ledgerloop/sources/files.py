@@ -61,3 +61,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def state_of(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of a table's files: another text once the table has changed."""
+    fs, target = _file_system(spark, path)
+    files = fs.listFiles(target, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
+    return "\n".join(sorted(found))

@@ -1,8 +1,8 @@
 """Scoring requests as a stream, switching models when the champion changes.
 
 Each micro-batch of requests is validated and every accepted request gets the model that was
-champion when it arrived. Fitted pipelines stay loaded in the process between micro-batches and a
-new champion's pipeline is loaded the first time a request needs it, so a promotion takes effect
+champion when it arrived. Fitted models stay loaded in the process between micro-batches and a
+new champion's model is loaded the first time a request needs it, so a promotion takes effect
 without restarting the stream. Results are written per micro-batch id, so a replay after a restart
 replaces its own rows and no request is scored twice.
 """

@@ -11,12 +11,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloop.operators import jobs, split
+from ledgerloop.operators import boosting, jobs, split
 from ledgerloop.operators import training as tr
 from ledgerloop.operators.features import exact_medians, feature_frame
 from ledgerloop.operators.operations import validate_request_bodies
 from ledgerloop.operators.registry import champion_asof, with_promotions
 from ledgerloop.plans import drift, features, models, monitoring, registry
+from ledgerloop.sources.keyed_table import KeyedTable
 from ledgerloop.streaming import runner
 from ledgerloop.streaming.events import stream_lifecycle_events
 from ledgerloop.streaming.monitor import stream_drift_monitor
@@ -137,8 +138,8 @@ def test_prepared_data_keep_what_was_fitted(spark, tables, scratch):
 
 
 def test_best_round_stops_after_patience_without_a_gain():
-    assert tr.best_round([0.5, 0.6, 0.6, 0.6], patience=2) == (2, 4)
-    assert tr.best_round([0.5, 0.6, 0.7], patience=5) == (3, 3)
+    assert boosting.best_round([0.5, 0.6, 0.6, 0.6], patience=2) == (2, 4)
+    assert boosting.best_round([0.5, 0.6, 0.7], patience=5) == (3, 3)
 
 
 def test_training_does_not_depend_on_the_layout_of_the_rows(spark, tables):
@@ -146,8 +147,8 @@ def test_training_does_not_depend_on_the_layout_of_the_rows(spark, tables):
     settings = tr.resolve_settings({"iterations": 5, "depth": 3})
     scores = []
     for n in (1, 7):
-        model = tr.fit(spark, rows.repartition(n, "amount"), fitted, settings)
-        scores.append({r["line_no"]: r["fraud_score"] for r in tr.score(model.pipeline, rows).collect()})
+        model = tr.fit(rows.repartition(n, "amount"), fitted, settings)
+        scores.append({r["line_no"]: r["fraud_score"] for r in tr.score(model.model, rows).collect()})
         assert max(auc for _, auc in model.iteration_auc) == model.validation_auc > 0.5
     assert scores[0] == scores[1]
 
@@ -168,18 +169,51 @@ def test_a_stopped_training_job_registers_once(spark, tables, scratch, monkeypat
             run()
     first, again = run().collect(), run().collect()
     assert first == again and [r["job_status"] for r in first] == ["completed"] and first[0]["model_version"] == "v002"
-    assert spark.read.parquet(f"{scratch}/jobs/registrations").count() == 1
-    log = spark.read.parquet(f"{scratch}/jobs/run_log")
+    assert models.registrations(spark, f"{scratch}/jobs").count() == 1
+    log = spark.read.json(f"{scratch}/jobs/run_log")
     assert log.count() == log.dropDuplicates(["run_id", "kind", "key"]).count() > 20
-    assert spark.read.parquet(f"{scratch}/jobs/registry_status").where("status = 'best'").count() == 1
+    assert KeyedTable(spark, f"{scratch}/jobs/registry", ["reg_id"]).read().where("status = 'best'").count() == 1
+    assert [r["status"] for r in KeyedTable(spark, f"{scratch}/jobs/jobs", ["job_id"]).read().collect()] == ["completed"]
 
 
-def test_any_error_ends_a_job_as_failed(spark, tables, scratch, monkeypatch):
-    monkeypatch.setattr(models, "save_model", lambda *_: 1 / 0)
-    got = models.train_and_register(spark, tables, batch_id=2, overrides={"iterations": 2, "depth": 2}, root=f"{scratch}/jobs").first()
+def test_any_error_ends_a_job_as_failed_and_it_can_be_tried_again(spark, tables, scratch, monkeypatch):
+    run = lambda: models.train_and_register(spark, tables, batch_id=2, overrides={"iterations": 2, "depth": 2}, root=f"{scratch}/jobs").first()
+    with monkeypatch.context() as patched:
+        patched.setattr(models, "save_model", lambda *_: 1 / 0)
+        got = run()
     assert got["job_status"] == "failed" and "division" in got["error_message"]
-    states = spark.read.parquet(f"{scratch}/jobs/job_events").select("status").collect()
-    assert sorted(r["status"] for r in states) == ["failed", "queued", "running"]
+    states = lambda: sorted(r["status"] for r in spark.read.json(f"{scratch}/jobs/job_events").select("status").collect())
+    assert states() == ["failed", "queued", "running"]
+    assert run()["job_status"] == run()["job_status"] == "completed"
+    assert states() == ["completed", "failed", "queued", "running", "running"]
+
+
+def test_parallel_jobs_get_distinct_versions(spark, tables, scratch):
+    """Jobs without a batch, with an unknown one and with one that can be trained on; the first batch is asked for three times."""
+    asked = [("a", 1, None), ("b", 1, None), ("c", 2, None), ("d", 99, None), ("e", None, "none"), ("f", None, "d1"), ("g", 1, None)]
+    rows = [(f"train_{j}", "training", "failed" if j == "a" else "completed" if j == "g" else "running", START + timedelta(days=1), b, v, None, None, None)
+            for j, b, v in asked]
+    save(spark.createDataFrame(rows, "job_id string, job_type string, status string, event_at timestamp, batch_id long, dataset_version string, "
+                                     "error_message string, run_id string, task_id string"), tables, "job_events")
+    found = {r["job_id"][-1]: r for r in models.train_open_jobs(spark, tables, f"{scratch}/open").collect()}
+    assert {j: (r["batch_id"], r["error_message"]) for j, r in found.items()} == {
+        "a": (1, None), "b": (1, None), "c": (2, None), "d": (None, "unknown_batch"), "e": (None, "unresolved"), "f": (2, None)}
+    trained = [found[j] for j in "abcf"]
+    assert sorted(r["model_version"] for r in trained) == ["v002", "v003", "v004", "v005"]
+    assert found["a"]["primary_metric"] == found["b"]["primary_metric"] > 0.5
+    kept = models.registrations(spark, f"{scratch}/open").collect()
+    assert len({r["reg_id"] for r in kept}) == len({r["model_path"] for r in kept}) == 4
+    assert KeyedTable(spark, f"{scratch}/open/registry", ["reg_id"]).read().where("status = 'best'").count() == 1
+    again = {r["job_id"][-1]: r["model_version"] for r in models.train_open_jobs(spark, tables, f"{scratch}/open").collect()}
+    assert again == {j: r["model_version"] for j, r in found.items()}
+
+
+def test_boosting_gives_the_same_trees_from_one_block_and_from_many(spark, tables):
+    rows, fitted = models.prepare(spark, tables, 1)
+    x = rows.selectExpr(f"{fitted.features_array_sql()} AS x", "label", "xxhash64(line_no) AS key")
+    settings = tr.resolve_settings({"iterations": 4, "depth": 3})
+    one, many = (boosting.boost(x.repartition(5), None, settings, 30, size) for size in (1_000, 80))
+    assert one == many and len(one.trees) == 4
 
 
 def test_a_micro_batch_interrupted_while_writing_is_written_again_and_read_once(spark, scratch):
