@@ -18,9 +18,9 @@ from ledgerloop.operators.operations import validate_request_bodies
 from ledgerloop.operators.registry import champion_asof, with_promotions
 from ledgerloop.plans import drift, features, models, monitoring, registry
 from ledgerloop.sources.keyed_table import KeyedTable
-from ledgerloop.streaming import runner
+from ledgerloop.streaming import monitor, runner
 from ledgerloop.streaming.events import stream_lifecycle_events
-from ledgerloop.streaming.monitor import stream_drift_monitor
+from ledgerloop.streaming.monitor import stream_auto_retrain, stream_drift_monitor
 
 START = datetime(2024, 3, 1)
 TXN = ("batch_id long, line_no long, step long, type string, amount double, nameOrig string, oldbalanceOrg double, newbalanceOrig double, "
@@ -244,6 +244,40 @@ def test_streams_give_the_same_from_one_file_and_from_many(spark, tables, scratc
     assert decisions[1] == (4, "same_batch") and decisions[77] == (5, "unknown_batch") and decisions[2][0] == 1
 
 
+def test_retraining_decides_the_same_after_a_stop_at_any_write(spark, tables, scratch, monkeypatch):
+    """Batches 2 and 3 differ from the champion's batch; message ids exceed 32 bits."""
+    shifted = transactions(spark, 3, 300, dest=900.0).withColumn("amount", F.col("amount") * 50).withColumn("oldbalanceOrg", F.lit(7.0))
+    second = transactions(spark, 2, 300).withColumn("amount", F.col("amount") * 50)
+    folder = f"{scratch}/shifted"
+    save(transactions(spark, 1, 300).unionByName(second).unionByName(shifted), folder, "txns")
+    cat = spark.read.parquet(f"{tables}/batches.parquet")
+    save(cat.unionByName(cat.where("id = 2").withColumn("id", F.lit(3).cast("long"))), folder, "batches")
+    save(spark.read.parquet(f"{tables}/registrations.parquet"), folder, "registrations")
+    body = lambda b: json.dumps({"event_type": "data_ingested", "batch_id": b, "dataset_version": "d1"})
+    rows = [(2**40 + i, "data_ingested", START + timedelta(days=1, hours=i), body(b)) for i, b in enumerate((2, 3, 2, 1))]
+    save(spark.createDataFrame(rows, "msg_id long, queue string, delivered_at timestamp, body string"), folder, "bus_messages")
+    monkeypatch.setattr(models.tr, "DEFAULTS", {**models.tr.DEFAULTS, "iterations": 3, "depth": 2})
+    result = lambda root: sorted(map(str, stream_auto_retrain(spark, folder, f"{scratch}/{root}").drop("primary_metric").collect()))
+    want = result("whole")
+    assert sum("decision='retrain'" in r and "completed" in r for r in want) >= 2
+
+    for where, name in ((models, "train_and_register"), (monitor, "write_micro_batch")):
+        original, calls = getattr(where, name), []
+
+        def stop_after(*args, original=original, calls=calls, **kwargs):
+            out = original(*args, **kwargs)
+            calls.append(1)
+            if len(calls) == 1:
+                raise RuntimeError("stopped")
+            return out
+
+        with monkeypatch.context() as patched:
+            patched.setattr(where, name, stop_after)
+            with pytest.raises(Exception, match="stopped"):
+                result(name)
+        assert result(name) == want
+
+
 def test_split_and_summary_of_a_batch_agree(spark, tables):
     sizes = {r["batch_id"]: r["validation_rows"] for r in features.dataset_summary(spark, tables).collect()}
     drawn = features.stratified_split(spark, tables).where("is_validation").groupBy("batch_id").count().collect()
