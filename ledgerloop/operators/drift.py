@@ -246,7 +246,8 @@ class DriftRun:
     ``features`` holds the rows of every batch involved. Either ``reference`` names one batch that
     every batch in ``features`` is compared with, or ``pairs`` maps ``batch_id`` (current) to
     ``reference_batch_id``, with ``n_pairs`` its checked size. A current batch without rows is
-    compared as zero rows: null rates and uniform shares.
+    compared as zero rows: null rates and uniform shares. With ``state``, a kept ``reference_state`` of the
+    reference batch, the batch's rows aren't read; ``current_ids`` then says what is compared.
 
     One reference: its edges (11 features x at most ``bins + 1`` doubles) are computed from the
     reference rows alone and inlined as literals, so the main pass is a scan, a projection and
@@ -257,7 +258,8 @@ class DriftRun:
     KEYS = ["batch_id", "reference_batch_id"]
 
     def __init__(self, features: DataFrame, reference: int | None = None, pairs: DataFrame | None = None,
-                 bins: int = DEFAULT_BINS, n_pairs: int | None = None, current_ids: DataFrame | None = None):
+                 bins: int = DEFAULT_BINS, n_pairs: int | None = None, current_ids: DataFrame | None = None,
+                 state: DataFrame | None = None):
         if (reference is None) == (pairs is None):
             raise ValueError("give either one reference batch or a pairs table")
         self.bins = bins
@@ -265,14 +267,16 @@ class DriftRun:
         ref_edge_cols = [F.col(f"edges__{c}").alias(f"ref_edges__{c}") for c in FEATURES]
         if reference is not None:
             ref = F.lit(reference).cast("long")
-            edges_row = wide_edges(features.where(F.col("batch_id") == ref), bins).first()
+            if state is not None:
+                features = features.where(F.col("batch_id") != ref)
+            edges_row = (wide_edges(features.where(F.col("batch_id") == ref), bins) if state is None else state).first()
             literals = edges_literals(edges_row)
             summary = materialize(summarize(features.withColumns({"reference_batch_id": ref, **literals}),
                                             self.KEYS, bins))
             # Current batches default to those with rows; a given id list may include empty ones.
             self.pairs = summary.select(*self.KEYS) if current_ids is None else current_ids.select(
                 "batch_id", ref.alias("reference_batch_id"))
-            ref_summary = summary.where(F.col("batch_id") == ref)
+            ref_summary = summary.where(F.col("batch_id") == ref) if state is None else state
             refcols = _ref_columns(ref_summary).withColumns(
                 {f"ref_{k}": v for k, v in literals.items()}
             )
@@ -414,11 +418,21 @@ def profiles(features: DataFrame, bins: int = DEFAULT_BINS, n_batches: int | Non
     The batch's edges come from its own min and max; one join of rows to their batch's edges
     (broadcast when ``n_batches`` is checked small) and one aggregation.
     """
+    return profile_of(reference_state(features, bins, n_batches))
+
+
+def reference_state(features: DataFrame, bins: int = DEFAULT_BINS, n_batches: int | None = None) -> DataFrame:
+    """Per batch everything that later checks need to compare others with it: its edges, counts, means and rates."""
     edges = wide_edges(features, bins)
     small = n_batches is not None and n_batches <= BROADCAST_PAIRS_LIMIT
     params = edges.select("batch_id", *param_columns())
     rows = features.join(F.broadcast(params) if small else params, "batch_id")
-    summary = summarize(rows, ["batch_id"], bins).join(edges, "batch_id")
+    return summarize(rows, ["batch_id"], bins).join(edges, "batch_id")
+
+
+def profile_of(state: DataFrame) -> DataFrame:
+    """The drift profile of each batch with a ``reference_state``."""
+    summary = state
     summary = summary.withColumns({
         f"cc__{c}": F.expr(_trim_counts_sql(_q("counts__" + c), _q("edges__" + c))) for c in FEATURES
     })

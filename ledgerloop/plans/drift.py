@@ -19,6 +19,11 @@ def _reference(spark: SparkSession, tables_dir: str, ref_batch_id: int | None) -
     return ref_batch_id if ref_batch_id is not None else smallest_batch_id(read_batches(spark, tables_dir))
 
 
+def _landed_reference(spark: SparkSession, tables_dir: str, ref_batch_id: int | None) -> int | None:
+    """The given batch, else the smallest that has rows, whatever the catalog holds."""
+    return ref_batch_id if ref_batch_id is not None else read_txns(spark, tables_dir).agg(F.min("batch_id")).first()[0]
+
+
 def single_reference_run(
     spark: SparkSession, tables_dir: str, ref_batch_id: int | None = None, bins: int = drift.DEFAULT_BINS
 ) -> drift.DriftRun:
@@ -101,7 +106,7 @@ def drift_vs_previous_batch(spark: SparkSession, tables_dir: str,
 
 def drift_by_client(spark: SparkSession, tables_dir: str, ref_batch_id: int | None = None) -> DataFrame:
     """Drift from the reference batch for each client's pooled rows (batch_id null) and for each of its batches."""
-    ref = _reference(spark, tables_dir, ref_batch_id)
+    ref = _landed_reference(spark, tables_dir, ref_batch_id)
     features = feature_frame(read_txns(spark, tables_dir))
     client = F.regexp_replace(F.regexp_replace("client_id", r"^\s+|\s+$", ""), " ", "_").alias("client_id")
     catalog = read_batches(spark, tables_dir).select(F.col("id").alias("batch_id"), client)
@@ -111,7 +116,7 @@ def drift_by_client(spark: SparkSession, tables_dir: str, ref_batch_id: int | No
         "pool": F.bitwise_not(F.min("batch_id").over(same)), "size": F.count(F.lit(1)).over(same)}))
     pooled = features.join(owners.select("batch_id", "pool"), "batch_id").withColumn("batch_id", F.col("pool")).drop("pool")
     both = features.unionByName(pooled.select(*features.columns))
-    verdict = drift.DriftRun(both, reference=ref).verdict()
+    verdict = drift.DriftRun(both, reference=-1 if ref is None else ref).verdict()
     groups = owners.selectExpr("client_id", "batch_id", "batch_id AS key", "1L AS batches_count").unionByName(
         owners.selectExpr("client_id", "CAST(NULL AS BIGINT) AS batch_id", "pool AS key", "size AS batches_count").distinct())
     return groups.join(verdict.withColumnRenamed("batch_id", "key"), "key").select(
@@ -122,12 +127,12 @@ def drift_by_client(spark: SparkSession, tables_dir: str, ref_batch_id: int | No
 def type_drift(spark: SparkSession, tables_dir: str, ref_batch_id: int | None = None,
                psi_threshold: float = drift.PSI_THRESHOLD) -> DataFrame:
     """How far each batch's mix of transaction types has moved from the reference batch's."""
-    ref = _reference(spark, tables_dir, ref_batch_id)
+    ref = _landed_reference(spark, tables_dir, ref_batch_id)
     counts = read_txns(spark, tables_dir).groupBy("batch_id", "type").agg(F.count(F.lit(1)).alias("n"))
     entries = F.collect_list(F.when(F.col("type").isNotNull(), F.struct("type", "n")))
     batches = cut_lineage(counts.groupBy("batch_id").agg(
         F.map_from_entries(entries).alias("cur"), F.expr("CAST(coalesce(sum(IF(type IS NOT NULL, n, 0)), 0) AS BIGINT)").alias("typed_rows")))
-    base = F.broadcast(batches.where(F.col("batch_id") == ref).select(  # one row
+    base = F.broadcast(batches.where(F.col("batch_id") == F.lit(ref)).select(  # one row
         F.lit(True).alias("_one"), F.col("cur").alias("ref"), F.col("typed_rows").alias("ref_rows")))
     joined = batches.withColumn("_one", F.lit(True)).join(base, "_one").withColumn(
         "types", F.expr("array_sort(array_union(map_keys(cur), map_keys(ref)))"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,3 +166,21 @@ def resent_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.join(found, "upload_id", "left").select(
         "upload_id", F.coalesce("lines_count", F.lit(0)).alias("lines_count"), F.coalesce("repeated_lines", F.lit(0)).alias("repeated_lines"),
         "source_upload_id")
+
+
+def late_rows(spark: SparkSession, tables_dir: str, max_delay_hours: int = 24, root: str | None = None) -> DataFrame:
+    """Per catalogued batch, how many of its rows are more than ``max_delay_hours`` older than the batch.
+
+    Steps count hours from the start of 2024-03. The late rows themselves are written unchanged under ``root``.
+    """
+    path = f"{root or new_run_dir(spark, 'late')}/late_rows"
+    first = int(datetime(2024, 3, 1, tzinfo=timezone.utc).timestamp()) * 1_000_000
+    hour = F.floor((F.unix_micros("created_at") - first) / 3_600_000_000).cast("long") + 1
+    hours = read_table(spark, tables_dir, "batches").select(F.col("id").alias("batch_id"), hour.alias("batch_hour"))
+    txns = read_table(spark, tables_dir, "txns")
+    late = F.coalesce(F.col("step") < F.col("batch_hour") - max_delay_hours, F.lit(False))
+    txns.join(hours, "batch_id").where(late).select(*txns.columns).write.parquet(path)
+    sizes = txns.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_count"))
+    found = spark.read.parquet(path).groupBy("batch_id").agg(F.count(F.lit(1)).alias("late_rows"), F.min("step").alias("earliest_step"))
+    return hours.join(sizes, "batch_id", "left").join(found, "batch_id", "left").fillna(0, ["rows_count", "late_rows"]).select(
+        "batch_id", "batch_hour", "rows_count", "late_rows", "earliest_step")

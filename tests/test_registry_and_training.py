@@ -6,17 +6,20 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloop.operators import boosting, jobs, split
+from ledgerloop.operators import stored_models as sm
 from ledgerloop.operators import training as tr
 from ledgerloop.operators.features import exact_medians, feature_frame
 from ledgerloop.operators.operations import validate_request_bodies
 from ledgerloop.operators.registry import champion_asof, with_promotions
-from ledgerloop.plans import drift, features, models, monitoring, registry
+from ledgerloop.plans import drift, features, models, monitoring, registry, runs, stored_models
 from ledgerloop.sources.keyed_table import KeyedTable
 from ledgerloop.streaming import monitor, runner
 from ledgerloop.streaming.events import stream_lifecycle_events
@@ -278,6 +281,44 @@ def test_retraining_decides_the_same_after_a_stop_at_any_write(spark, tables, sc
         assert result(name) == want
 
 
+def test_a_second_check_does_not_read_the_reference_batch(spark, tables, scratch):
+    first = monitoring.monitor_batches(spark, tables, root=f"{scratch}/checks").collect()
+    other = f"{scratch}/without"
+    save(transactions(spark, 2, 300), other, "txns")
+    save(spark.read.parquet(f"{tables}/batches.parquet"), other, "batches")
+    assert monitoring.monitor_batches(spark, other, root=f"{scratch}/checks").collect() == first and first[0]["reference_positive_rate"] > 0
+
+
+def test_the_first_catalogued_batch_may_have_no_rows(spark, tables, scratch):
+    save(transactions(spark, 2, 300), f"{scratch}/late", "txns")
+    save(spark.read.parquet(f"{tables}/batches.parquet"), f"{scratch}/late", "batches")
+    assert [(r["batch_id"], r["psi"]) for r in drift.type_drift(spark, f"{scratch}/late").collect()] == [(2, 0.0)]
+    assert {r["max_feature_psi"] for r in drift.drift_by_client(spark, f"{scratch}/late").collect()} == {0.0}
+
+
+def test_history_trains_on_older_batches_and_runs_are_compared(spark, tables, scratch):
+    settings = {"iterations": 4, "depth": 3}
+    got = runs.train_on_history(spark, tables, overrides=settings).collect()
+    assert [(r["batch_id"], r["n_training_batches"], r["n_training_rows"], r["n_rows"], r["n_positive"]) for r in got] == [(2, 1, 300, 300, 60)]
+    assert got[0]["roc_auc"] > 0.5
+    other = f"{scratch}/dealt"
+    save(spark.read.parquet(f"{tables}/batches.parquet"), other, "batches")
+    spark.read.parquet(f"{tables}/txns.parquet").repartition(5, "amount").write.parquet(f"{other}/txns.parquet")
+    assert runs.train_on_history(spark, other, overrides=settings).collect() == got
+    log = spark.createDataFrame([("a", "param", "depth", "3"), ("b", "metric", "roc_auc", "0.5"), ("a", "tag", "x", "y")], models.RUN_LOG_SCHEMA)
+    assert sorted(map(tuple, runs.side_by_side(log).collect())) == [("a", "3", None), ("b", None, "0.5")]
+
+
+def test_calibration_deciles_are_those_of_all_scores(spark, small_dir):
+    found = stored_models.calibration_by_batch(spark, small_dir).collect()
+    champion = registry.lookup_models(spark, small_dir).first()["reg_id"]
+    model = sm.load(spark.read.parquet(f"{small_dir}/models.parquet").where(F.col("reg_id") == champion), spark.read.parquet(f"{small_dir}/model_trees.parquet"))[0]
+    rows = sm.with_score(feature_frame(spark.read.parquet(f"{small_dir}/txns.parquet")).where("label IS NOT NULL"), model).collect()
+    scores = sorted(r["fraud_score"] for r in rows)
+    want = Counter((r["batch_id"], 1 + 10 * bisect_left(scores, r["fraud_score"]) // len(scores)) for r in rows)
+    assert {(r["batch_id"], r["decile"]): r["n_rows"] for r in found} == want
+
+
 def test_split_and_summary_of_a_batch_agree(spark, tables):
     sizes = {r["batch_id"]: r["validation_rows"] for r in features.dataset_summary(spark, tables).collect()}
     drawn = features.stratified_split(spark, tables).where("is_validation").groupBy("batch_id").count().collect()
