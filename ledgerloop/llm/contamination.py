@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloop.llm.memo import slices
+from ledgerloop.llm.memo import held, slices
 from ledgerloop.llm.tables import read_documents
 from ledgerloop.sources.tables import read_table
 
@@ -163,6 +163,7 @@ def search(text: Column, phrases: Phrases, shard_chars: int = 4_000_000) -> Colu
     """What ``_shard`` finds in each text; the texts of a batch are dealt into shards."""
 
     def column(batch: pd.Series) -> pd.DataFrame:
+        held("phrases", lambda: None)
         texts = [t or "" for t in batch]
         rows = [row for a, b in slices(texts, shard_chars) for row in _shard(phrases, texts[a:b])]
         return pd.DataFrame(rows, columns=["n_words", "firsts", "afters", "items", "cut"])

@@ -15,19 +15,21 @@ get equal results; if nothing can be learned (no labelled row), every document i
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloop.llm.memo import Memo, slices
+from ledgerloop.llm.memo import Memo, held, slices
 from ledgerloop.llm.tables import read_documents
 
-WORD = re.compile(r"[^\W\d_]{1,16}")
+#: Characters such as ½, ² and Ⅳ: word characters for regular expressions, but no letters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+WORD = re.compile(f"[^\\W\\d_{NUMERALS}]{{1,16}}")
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 RESULT = "lang_pred string, score double, positions map<string,long>"
@@ -181,11 +183,6 @@ class _Reader:
         return sums
 
 
-@lru_cache(1)
-def _reader(model: LanguageModel) -> _Reader:
-    return _Reader(model)
-
-
 def identify(text: Column, model: LanguageModel) -> Column:
     """The language of a text, its score, and how many byte positions were labelled as each language."""
     names = np.array([*model.languages, UNDETERMINED], object)
@@ -196,7 +193,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
             if not model.languages:
                 yield pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0, "positions": [{}] * len(texts)})
                 continue
-            reader, n = _reader(model), len(model.languages)
+            reader, n = held(model, lambda: _Reader(model)), len(model.languages)
             sums = np.concatenate([np.zeros((0, 3 * n)), *(reader(texts[a:b]) for a, b in slices(texts))])
             positions = sums[:, n : 2 * n].sum(1)
             best = np.where(positions > 0, sums[:, :n].argmax(1), n)

@@ -6,7 +6,8 @@ earlier in the same document) has a Jaccard similarity of ``SIMILARITY`` or more
 line of fewer than five words is the whole line, so it goes if an earlier one has the same words.
 
 Blank lines stay, and so do short lines that give a text its structure: indented ones, as in source
-code, those that end in a semicolon, an opening bracket or "):", and those without a letter or digit.
+code, those that end in a semicolon, an opening bracket or "):", and those without a letter or digit. Pass
+``structure=None`` to compare every line but the blank ones.
 
 1. Lines whose very words stood earlier are found by hash and take no part in the rest.
 2. Words are counted in hash classes over all documents. Each line's runs are ordered by how rare
@@ -15,7 +16,7 @@ code, those that end in a semicolon, an opening bracket or "):", and those witho
 4. Each line is compared with the first holder of each run that it shares. This settles near copies,
    however many there are, with one comparison or a few each.
 5. Lines that this didn't settle are compared with every earlier holder that passes the length and
-   positional filters.
+   positional filters, and whose runs, marked as bits in a few numbers, don't differ in too many bits.
 
 Runs that many lines hold are dealt over several tasks in step 3; later steps join on keys that
 Spark splits if they are skewed.
@@ -38,6 +39,7 @@ STRUCTURE = (
     r"^(?=\s*+(?:\S++\s*+){0,4}+$)(?!.*[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{5})"
     r"(?:[ \t]|[^\p{L}\p{N}]*+$|.*(?:[{(\[;]|\):)\s*$)"
 )
+MARKS = 4
 CLASSES = 1 << 16
 SPREAD = 64
 #: A hash keeps its lower 57 bits; the 6 bits above hold the rarity.
@@ -45,7 +47,11 @@ LOW = (1 << 57) - 1
 
 
 def _words(text: str) -> Column:
-    return F.array_remove(F.split(text, r"\s+"), "")
+    """The words of a text. Splitting at blanks alone is much faster, and enough for most texts."""
+    other = F.lit(False)
+    for space in "\t\n\v\f\r":
+        other |= F.contains(text, F.lit(space))
+    return F.array_remove(F.when(other, F.split(text, r"\s+")).otherwise(F.split(text, " ")), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -55,7 +61,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _rarity(docs: DataFrame) -> tuple[Column, int]:
     """How often the words of each hash class occur, as powers of two; and the power from which a run may be a hot key."""
-    word = F.explode(F.split("text", r"\s+")).alias("word")
+    word = F.explode(_words("text")).alias("word")
     of = F.pmod(F.xxhash64("word"), F.lit(CLASSES)).alias("class")
     counts = {r["class"]: r["n"] for r in docs.select(word).groupBy(of).agg(F.count("*").alias("n")).collect()}
     powers = [counts.get(k, 0).bit_length() for k in range(CLASSES)]
@@ -97,19 +103,30 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return both.select("doc_id", "line", "of_doc", "of_line", likeness.alias("similarity")).filter(F.col("similarity") >= SIMILARITY - 1e-9)
 
 
-def _copies(docs: DataFrame) -> DataFrame:
+def _copies(docs: DataFrame, structure: str | None) -> DataFrame:
     """(doc_id, line, of_doc, of_line) of lines whose very words stood earlier."""
-    hashed = _lines(docs).filter(~F.col("text").rlike(STRUCTURE)).select("doc_id", "line", F.xxhash64("words").alias("h1"), F.xxhash64("words", F.lit(1)).alias("h2"))
+    size = F.size("words")
+    compared = size > 0 if structure is None else (size >= RUN) | ~F.col("text").rlike(structure)
+    hashed = _lines(docs).filter(compared).select("doc_id", "line", F.xxhash64("words").alias("h1"), F.xxhash64("words", F.lit(1)).alias("h2"))
     place = F.struct("doc_id", "line")
     firsts = hashed.groupBy("h1", "h2").agg(F.min(place).alias("of"), F.max(place).alias("last")).filter("of != last").drop("last")
     return hashed.join(firsts, ["h1", "h2"]).filter(place > F.col("of")).select("doc_id", "line", F.col("of.doc_id").alias("of_doc"), F.col("of.line").alias("of_line"))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def _marks(runs: Column) -> list[Column]:
+    """``MARKS`` numbers in which each run sets one bit; two sets differ in at least as many runs as their marks in bits."""
+    def mark(k: int) -> Column:
+        mine = F.filter(runs, lambda r: F.pmod(F.shiftright(r, 6), F.lit(MARKS)) == k)
+        return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, r: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), r.bitwiseAND(63).cast("int"))))
+
+    return [mark(k) for k in range(MARKS)]
+
+
+def repeated_lines(docs: DataFrame, structure: str | None = STRUCTURE) -> DataFrame:
     """(doc_id, line, of_doc, of_line, similarity): each line to remove, with an earlier one that is similar."""
     powers, hot = _rarity(docs)
     place = ["doc_id", "line"]
-    copies = stored(_copies(docs), "line-copies")
+    copies = stored(_copies(docs, structure), "line-copies")
     once = _shared(_runs(_lines(docs).filter(F.size("words") >= RUN), powers), hot).join(copies.select(*place), place, "left_anti")
     once = stored(once, "line-runs")
     several = once.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct(*place, "size")).alias("first")).filter("n > 1")
@@ -127,10 +144,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     settled = stored(_similar(pairs, lines), "line-settled")
     free_shuffles(docs.sparkSession)
 
-    open_rows = shared.join(settled.select(*place).distinct(), place, "left_anti")
-    of = shared.select("run", *[F.col(c).alias(f"of_{c.replace('doc_id', 'doc')}") for c in (*place, "size", "place")])
+    marked = lines.select(*place, F.array(*_marks(F.col("runs"))).alias("marks"))
+    held = stored(shared.join(marked, place).drop("first"), "line-marks")
+    open_rows = held.join(settled.select(*place).distinct(), place, "left_anti")
+    of = held.select("run", *[F.col(c).alias(f"of_{c.replace('doc_id', 'doc')}") for c in (*place, "size", "place", "marks")])
     needed = F.ceil((F.col("size") + F.col("of_size")) * SIMILARITY / (1 + SIMILARITY) - 1e-9)
     possible = F.least(F.col("size") - F.col("place"), F.col("of_size") - F.col("of_place")) >= needed
+    differ = sum((F.bit_count(F.col("marks")[k].bitwiseXOR(F.col("of_marks")[k])) for k in range(MARKS)), F.lit(0))
+    possible &= differ <= F.col("size") + F.col("of_size") - 2 * needed
     rest = open_rows.join(of, (open_rows["run"] == of["run"]) & is_later & long_enough(F.col("size"), F.col("of_size")) & possible)
     rest = rest.select(*place, "of_doc", "of_line").distinct()
     found = copies.withColumn("similarity", F.lit(1.0)).union(settled).union(_similar(rest, lines))
@@ -146,9 +167,9 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return removed.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
 
 
-def drop_repeated(docs: DataFrame) -> DataFrame:
+def drop_repeated(docs: DataFrame, structure: str | None = STRUCTURE) -> DataFrame:
     """Documents without their repeated lines; a document of which no line is left goes."""
-    removed = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias("_removed_lines"))
+    removed = repeated_lines(docs, structure).groupBy("doc_id").agg(F.collect_list("line").alias("_removed_lines"))
     joined = docs.join(removed, "doc_id", "left")
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed_lines", i))
     text = F.when(F.col("_removed_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))

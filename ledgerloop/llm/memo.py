@@ -7,7 +7,7 @@ that isn't in it is computed, and results are the same for any limit.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from typing import Any
 
 
@@ -40,6 +40,18 @@ class Memo:
             yield found[at : (at := at + len(group))]
 
 
+_held: tuple[Hashable, Any] | None = None
+
+
+def held(key: Hashable, make: Callable[[], Any]) -> Any:
+    """The object that ``make`` makes for this key. A Python worker keeps one at a time: the tables of an earlier job make room."""
+    global _held
+    if _held is None or _held[0] != key:
+        _held = None
+        _held = key, make()
+    return _held[1]
+
+
 def slices(texts: Sequence[str], chars: int = 400_000) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of texts with about so many characters each (a long text stays whole)."""
     start = size = 0

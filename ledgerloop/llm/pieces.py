@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from ledgerloop.llm.memo import Memo, slices
+from ledgerloop.llm.memo import Memo, held, slices
 from ledgerloop.llm.tables import read_documents
 
 BLANK = "▁"
@@ -151,11 +151,6 @@ class Encoder:
                 yield np.stack([rows[:, 0], begins[rows[:, 1] + offset], ends[rows[:, 2] + offset - 1]], 1)
 
 
-@lru_cache(2)
-def _encoder(path: str) -> Encoder:
-    return Encoder(path)
-
-
 @lru_cache(2)
 def _library(path: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=path)
@@ -165,7 +160,7 @@ def encode(text: Column, model: str) -> Column:
     """Piece ids of a text, for each the source bytes ``begins`` up to ``ends``, and the text they decode to."""
 
     def column(texts: pd.Series) -> pd.DataFrame:
-        rows = list(_encoder(model)([t or "" for t in texts]))
+        rows = list(held(("pieces", model), lambda: Encoder(model))([t or "" for t in texts]))
         found = pd.DataFrame({name: [r[:, k] for r in rows] for k, name in enumerate(("ids", "begins", "ends"))})
         return found.assign(decoded=[_library(model).decode(r[:, 0].tolist()) if len(r) else "" for r in rows])
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloop.llm.components import connected
+from ledgerloop.llm.memo import held
 from ledgerloop.llm.tables import read_documents
 from ledgerloop.session import cut_lineage
 
@@ -54,6 +55,7 @@ def text_fingerprint(text: str, shingle: int = 3) -> int:
 
 def fingerprint(text: Column, shingle: int = 3) -> Column:
     def column(texts: pd.Series) -> pd.Series:
+        held("fingerprints", lambda: None)
         return pd.Series([text_fingerprint(t or "", shingle) for t in texts], dtype="int64")
 
     return F.pandas_udf(column, "long")(text)

@@ -19,7 +19,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerloop.llm.memo import Memo, slices
+from ledgerloop.llm.memo import Memo, held, slices
 from ledgerloop.llm.tables import read_documents
 from ledgerloop.session import new_run_dir
 
@@ -89,10 +88,9 @@ class Encoder:
                 yield whole[i] if i in whole else b"".join(found)
 
 
-@lru_cache(2)
 def _encoder(path: str) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-    return Encoder(path)
+    return held(("tokens", path), lambda: Encoder(path))
 
 
 def encode(text: Column, tokenizer: str, end_id: int = 0) -> Column:

@@ -67,6 +67,12 @@ def test_short_lines_and_scripts_without_blanks_are_compared(spark):
     assert {(r["doc_id"], r["line"]) for r in found} == {(0, 3), (1, 0), (1, 1), (1, 2), (1, 3)}
 
 
+def test_every_line_can_be_compared(spark):
+    texts = ["  }\nx = 1;\n\n", "  }\nx = 1;\n\n"]
+    found = lines.repeated_lines(documents(spark, texts), structure=None).collect()
+    assert {(r["doc_id"], r["line"]) for r in found} == {(1, 0), (1, 1)}
+
+
 def test_repeated_passages_go_where_they_start_later(spark, related, monkeypatch):
     want, seen = {}, set()
     for i, text in enumerate(related):

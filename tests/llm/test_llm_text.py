@@ -210,3 +210,7 @@ def test_empty_tables(spark, scratch):
     assert token_files.read_index(spark, f"{scratch}/none").count() == pieces.encode_documents(none).count() == 0
     assert contamination.cut_passages(none, contamination.Phrases([])).count() == language.keep_identified(none, language.fit(none)).count() == 0
     assert fingerprints.with_next(none.select("doc_id", "text"), ["text"]).count() == none.select(surrogates.replace(F.col("text"), "k")).count() == 0
+
+
+def test_numerals_are_no_letters():
+    assert language.WORD.findall("½ ² Ⅳ 7 a½b 三 é_") == ["a", "b", "三", "é"]
