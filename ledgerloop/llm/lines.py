@@ -15,8 +15,9 @@ code, those that end in a semicolon, an opening bracket or "):", and those witho
 3. Runs in the first few of one line only are dropped. What is left is a small part of the corpus.
 4. Each line is compared with the first holder of each run that it shares. This settles near copies,
    however many there are, with one comparison or a few each.
-5. Lines that this didn't settle are compared with every earlier holder that passes the length and
-   positional filters, and whose runs, marked as bits in a few numbers, don't differ in too many bits.
+5. Lines that this didn't settle are compared with the last few holders before them, and then with every
+   earlier one; each time only with those that pass the length and positional filters, and whose runs,
+   marked as bits in a few numbers, don't differ in too many bits.
 
 Runs that many lines hold are dealt over several tasks in step 3; later steps join on keys that
 Spark splits if they are skewed.
@@ -40,6 +41,7 @@ STRUCTURE = (
     r"(?:[ \t]|[^\p{L}\p{N}]*+$|.*(?:[{(\[;]|\):)\s*$)"
 )
 MARKS = 4
+NEIGHBOURS = 3
 CLASSES = 1 << 16
 SPREAD = 64
 #: A hash keeps its lower 57 bits; the 6 bits above hold the rarity.
@@ -47,11 +49,7 @@ LOW = (1 << 57) - 1
 
 
 def _words(text: str) -> Column:
-    """The words of a text. Splitting at blanks alone is much faster, and enough for most texts."""
-    other = F.lit(False)
-    for space in "\t\n\v\f\r":
-        other |= F.contains(text, F.lit(space))
-    return F.array_remove(F.when(other, F.split(text, r"\s+")).otherwise(F.split(text, " ")), "")
+    return F.array_remove(F.split(text, r"\s+"), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -60,22 +58,22 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _rarity(docs: DataFrame) -> tuple[Column, int]:
-    """How often the words of each hash class occur, as powers of two; and the power from which a run may be a hot key."""
+    """How often the words of each hash class occur, as powers of two in a run's upper bits; and the power from which a run may be a hot key."""
     word = F.explode(_words("text")).alias("word")
     of = F.pmod(F.xxhash64("word"), F.lit(CLASSES)).alias("class")
     counts = {r["class"]: r["n"] for r in docs.select(word).groupBy(of).agg(F.count("*").alias("n")).collect()}
-    powers = [counts.get(k, 0).bit_length() for k in range(CLASSES)]
+    powers = [counts.get(k, 0).bit_length() << 57 for k in range(CLASSES)]
     hot = (2 * sum(counts.values()) // CLASSES + 1).bit_length() + 1
     return F.split(F.lit(",".join(map(str, powers))), ",").cast("array<bigint>"), hot
 
 
 def _runs(lines: DataFrame, powers: Column) -> DataFrame:
     """Adds ``runs``: hashes of all different runs of a line, rare ones first."""
-    ranked = lambda word: F.shiftleft(F.get(powers, F.pmod(word, F.lit(CLASSES)).cast("int")), 57).bitwiseOR(word.bitwiseAND(LOW))
-    hashed = lines.withColumn("words", F.transform("words", lambda w: F.xxhash64(w))).withColumn("words", F.transform("words", ranked))
+    hashed = lines.withColumn("words", F.transform("words", lambda w: F.xxhash64(w)))
 
     def run(first: Column, i: Column) -> Column:
-        return first.bitwiseAND(~LOW).bitwiseOR(F.xxhash64(first, *[F.get("words", i + k) for k in range(1, RUN)]).bitwiseAND(LOW))
+        rarity = F.get(powers, F.pmod(first, F.lit(CLASSES)).cast("int"))
+        return rarity.bitwiseOR(F.xxhash64(F.slice("words", i + 1, F.lit(RUN))).bitwiseAND(LOW))
 
     runs = F.slice(F.transform("words", run), F.lit(1), F.size("words") - (RUN - 1))
     return hashed.select("doc_id", "line", F.sort_array(F.array_distinct(runs)).alias("runs"))
@@ -146,14 +144,21 @@ def repeated_lines(docs: DataFrame, structure: str | None = STRUCTURE) -> DataFr
 
     marked = lines.select(*place, F.array(*_marks(F.col("runs"))).alias("marks"))
     held = stored(shared.join(marked, place).drop("first"), "line-marks")
-    open_rows = held.join(settled.select(*place).distinct(), place, "left_anti")
-    of = held.select("run", *[F.col(c).alias(f"of_{c.replace('doc_id', 'doc')}") for c in (*place, "size", "place", "marks")])
     needed = F.ceil((F.col("size") + F.col("of_size")) * SIMILARITY / (1 + SIMILARITY) - 1e-9)
     possible = F.least(F.col("size") - F.col("place"), F.col("of_size") - F.col("of_place")) >= needed
     differ = sum((F.bit_count(F.col("marks")[k].bitwiseXOR(F.col("of_marks")[k])) for k in range(MARKS)), F.lit(0))
-    possible &= differ <= F.col("size") + F.col("of_size") - 2 * needed
-    rest = open_rows.join(of, (open_rows["run"] == of["run"]) & is_later & long_enough(F.col("size"), F.col("of_size")) & possible)
-    rest = rest.select(*place, "of_doc", "of_line").distinct()
+    possible &= is_later & long_enough(F.col("size"), F.col("of_size")) & (differ <= F.col("size") + F.col("of_size") - 2 * needed)
+    names = {c: f"of_{c.replace('doc_id', 'doc')}" for c in (*place, "size", "place", "marks")}
+
+    # Near copies mostly resemble the holder just before them.
+    before = Window.partitionBy("run", F.pmod("doc_id", F.lit(SPREAD))).orderBy(*place)
+    last = F.array(*[F.lag(F.struct(*[F.col(c).alias(n) for c, n in names.items()]), k).over(before) for k in range(1, NEIGHBOURS + 1)])
+    beside = held.withColumn("last", last).join(settled.select(*place).distinct(), place, "left_anti").select("*", F.inline("last"))
+    settled = stored(settled.union(_similar(beside.filter(possible).select(*place, "of_doc", "of_line").distinct(), lines)), "line-settled")
+
+    open_rows = held.join(settled.select(*place).distinct(), place, "left_anti")
+    of = held.select("run", *[F.col(c).alias(n) for c, n in names.items()])
+    rest = open_rows.join(of, (open_rows["run"] == of["run"]) & possible).select(*place, "of_doc", "of_line").distinct()
     found = copies.withColumn("similarity", F.lit(1.0)).union(settled).union(_similar(rest, lines))
     return found.groupBy(*place).agg(F.min(F.struct("of_doc", "of_line", "similarity")).alias("of")).select(*place, "of.*")
 
