@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -23,15 +24,22 @@ class StoredModel:
     bias: float
     trees: list[tuple[list[int], list[float], list[float]]]
 
-    def score(self, numbers: np.ndarray, types: np.ndarray) -> np.ndarray:
-        """The positive-class probability of rows of numeric features (NaN if missing) and types (None if missing)."""
+    def leaves(self, numbers: np.ndarray, types: np.ndarray) -> Iterator[np.ndarray]:
+        """Per tree the leaf of each row of numeric features (NaN if missing) and types (None if missing)."""
         types = np.where(pd.isna(types), self.type_mode, types)
         inputs = np.column_stack([np.where(np.isnan(numbers), self.medians, numbers), *[types == c for c in self.categories]])
-        total = np.full(len(inputs), self.bias)
-        for features, borders, leaves in self.trees:
-            above = inputs[:, features] > np.asarray(borders)
-            total += np.asarray(leaves)[above @ (1 << np.arange(len(features)))]
-        return 1 / (1 + np.exp(-total))
+        for features, borders, _ in self.trees:
+            yield (inputs[:, features] > np.asarray(borders)) @ (1 << np.arange(len(features)))
+
+    def log_odds(self, numbers: np.ndarray, types: np.ndarray) -> np.ndarray:
+        total = np.full(len(numbers), self.bias)
+        for leaf, (_, _, values) in zip(self.leaves(numbers, types), self.trees, strict=True):
+            total += np.asarray(values)[leaf]
+        return total
+
+    def score(self, numbers: np.ndarray, types: np.ndarray) -> np.ndarray:
+        """The positive-class probability of the rows."""
+        return 1 / (1 + np.exp(-self.log_odds(numbers, types)))
 
     def score_sql(self) -> str:
         """The same probability as an expression over the columns of a feature-frame row, without Python workers."""
@@ -45,6 +53,36 @@ class StoredModel:
         sums = [" + ".join(values[i : i + TREES_PER_SUM]) for i in range(0, len(values), TREES_PER_SUM)]
         return f"1 / (1 + exp(-({' + '.join([f'{float(self.bias)!r}D', *(f'({s})' for s in sums)])})))"
 
+    def explanations(self) -> Explanations:
+        """What each feature adds to the log-odds, for every leaf that a row can fall into.
+
+        A row's leaf in a tree says on which side of each split it lies, and the filled-in row's sides are fixed.
+        So a feature's Shapley value depends on the leaf alone and is worked out once, not once per row.
+        """
+        player = [*range(len(NUMERIC_FEATURES)), *[len(NUMERIC_FEATURES)] * len(self.categories)]
+        filled = [*self.medians, *[float(c == self.type_mode) for c in self.categories]]
+        base, tables = self.bias, []
+        for features, borders, leaves in self.trees:
+            players = sorted({player[f] for f in features})
+            bits = [sum(1 << j for j, f in enumerate(features) if player[f] == p) for p in players]
+            start = sum(1 << j for j, (f, b) in enumerate(zip(features, borders, strict=True)) if filled[f] > b)
+            leaf, values = np.arange(1 << len(features)), np.asarray(leaves)
+            # Per set of features with the row's own values: the tree's value for each leaf of the row.
+            by_set = []
+            for members in range(1 << len(players)):
+                own = sum(m for k, m in enumerate(bits) if members >> k & 1)
+                by_set.append(values[(leaf & own) | (start & ~own)])
+            table = np.zeros((len(leaf), len(NUMERIC_FEATURES) + 1))
+            for members in range(1 << len(players)):
+                size = members.bit_count()
+                for k, p in enumerate(players):
+                    if not members >> k & 1:
+                        weight = 1 / (len(players) * comb(len(players) - 1, size))
+                        table[:, p] += weight * (by_set[members | 1 << k] - by_set[members])
+            base += values[start]
+            tables.append(table)
+        return Explanations(self, float(base), tables)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Writes the model as one row each of the tables ``models`` and ``model_trees`` hold."""
         about = (self.reg_id, self.medians, self.type_mode, self.categories, self.bias)
@@ -53,6 +91,23 @@ class StoredModel:
         spark.createDataFrame(trees, TREE_SCHEMA).coalesce(1).write.parquet(f"{path}/trees")
 
 
+@dataclass
+class Explanations:
+    """``tables`` holds, per tree and leaf, the contribution of each numeric feature and of the type."""
+
+    model: StoredModel
+    base_log_odds: float
+    tables: list[np.ndarray]
+
+    def contributions(self, numbers: np.ndarray, types: np.ndarray) -> np.ndarray:
+        total = np.zeros((len(numbers), len(NUMERIC_FEATURES) + 1))
+        for leaf, table in zip(self.model.leaves(numbers, types), self.tables, strict=True):
+            total += table[leaf]
+        return np.where(np.abs(total) < NOTHING, 0.0, total)
+
+
+#: Contributions smaller than this are left over from rounding.
+NOTHING = 1e-9
 #: Nesting of the sum over all trees stays shallow.
 TREES_PER_SUM = 20
 MODEL_SCHEMA = "reg_id long, medians array<double>, type_mode string, categories array<string>, bias double"
@@ -81,6 +136,21 @@ def with_score(rows: DataFrame, model: StoredModel) -> DataFrame:
     return rows.withColumn("fraud_score", F.expr(model.score_sql()))
 
 
+def with_explanation(rows: DataFrame, model: StoredModel) -> DataFrame:
+    """Batch, line, log-odds and each feature's contribution to them (the type last) of feature-frame rows."""
+    explained = model.explanations()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            inputs = _inputs(pdf)
+            yield pd.DataFrame({
+                "batch_id": pdf["batch_id"], "line_no": pdf["line_no"], "log_odds": model.log_odds(*inputs),
+                "base_log_odds": explained.base_log_odds, "contributions": list(explained.contributions(*inputs))})
+
+    return rows.select("batch_id", "line_no", *NUMERIC_FEATURES, "type").mapInPandas(
+        run, "batch_id long, line_no long, log_odds double, base_log_odds double, contributions array<double>")
+
+
 def score_counts(rows: DataFrame, models: list[StoredModel]) -> DataFrame:
     """Per model and distinct score: p positives and n negatives among labelled feature-frame rows.
 

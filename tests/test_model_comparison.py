@@ -88,3 +88,24 @@ def test_client_pools_add_up_and_batches_equal_the_plain_check(spark, small_dir)
         assert pool["batches_count"] == len(own) and pool["current_rows_count"] == sum(r["current_rows_count"] for r in own)
         if len(own) == 1:
             assert pool["max_feature_psi"] == pytest.approx(own[0]["max_feature_psi"])
+
+
+def test_contributions_are_averages_over_all_sets_of_features(spark, small_dir, stored):
+    models, trees = stored
+    reg_id = registry.lookup_models(spark, small_dir).first()["reg_id"]
+    model, grown, names = models[reg_id], trees[reg_id], [*NUMERIC_FEATURES, "type"]
+    log_odds = lambda row: (lambda p: math.log(p / (1 - p)))(plain_score(row, model, grown))
+    got = {(r["batch_id"], r["line_no"]): r for r in stored_models.explain_scores(spark, small_dir).collect()}
+    rows = feature_frame(read_txns(spark, small_dir)).orderBy("line_no", "batch_id").collect()
+    assert len(got) == len(rows)
+    for row in rows[::1000]:
+        found = got[row["batch_id"], row["line_no"]]
+        value = [log_odds({c: row[c] if members >> k & 1 else None for k, c in enumerate(names)}) for members in range(1 << len(names))]
+        want = [0.0] * len(names)
+        for members, v in enumerate(value):
+            for k in range(len(names)):
+                if not members >> k & 1:
+                    want[k] += (value[members | 1 << k] - v) / (len(names) * math.comb(len(names) - 1, members.bit_count()))
+        assert found["contributions"] == pytest.approx(want, abs=1e-7)
+        assert (found["log_odds"], found["base_log_odds"]) == pytest.approx((value[-1], value[0]), abs=1e-7)
+    assert all(sum(r["contributions"]) == pytest.approx(r["log_odds"] - r["base_log_odds"], abs=1e-6) for r in got.values())
