@@ -25,30 +25,28 @@ from pyspark.sql import functions as F
 
 from ledgerloop.llm.tables import read_documents
 
-#: Given names by gender and script; a name is replaced by another of its list.
+#: Given names by gender and script: they show where a full name stands, and each is replaced by another of its list.
 GIVEN_NAMES = {
-    ("f", "latin"): "Alice Anna Carmen Claire Elena Emma Eva Julia Laura Lucie Maria Marie Nina Olivia Paula Sarah Sofia Sophie".split(),
-    ("m", "latin"): "Adam Antoine Carlos Daniel David Felix Henri James John Jonas Louis Lukas Martin Michael Pablo Paul Peter Thomas".split(),
-    ("f", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга Софья Татьяна".split(),
-    ("m", "cyrillic"): "Алексей Андрей Борис Виктор Иван Михаил Николай Олег Павел Сергей".split(),
+    ("f", "latin"): """
+Abigail Aisha Alexandra Alice Amanda Amelia Amy Ana Andrea Angela Anita Anna Anne Annette Barbara Beatrice Bettina Betty Birgit Brenda Camille Carla
+Carmen Carol Caroline Catherine Charlotte Christina Christine Claire Clara Claudia Cynthia Deborah Diana Donna Dorothy Elena Elizabeth Ellen Emilia Emily
+Emma Eva Fatima Francesca Giulia Gloria Grace Greta Hannah Heather Heidi Helen Helga Ines Ingrid Irene Isabel Isabelle Jane Jennifer Jessica Joan Judith
+Julia Julie Karen Karin Katharina Katherine Kathleen Laura Lena Linda Lisa Lucie Lucy Manuela Margaret Maria Marie Martha Martina Mary Megan Melissa Michelle
+Monica Monika Nancy Natalie Nicole Nina Olivia Pamela Patricia Paula Petra Priya Rachel Rebecca Renate Rosa Ruth Sabine Samantha Sandra Sarah Sharon
+Sofia Sophie Stefanie Stephanie Susan Susanne Teresa Theresa Ursula Valentina Victoria Virginia Yuki""".split(),
+    ("m", "latin"): """
+Aaron Adam Adrian Ahmed Alan Albert Alejandro Alex Alexander Alfred Ali Amit Andreas Andrew Anthony Antoine Antonio Arthur Benjamin Bernard Bernd Brandon
+Brian Bruce Carl Carlos Charles Christian Christoph Christopher Daniel David Dennis Diego Dieter Dirk Donald Douglas Edward Eric Erik Ernst Ethan Eugene Felix
+Fernando Florian Francis Francisco Frank Franz Fred Frederick Gabriel Gary George Gerald Gerhard Giovanni Gregory Günter Hans Harold Harry Heinrich Henri Henry
+Hiroshi Howard Ian Jack Jacob Jacques James Jan Jason Javier Jean Jeffrey Jeremy Joachim Johann Johannes John Jonas Jonathan Jorge Joseph Joshua José Juan
+Julian Jürgen Karl Keith Kenneth Kevin Klaus Larry Lawrence Leon Leonard Louis Luca Lucas Luis Lukas Manuel Marc Marco Marcus Mario Markus Martin Matthew
+Matthias Maximilian Michael Miguel Mohammed Nathan Nicholas Nicolas Noah Norbert Oliver Omar Oscar Pablo Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Rajesh
+Ralph Raymond Richard Robert Roberto Roger Roland Ronald Ryan Samuel Scott Sebastian Simon Stefan Stephen Steven Sven Thomas Timothy Tobias Tom Tyler Uwe Victor
+Vincent Walter Wei Werner William Wolfgang Yves""".split(),
+    ("f", "cyrillic"): "Александра Анастасия Анна Вера Виктория Галина Дарья Екатерина Елена Ирина Людмила Мария Наталья Нина Оксана Ольга Софья Татьяна Юлия".split(),
+    ("m", "cyrillic"): """Александр Алексей Андрей Антон Артём Борис Василий Виктор Владимир Георгий Дмитрий Евгений Иван Игорь Кирилл Константин Максим Михаил
+Никита Николай Олег Павел Пётр Роман Сергей Степан Юрий""".split(),
 }
-#: Further given names by which full names are found.
-MORE_NAMES = """
-Aaron Abigail Adrian Ahmed Alan Albert Alejandro Alex Alexander Alexandra Ali Alfred Amanda Amelia Amy Ana Andrea Andreas Andrew Angela Anita
-Ann Anne Annette Anthony Antonio Arthur Barbara Beatrice Benjamin Bernard Bernd Bettina Betty Birgit Brandon Brenda Brian Bruce Camille Carl Carla
-Carol Caroline Catherine Charles Charlotte Christian Christina Christine Christoph Christopher Claudia Clara Cynthia Deborah Dennis Diana Diego Dieter
-Dirk Donald Donna Dorothy Douglas Edward Elizabeth Ellen Emily Emilia Eric Erik Ernst Ethan Eugene Fatima Fernando Florian Francesca Francis Francisco
-Frank Franz Fred Frederick Gabriel Gary George Gerald Gerhard Giovanni Giulia Gloria Grace Greta Gregory Günter Hannah Hans Harold Harry Heather
-Heidi Heinrich Helen Helga Henry Howard Ian Ines Ingrid Irene Isabel Isabelle Jack Jacob Jacques Jan Jane Janet Jason Javier Jean Jeffrey Jennifer
-Jeremy Jessica Joan Joachim Johann Johannes Jonathan Jorge José Joseph Joshua Juan Judith Julian Julie Jürgen Karen Karin Karl Katharina Katherine
-Kathleen Keith Kenneth Kevin Klaus Larry Lawrence Lena Leon Leonard Linda Lisa Lucas Lucy Luis Luca Manuel Manuela Marc Marco Marcus Margaret
-Maria Mario Markus Martha Martina Mary Matthew Matthias Maximilian Megan Melissa Michelle Miguel Mohammed Monica Monika Nancy Natalie Nathan Nicholas
-Nicole Nicolas Noah Norbert Oliver Oscar Pamela Patricia Patrick Pedro Petra Philip Philippe Pierre Rachel Rafael Ralph Raymond Rebecca Renate Richard
-Robert Roberto Roger Roland Ronald Rosa Ruth Ryan Sabine Samantha Samuel Sandra Scott Sebastian Sharon Simon Stefan Stefanie Stephanie Stephen Steven
-Susan Susanne Sven Teresa Theresa Timothy Tobias Tom Tyler Ursula Uwe Valentina Victor Victoria Vincent Virginia Walter Werner William Wolfgang Yves
-Александр Александра Алексей Анастасия Антон Артём Василий Виктория Владимир Галина Георгий Дмитрий Евгений Екатерина Игорь Ирина Кирилл Константин
-Людмила Максим Наталья Никита Оксана Пётр Роман Светлана Сергей Степан Юлия Юрий
-""".split()
 #: Capitalised words that may follow a name but belong to none.
 NO_NAMES = set("A An And As At But By For From He Her His I If In It My No Not Of On Or She So That The Their They This To We What When Who You Der Die Das Ein Er Es Sie Und Le La Les Il Elle Et El Los Las Un Una Y В И На Он Она".split())
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sra|г-н|г-жа"
@@ -57,21 +55,34 @@ NAME = r"[^\W\d_a-zà-ÿа-я][^\W\d_A-ZÀ-ÞА-Я]+"
 #: Calling codes of countries, so that a number without separators can be told from its code.
 CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 DATE = r"(?:\d{4}[ .-]\d\d?[ .-]\d\d?|\d\d?[ .-]\d\d?[ .-]\d{4})(?!\d)"
+#: Words before a phone number.
+CALL = "phone|telephone|tel|call|mobile|cell|fax|whatsapp|telefon|handy|mobil|téléphone|portable|teléfono|móvil|тел|телефон"
 #: Patterns by type; the group "value" is replaced. The first type that claims a place keeps it.
 PATTERNS = {
     "secret": re.compile(r"[=:]\s*[\"']?(?P<value>(?=[^\W_]*\d)[A-Za-z0-9_+/-]{20,})"),
     "email": re.compile(r"(?P<value>(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+)[A-Za-z]{2,}"),
     "ip": re.compile(r"(?<![\d.])(?P<value>\d{1,3}(?:\.\d{1,3}){3})(?![\d.]*\d)"),
-    "card": re.compile(r"(?<![\d.+-])(?P<value>\d(?:[ -]?\d){12,18})(?!\d)"),
+    "iban": re.compile(r"\b(?P<value>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
+    "card": re.compile(
+        r"(?<![\d.+-])(?P<value>\d{13,19})(?!\d)"
+        r"|(?<![\d.+-])(?<!\d )(?P<grouped>(?:2[2-7]|[3-6]\d)\d\d(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{6}(?P=gap)\d{4,5}))(?![ -]?\d)"
+    ),
+    # A series of numbers looks much like a phone number, so something must tell: a calling code, an area code in
+    # brackets, a leading zero, dashes or dots as in North America, or a word before it. Ten digits without
+    # separators count if they fit a North American number.
     "phone": re.compile(
-        rf"(?<![\w.])(?!{DATE})(?:\+\d{{1,3}}[ .-]?)?(?P<value>(?:\(\d{{2,4}}\)|\d{{2,4}})(?:[ .-]\d{{2,4}}){{2,4}})(?!\d)"
+        r"(?<![\w.])\+\d{1,3}[ .-]?(?P<value>(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4})(?![ .-]?\d)"
         rf"|(?<![\w.])(?:\+|00){CODE}[ -]?(?P<international>\d(?:[ -]?\d){{6,11}})(?![\d.])"
+        r"|(?<![\w.])(?P<area>\((?:0\d{1,4}|\d{3})\)[ .-]?(?=\d(?:[ .-]?\d){6})\d{2,8}(?:[ .-]\d{2,4}){0,3})(?![ .-]?\d)"
+        rf"|(?<![\w.+-])(?!{DATE})(?P<trunk>(?=\d(?:[ .-]?\d){{8,11}}(?!\d))0[1-9]\d{{0,3}}(?:[ .-]\d{{2,8}}){{1,4}})(?![ .-]?\d)"
+        r"|(?<![\w.+-])(?P<dashed>[2-9]\d\d(?P<mark>[.-])\d{3}(?P=mark)\d{4})(?![\w.-]?\d)"
+        rf"|\b(?i:{CALL})\b[^\d\n+(]{{0,12}}(?!{DATE})(?P<told>(?=\d(?:[ .-]?\d){{6}})\d{{2,4}}(?:[ .-]\d{{2,8}}){{1,4}})(?![ .-]?\d)"
         r"|(?<![\w.+-])(?P<national>0[1-9]\d{8,10}|[2-9]\d\d[2-9]\d{6})(?![\w.]\d|\w)"
     ),
-    "name": re.compile(rf"\b(?:(?:{TITLES})\.?[ ](?P<value>{NAME}(?:[ -]{NAME}){{0,2}})|(?P<full>(?:{'|'.join(sorted({*LISTED, *MORE_NAMES}))})(?:[ ][^\W\d_a-zа-я]\.)?[ ]{NAME}(?:-{NAME})?))"),
+    "name": re.compile(rf"\b(?=[A-ZÀ-ÞА-Яг])(?:(?:{TITLES})\.?[ ](?P<value>{NAME}(?:[ -]{NAME}){{0,2}})|(?P<full>(?:{'|'.join(sorted(LISTED))})(?:[ ][^\W\d_a-zа-я]\.)?[ ]{NAME}(?:-{NAME})?))"),
 }
 #: A character sequence that every match of the type contains; looking for it first is much faster.
-NEEDED = {"email": re.compile("@"), "ip": re.compile(r"\d\.\d"), "card": re.compile(r"\d[ -]?\d[ -]?\d[ -]?\d"), "phone": re.compile(r"\d[ .)-]|\d{7}")}
+NEEDED = {"email": re.compile("@"), "ip": re.compile(r"\d\.\d"), "iban": re.compile(r"[A-Z]{2}\d\d"), "card": re.compile(r"\d[ -]?\d[ -]?\d[ -]?\d"), "phone": re.compile(r"\d[ .)-]|\d{7}")}
 
 
 def _shuffled(value: int, size: int, key: bytes) -> int:
@@ -114,6 +125,32 @@ def _replaced(value: str, alphabets: list[str], key: bytes) -> str:
     return "".join(reversed(out))
 
 
+def _check_97(account: str, country: str) -> int:
+    """The check number of an international bank account number."""
+    return 98 - int("".join(str(int(c, 36)) for c in f"{account}{country}00")) % 97
+
+
+def _check_10(digits: str) -> int:
+    """The check digit of a card number without it."""
+    return -sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
+
+
+def _is_account(value: str) -> bool:
+    plain = value.replace(" ", "")
+    return 15 <= len(plain) <= 34 and int(plain[2:4]) == _check_97(plain[4:], plain[:2])
+
+
+def _is_card(value: str) -> bool:
+    digits = re.sub(r"\D", "", value)
+    return int(digits[-1]) == _check_10(digits[:-1])
+
+
+def _in_format(plain: str, value: str) -> str:
+    """The characters of ``plain`` in the places of the letters and digits of ``value``."""
+    rest = iter(plain)
+    return "".join(next(rest) if c.isalnum() else c for c in value)
+
+
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The stand-in for a value. Case and separators don't matter for which one it is."""
     if kind == "name":
@@ -121,6 +158,14 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     if kind == "ip" and all(int(x) < 256 for x in value.split(".")):
         number = _shuffled(int.from_bytes(map(int, value.split(".")), "big"), 1 << 32, key)
         return ".".join(map(str, number.to_bytes(4, "big")))
+    if kind == "iban":
+        country, account = value[:2], value[4:].replace(" ", "")
+        account = _replaced(account, ["0123456789" if c.isdigit() else "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for c in account], key)
+        return _in_format(f"{country}{_check_97(account, country):02}{account}", value)
+    if kind == "card":  # as far from its check digit as before: valid numbers stay valid, different ones different
+        digits = re.sub(r"\D", "", value)
+        body = _replaced(digits[:-1], ["0123456789"] * (len(digits) - 1), key)
+        return _in_format(f"{body}{(_check_10(body) + int(digits[-1]) - _check_10(digits[:-1])) % 10}", value)
     plain = value.lower() if kind == "email" else value
     hexadecimal = kind == "secret" and next((x for x in ("0123456789abcdef", "0123456789ABCDEF") if set(value) <= set(x)), None)
     kept = [i for i, c in enumerate(plain) if c.isalnum()]
@@ -149,6 +194,8 @@ def find(text: str) -> Iterator[tuple[str, int, int]]:
             continue
         for m in pattern.finditer(text):
             begin, end = m.span(m.lastgroup)
+            if kind == "iban" and not _is_account(m[0]) or m.lastgroup == "grouped" and not _is_card(m["grouped"]):
+                continue
             if not any(a < end and begin < b for a, b, _ in taken):
                 taken.append((begin, end, kind))
     # Names also stand alone, before or after the place that shows that they are names.

@@ -204,6 +204,41 @@ def test_bare_names_other_full_names_and_compact_phone_numbers_are_found():
     assert found == [*(("name", n) for n in names), *(("phone", n) for n in ("15112345678", "151 12345678", "015112345678", "2125557102"))]
 
 
+def test_number_series_stay_and_phone_numbers_go():
+    series = ["scored 25 30 45 points", "In 1990 1991 1992", "rows 100 200 3000 4000", "on 12-03-2024 14 15", "v 10.20.30", "call 25 30 45", "(1990) 1991 1992",
+              "sums of 0.125 0.25 0.5", "pages 200-210 and 300-310", "2024-03-01 10 20 30", "size 1024 768 32", "In 1990 1991 1992 1993 1994", "sold 4000 4100 4200 4300"]
+    # Invented phone numbers.
+    phones = ["+1 (983) 555-7102", "(983) 555-7102", "983-555-7102", "983.555.7102", "06 12 34 56 78", "030 12345678", "tel. 555 01 02 33", "Call 983 555 7102", "+33 6 12 34 56 78"]
+    assert {t: [*surrogates.find(t)] for t in series} == {t: [] for t in series}
+    assert [[kind for kind, _, _ in surrogates.find(f"so {p}, then")] for p in phones] == [["phone"]] * len(phones)
+
+
+def test_check_digits_stay_valid_and_given_names_stay_names():
+    key = hashlib.sha256(b"k").digest()
+
+    def valid(card):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(card.replace(" ", "")))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    # Published test numbers.
+    for card in ("4111 1111 1111 1111", "378282246310005", "5555555555554444"):
+        new = surrogates.surrogate("card", card, key)
+        assert valid(card) and valid(new) and new != card and [c == " " for c in new] == [c == " " for c in card]
+    assert not valid(surrogates.surrogate("card", "4111111111111112", key))
+    assert len({surrogates.surrogate("card", f"411111111111{i:04}", key) for i in range(3000)}) == 3000
+    for account in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"):
+        new = surrogates.surrogate("iban", account, key)
+        plain = new.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1 and new != account and new[:2] == account[:2]
+        assert [(k, f"to {account} now"[a:b]) for k, a, b in surrogates.find(f"to {account} now")] == [("iban", account)]
+    cards = "paid by 4111 1111 1111 1111 or 3782-822463-10005 or 5555555555554444"
+    assert [k for k, _, _ in surrogates.find(cards)] == ["card"] * 3
+    assert not [*surrogates.find("DE88 ABCD EFGH IJKL MNOP")]
+    for names in surrogates.GIVEN_NAMES.values():
+        assert {surrogates.surrogate("name", n, key) for n in names} == set(names) and len(set(names)) == len(names)
+    assert [k for k, _, _ in surrogates.find("Then Wei Zhang wrote to Robert Miller.")] == ["name", "name"]
+
+
 def test_empty_tables(spark, scratch):
     none = documents(spark, ["x"]).limit(0)
     token_files.write_tokens(none, f"{scratch}/none")
