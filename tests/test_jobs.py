@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloop.operators.features import feature_frame, long_features
-from ledgerloop.plans import features, models, monitoring
+from ledgerloop.plans import drift, features, models, monitoring
 from ledgerloop.sources.tables import read_txns
 
 
@@ -67,3 +67,15 @@ def test_prepare_dataset_sizes_and_failures(spark, small_dir):
     if bad:
         with pytest.raises(models.TrainingError):
             models.prepare_dataset(spark, small_dir, batch_id=bad[0])
+
+
+def test_jobs_keep_methods_compilable_in_any_session(spark, small_dir):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key)
+    try:
+        for given, want in (("65535", "8000"), ("5000", "5000")):
+            spark.conf.set(key, given)
+            drift.drift_vs_previous_batch(spark, small_dir)
+            assert spark.conf.get(key) == want
+    finally:
+        spark.conf.set(key, before)
