@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloop.operators import stored_models as sm
 from ledgerloop.operators.evaluation import auc_metrics
 from ledgerloop.operators.features import feature_frame
 from ledgerloop.plans import drift, operations, registry, stored_models
@@ -50,6 +52,22 @@ def test_models_are_compared_on_unseen_batches(spark, small_dir, stored):
         assert r["rank"] == (None if r["roc_auc"] is None else better + 1)
 
 
+def test_coded_features_give_exactly_the_same_scores():
+    """Values on, between and beyond the borders, missing ones, and types that a model doesn't know; all made up."""
+    draw = np.random.default_rng(3)
+    width = len(NUMERIC_FEATURES)
+    models = [sm.StoredModel(k, list(draw.normal(size=width)), mode, ["PAYMENT", "TRANSFER"], 0.1, [
+        ([int(f) for f in draw.integers(0, width + 2, depth)], [float(b) for b in draw.choice([-1.5, -0.0, 0.5, 1.0, 2.0], depth)], list(draw.normal(size=2**depth)))
+        for depth in (0, 1, 5, 9)]) for k, mode in enumerate(("PAYMENT", None, "OTHER"))]
+    numbers = draw.choice([-np.inf, -1.5, 0.0, 0.3, 0.5, 1.0, 2.0, 7.0, np.nan], (500, width))
+    types = draw.choice(np.array(["PAYMENT", "TRANSFER", "CASH", None], object), 500)
+    codes, gone = sm._Codes(models), list(np.isnan(numbers).T)
+    for model in models:
+        fills = [codes.of(f, np.array([m]))[0] for f, m in enumerate(model.medians)]
+        got = sm._coded_log_odds(model, codes.splits(model), fills, [codes.of(f, v) for f, v in enumerate(numbers.T)], gone, sm._type_codes(types))
+        assert (got == model.log_odds(numbers, types)).all()
+
+
 def test_score_drift_uses_the_champion(spark, small_dir, stored):
     models, trees = stored
     champion = registry.lookup_models(spark, small_dir).first()
