@@ -219,6 +219,19 @@ def test_boosting_gives_the_same_trees_from_one_block_and_from_many(spark, table
     assert one == many and len(one.trees) == 4
 
 
+@pytest.mark.parametrize("rare", [0, 1])
+def test_validation_gives_the_same_by_the_rarer_class_and_by_all_scores(spark, monkeypatch, rare):
+    """Few distinct values, so that many scores are equal; only counts leave the tasks when one class is small."""
+    rows = spark.range(900).selectExpr("array(double(id % 7), double(id % 5)) AS x", f"IF(id % 11 < 3, {rare}, {1 - rare}) AS label").repartition(4)
+    trees = [([0, 1], [2.0, 3.0], [0.1, -0.2, 0.3, 0.1]), ([1], [1.0], [0.2, -0.1]), ([0], [5.0], [0.0, 0.4])]
+    with monkeypatch.context() as patched:
+        patched.setattr(boosting, "prefix_counts", lambda *_: 1 / 0)
+        few = boosting.Validation(rows).aucs(0.5, trees, 1)
+    monkeypatch.setattr(boosting, "RARER_ROWS", 0)
+    assert few == boosting.Validation(rows).aucs(0.5, trees, 1) and set(few) == {2, 3}
+    assert boosting.Validation(rows.where("label = 1")).aucs(0.5, trees, 1) == {}
+
+
 def test_a_micro_batch_interrupted_while_writing_is_written_again_and_read_once(spark, scratch):
     rows, path = spark.range(5), f"{scratch}/out"
     rows.write.parquet(f"{path}/rows/{runner.BATCH_COLUMN}=0/{runner.ATTEMPT_COLUMN}=alost")
