@@ -211,6 +211,28 @@ def test_parallel_jobs_get_distinct_versions(spark, tables, scratch):
     assert again == {j: r["model_version"] for j, r in found.items()}
 
 
+def test_many_batches_are_fitted_in_one_pass_and_get_the_models_they_get_alone(spark, tables, scratch, monkeypatch):
+    """Batch 3 has one class only; batch 2 lacks some values and types, and repeats a line."""
+    gaps = transactions(spark, 2, 300).withColumns({
+        "type": F.when(F.col("line_no") % 4 > 0, F.col("type")), "amount": F.when(F.col("line_no") % 6 > 0, F.col("amount")),
+        "newbalanceDest": F.lit(None).cast("double"), "line_no": F.greatest("line_no", F.lit(3))})
+    folder = f"{scratch}/many"
+    save(transactions(spark, 1, 300).unionByName(gaps).unionByName(transactions(spark, 3, 4)), folder, "txns")
+    cat = spark.read.parquet(f"{tables}/batches.parquet")
+    save(cat.unionByName(cat.where("id = 2").withColumn("id", F.lit(3).cast("long"))), folder, "batches")
+    save(spark.read.parquet(f"{tables}/registrations.parquet"), folder, "registrations")
+    alone = {b: models._evaluated(spark, folder, b, None) for b in (1, 2)}
+    monkeypatch.setattr(models.tr, "fit", lambda *_: 1 / 0)
+    monkeypatch.setattr(models, "train_batch", lambda *_: 1 / 0)
+    found = models.train_batches(spark, folder, [1, 2, 3])
+    for b, one in alone.items():
+        assert (found[b].model, found[b].metrics, found[b].summary) == (one.model, one.metrics, one.summary)
+    assert "one_class" in str(found[3])
+    jobs_of = models.train_and_register(spark, folder, batch_id=[3, 2, 1], root=f"{scratch}/jobs").collect()
+    assert {r["batch_id"]: (r["job_status"], r["model_version"]) for r in jobs_of} == {
+        3: ("failed", None), 2: ("completed", "v002"), 1: ("completed", "v003")}
+
+
 def test_boosting_gives_the_same_trees_from_one_block_and_from_many(spark, tables):
     rows, fitted = models.prepare(spark, tables, 1)
     x = rows.selectExpr(f"{fitted.features_array_sql()} AS x", "label", "xxhash64(line_no) AS key")
