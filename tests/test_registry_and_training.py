@@ -316,6 +316,25 @@ def test_retraining_decides_the_same_after_a_stop_at_any_write(spark, tables, sc
         assert result(name) == want
 
 
+def test_retraining_registers_all_models_up_to_the_next_champion_together(spark, tables, scratch, monkeypatch):
+    """The champion can't be beaten, so three drifted batches need no new comparison between them."""
+    folder = f"{scratch}/unbeaten"
+    shifted = transactions(spark, 2, 300).withColumn("amount", F.col("amount") * 50)
+    more = [shifted.withColumn("batch_id", F.lit(b).cast("long")) for b in (3, 4)]
+    save(transactions(spark, 1, 300).unionByName(shifted).unionByName(more[0]).unionByName(more[1]), folder, "txns")
+    cat = spark.read.parquet(f"{tables}/batches.parquet")
+    save(cat.unionByName(spark.range(3, 5).join(cat.where("id = 2").drop("id"))), folder, "batches")
+    save(spark.read.parquet(f"{tables}/registrations.parquet").withColumn("primary_metric", F.lit(1.0)), folder, "registrations")
+    body = lambda b: json.dumps({"event_type": "data_ingested", "batch_id": b, "dataset_version": "d1"})
+    rows = [(i, "data_ingested", START + timedelta(days=1, hours=i), body(b)) for i, b in enumerate((4, 1, 2, 3))]
+    save(spark.createDataFrame(rows, "msg_id long, queue string, delivered_at timestamp, body string"), folder, "bus_messages")
+    original, calls = models.train_and_register, []
+    monkeypatch.setattr(models, "train_and_register", lambda *a, **k: calls.append(k["batch_id"]) or original(*a, **k))
+    found = {r["batch_id"]: (r["decision"], r["model_version"], r["status"]) for r in stream_auto_retrain(spark, folder, f"{scratch}/retrain").collect()}
+    assert found == {1: ("same_batch", None, None), **{b: ("retrain", v, "validated") for b, v in ((4, "v002"), (2, "v003"), (3, "v004"))}}
+    assert calls == [[4, 2, 3]]
+
+
 def test_a_second_check_does_not_read_the_reference_batch(spark, tables, scratch):
     first = monitoring.monitor_batches(spark, tables, root=f"{scratch}/checks").collect()
     other = f"{scratch}/without"
