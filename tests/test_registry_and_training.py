@@ -233,6 +233,17 @@ def test_many_batches_are_fitted_in_one_pass_and_get_the_models_they_get_alone(s
         3: ("failed", None), 2: ("completed", "v002"), 1: ("completed", "v003")}
 
 
+def test_boosting_deals_equal_blocks_even_if_all_rows_lie_in_one_partition(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        rows = spark.range(0, 4_000, 1, 1).selectExpr("array(double(id)) AS x", "int(id % 2) AS label", "id AS key")
+        blocks = boosting._blocks(rows, [[1_999.5]], 0.0, 4)
+        assert blocks.map(lambda block: len(block[1])).collect() == [1_000] * 4
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_boosting_gives_the_same_trees_from_one_block_and_from_many(spark, tables):
     rows, fitted = models.prepare(spark, tables, 1)
     x = rows.selectExpr(f"{fitted.features_array_sql()} AS x", "label", "xxhash64(line_no) AS key")
