@@ -199,7 +199,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     firsts = sent.groupBy(*same).agg(F.min(F.struct("place", "row", "first")).alias("at"), F.count("*").alias("n")).filter("n > 1")
     whole = sent.drop("words").join(firsts, same).filter(later).select("row", "first", "after")
     inside = found.filter("shard is null").select("row", "first", "after")
-    return whole.union(partly).union(inside).groupBy("row").agg(F.collect_set(F.struct("first", "after")).alias("spans"))
+    spans = whole.union(partly).union(inside).groupBy("row").agg(F.collect_set(F.struct("first", "after")).alias("spans"))
+    return stored(spans, "repeated-spans")
 
 
 def _cut(text: Column, spans: Column, copy: Column) -> Column:
@@ -227,7 +228,9 @@ def _cut(text: Column, spans: Column, copy: Column) -> Column:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, the ``removed`` word spans, and the ``kept`` words joined by blanks."""
-    joined = docs.select("doc_id", "text", _row().alias("row")).join(repeated_passages(docs), "row", "left")
+    passages = repeated_passages(docs)
+    free_shuffles(docs.sparkSession)  # the stretches' words make room before whole texts are shuffled
+    joined = docs.select("doc_id", "text", _row().alias("row")).join(passages, "row", "left")
     copy = F.row_number().over(Window.partitionBy("row").orderBy("row")) > 1
     joined = joined.withColumn("copy", copy)
     return joined.select("doc_id", _cut(F.col("text"), F.col("spans"), F.col("copy")).alias("found")).select("doc_id", "found.*")

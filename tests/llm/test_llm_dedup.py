@@ -147,3 +147,11 @@ def test_empty_tables_and_null_ids(spark):
     twice = documents(spark, [(None, text), (3, text), (3, text)])
     assert sorted((r["doc_id"] or -1, r["kept"]) for r in substrings.remove_repeats(twice).collect()) == [(-1, text), (3, ""), (3, "")]
     assert {r["component_id"] for r in simhash.near_duplicates(twice).collect()} == {3}
+
+
+def test_repeats_are_settled_before_whole_texts_are_shuffled(spark, capsys):
+    passage = " ".join(f"word{i}" for i in range(30))
+    found = substrings.remove_repeats(documents(spark, [(1, passage), (2, f"{passage} end")]))
+    found.explain()
+    assert "MapInPandas" not in capsys.readouterr().out  # so the shuffled stretches needn't be kept beside the texts
+    assert {r["doc_id"]: r["kept"] for r in found.collect()} == {1: passage, 2: "end"}
