@@ -30,11 +30,20 @@ from ledgerloop.llm.tables import read_documents
 #: Characters such as ½, ² and Ⅳ: word characters for regular expressions, but no letters.
 NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
 WORD = re.compile(f"[^\\W\\d_{NUMERALS}]{{1,16}}")
+#: The same without the numerals beyond U+FFFF. A pattern compares every letter with each of those in turn, which takes 18 times as long.
+COMMON_WORD = re.compile(f"[^\\W\\d_{''.join(c for c in NUMERALS if ord(c) < 0x10000)}]{{1,16}}")
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 RESULT = "lang_pred string, score double, positions map<string,long>"
 
 
+def words_of(text: str) -> list[str]:
+    """The text's words, lower-cased, as ``WORD`` finds them."""
+    text = text.lower()
+    found = COMMON_WORD.findall(text)
+    return found if not found or "".join(found).isalpha() else WORD.findall(text)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -115,7 +124,7 @@ def _gradient(p: dict[str, np.ndarray], grad: dict[str, np.ndarray], codes: np.n
 
 def train(samples: dict[str, list[str]], hidden: int = 8, steps: int = 500, batch: int = 1024, seed: int = 7) -> LanguageModel:
     """Fits the network with Adam on words of the sample texts, as many from each language."""
-    words = {lang: [w.encode() for t in texts for w in WORD.findall(t.lower())] for lang, texts in sorted(samples.items())}
+    words = {lang: [w.encode() for t in texts for w in words_of(t)] for lang, texts in sorted(samples.items())}
     words = {lang: found for lang, found in words.items() if found}
     languages = tuple(words)
     if not languages:
@@ -173,7 +182,7 @@ class _Reader:
         return range(self.used - len(words), self.used)
 
     def __call__(self, texts: list[str]) -> np.ndarray:
-        found = [WORD.findall(t.lower()) for t in texts]
+        found = [words_of(t) for t in texts]
         counts = np.array([len(w) for w in found])
         sums = np.zeros((len(texts), 3 * self.classes))
         if counts.any():

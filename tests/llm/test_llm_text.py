@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -249,3 +250,16 @@ def test_empty_tables(spark, scratch):
 
 def test_numerals_are_no_letters():
     assert language.WORD.findall("½ ² Ⅳ 7 a½b 三 é_") == ["a", "b", "三", "é"]
+
+
+def test_words_are_found_fast_and_also_beside_rare_numerals():
+    for text in ["½ ² Ⅳ 7 a½b 三 é_ " + "x" * 20, "Aa𐄇b 𝐀𝟏 𐌰𐌱 🄌c", "", "7"]:  # made-up text
+        assert language.words_of(text) == language.WORD.findall(text.lower())
+    text = "several plain words " * 20_000
+
+    def seconds(find):
+        started = time.process_time()
+        find(text)
+        return time.process_time() - started
+
+    assert min(seconds(language.words_of) for _ in range(3)) < min(seconds(language.WORD.findall) for _ in range(3)) / 3
