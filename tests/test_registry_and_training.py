@@ -374,6 +374,22 @@ def test_history_trains_on_older_batches_and_runs_are_compared(spark, tables, sc
     assert sorted(map(tuple, runs.side_by_side(log).collect())) == [("a", "3", None), ("b", None, "0.5")]
 
 
+def test_champion_is_evaluated_per_batch_and_scores_each_row_once(spark, tables):
+    found = models.champion_batch_performance(spark, tables)
+    assert found.inputFiles() == []  # what is left to do reads counted scores, not the transactions
+    labels = feature_frame(spark.read.parquet(f"{tables}/txns.parquet")).select("batch_id", "line_no", "label")
+    scored = models.score_transactions(spark, tables).join(labels, ["batch_id", "line_no"]).where("label IS NOT NULL").collect()
+    got = {r["batch_id"]: r for r in found.collect()}
+    assert set(got) == {r["batch_id"] for r in scored}
+    for b, r in got.items():
+        fraud, other = ([s["fraud_score"] for s in scored if s["batch_id"] == b and s["label"] == k] for k in (1, 0))
+        assert (r["n_rows"], r["n_positive"]) == (len(fraud) + len(other), len(fraud))
+        wins = sum((x > y) + (x == y) / 2 for x in fraud for y in other)
+        assert r["roc_auc"] == pytest.approx(wins / (len(fraud) * len(other)), abs=1e-12)
+        ranks = [(sum(y >= x for y in fraud), sum(y >= x for y in other)) for x in fraud]
+        assert r["pr_auc"] == pytest.approx(sum(tp / (tp + fp) for tp, fp in ranks) / len(fraud), abs=1e-12)
+
+
 def test_calibration_deciles_are_those_of_all_scores(spark, small_dir):
     found = stored_models.calibration_by_batch(spark, small_dir).collect()
     champion = registry.lookup_models(spark, small_dir).first()["reg_id"]
